@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
 from spendspark.sources.tables import load_ledger
 
@@ -45,3 +46,68 @@ def budget_progress(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 def budget_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     expenses, users, budgets = load_ledger(spark, root)
     return bud.budget_alerts(expenses, users, budgets, as_of)
+
+
+def lifetime_totals(spark: SparkSession, root: str) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return agg.lifetime_totals(expenses, users)
+
+
+def category_totals(spark: SparkSession, root: str) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return agg.category_totals(expenses)
+
+
+def payment_method_totals(spark: SparkSession, root: str) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return agg.payment_method_totals(expenses)
+
+
+def monthly_totals(spark: SparkSession, root: str, m: str | None = None) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return agg.monthly_totals(expenses, m)
+
+
+def category_breakdown(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return agg.category_breakdown(expenses, m)
+
+
+def payment_breakdown(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return agg.payment_breakdown(expenses, m)
+
+
+def active_days(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return agg.active_days(expenses, users, m)
+
+
+def burn_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return agg.burn_rate(expenses, users, as_of)
+
+
+def calendar_daily_average(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return agg.calendar_daily_average(expenses, users, m)
+
+
+def lifetime_daily_average(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return agg.lifetime_daily_average(expenses, users, as_of)
+
+
+def top_category(spark: SparkSession, root: str) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return agg.top_category(expenses, users)
+
+
+def top_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return agg.top_payment_method(expenses, users)
+
+
+def facet_totals(spark: SparkSession, root: str) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return agg.facet_totals(expenses)
