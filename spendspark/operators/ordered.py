@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendspark.session import checkpoint_root
+
 BLOCK = "_block"
 POS = "_pos"
 
@@ -53,7 +55,12 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
     ``row_number().over(Window.partitionBy(keys).orderBy(order))``.
     """
     keys = list(keys)
-    blocked = in_range_blocks(df, keys, order, partitions)
+    # Range bounds are sampled per exchange with a seed tied to the RDD id, so
+    # two branches that each re-plan the exchange (e.g. after different column
+    # pruning) could cut different blocks. Checkpointing fixes one cut for both
+    # the block summaries and the rows, and also cuts the lineage.
+    checkpoint_root(df.sparkSession)
+    blocked = in_range_blocks(df, keys, order, partitions).checkpoint(eager=True)
     blocks = (blocked.groupBy(BLOCK, *keys)
                      .agg(F.min(POS).alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

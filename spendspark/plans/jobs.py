@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
-from spendspark.sources.tables import load_ledger
+from spendspark.operators import transactions as tx
+from spendspark.operators import trends
+from spendspark.sources.tables import load_ledger, read_table
 
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
 DEFAULT_MONTH = "2026-06"
@@ -111,3 +113,125 @@ def top_payment_method(spark: SparkSession, root: str) -> DataFrame:
 def facet_totals(spark: SparkSession, root: str) -> DataFrame:
     expenses, _, _ = load_ledger(spark, root)
     return agg.facet_totals(expenses)
+
+
+def month_over_month(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return trends.month_over_month(expenses, users, m)
+
+
+def category_deltas(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return trends.category_deltas(expenses, m)
+
+
+def biggest_category_increase(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return trends.biggest_category_increase(expenses, users, m)
+
+
+def monthly_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return trends.monthly_trend(expenses, users, as_of, months)
+
+
+def daily_series(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return trends.daily_series(expenses, users, m)
+
+
+def peak_day(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return trends.peak_day(expenses, users, m)
+
+
+def calendar_heatmap(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return trends.calendar_heatmap(expenses, users, m)
+
+
+def available_months(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return trends.available_months(expenses, users, m)
+
+
+def statement_lines(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return trends.statement_lines(expenses, m)
+
+
+def statement_summary(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, budgets = load_ledger(spark, root)
+    return trends.statement_summary(expenses, users, budgets, m)
+
+
+def user_expenses(spark: SparkSession, root: str, user_ids=None) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.user_expenses(expenses, user_ids)
+
+
+def month_expenses(spark: SparkSession, root: str, m: str | None = DEFAULT_MONTH, as_of=DEFAULT_AS_OF) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.month_expenses(expenses, m, as_of)
+
+
+def search_expenses(spark: SparkSession, root: str, q: str = "food") -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.search_expenses(expenses, q)
+
+
+def filter_facets(spark: SparkSession, root: str, category=None, month=None, method=None) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.filter_facets(expenses, category, month, method)
+
+
+def filter_date_range(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.filter_date_range(expenses, start, end)
+
+
+def filter_amount_range(spark: SparkSession, root: str, lo=None, hi=None) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.filter_amount_range(expenses, lo, hi)
+
+
+def sort_expenses(spark: SparkSession, root: str, by: str = "date-desc") -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.sort_expenses(expenses, by)
+
+
+def paginate(spark: SparkSession, root: str, page: int = 1, by: str = "date-desc") -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.paginate(expenses, page, by=by)
+
+
+def query_transactions(spark: SparkSession, root: str, filters: tx.Filters = tx.Filters(), by: str = "date-desc",
+                       page: int = 1) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.query_transactions(expenses, filters, by, page)
+
+
+def filtered_summary(spark: SparkSession, root: str, filters: tx.Filters = tx.Filters()) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return tx.filtered_summary(expenses, users, filters)
+
+
+def top_expenses(spark: SparkSession, root: str, m: str = DEFAULT_MONTH, k: int = 5) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.top_expenses(expenses, m, k)
+
+
+def biggest_expense(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return tx.biggest_expense(expenses, users, m)
+
+
+def recent_transactions(spark: SparkSession, root: str, k: int = 5, oldest: bool = False) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.recent_transactions(expenses, k, oldest)
+
+
+def lookup_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """Ownership-checked fetch of the rows named by the edit posts."""
+    expenses, _, _ = load_ledger(spark, root)
+    return tx.lookup_expenses(read_table(spark, root, "expense_edits"), expenses)
