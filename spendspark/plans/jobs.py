@@ -17,6 +17,7 @@ from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
+from spendspark.operators import validation as val
 from spendspark.sources.tables import load_ledger, read_table
 
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
@@ -235,3 +236,25 @@ def lookup_expenses(spark: SparkSession, root: str) -> DataFrame:
     """Ownership-checked fetch of the rows named by the edit posts."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.lookup_expenses(read_table(spark, root, "expense_edits"), expenses)
+
+
+def validate_expenses(spark: SparkSession, root: str) -> DataFrame:
+    return val.validate_expenses(read_table(spark, root, "raw_expenses"))
+
+
+def validate_expense_edits(spark: SparkSession, root: str) -> DataFrame:
+    return val.validate_expense_edits(read_table(spark, root, "expense_edits"))
+
+
+def validate_registrations(spark: SparkSession, root: str) -> DataFrame:
+    return val.validate_registrations(read_table(spark, root, "registrations"))
+
+
+def validate_budget_commands(spark: SparkSession, root: str) -> DataFrame:
+    return val.validate_budget_commands(read_table(spark, root, "budget_commands"),
+                                        read_table(spark, root, "budget_adjustments"))
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    expenses, users, budgets = load_ledger(spark, root)
+    return val.check_constraints(expenses, users, budgets)
