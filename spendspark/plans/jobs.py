@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
+from spendspark.operators import maintenance as mnt
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
 from spendspark.operators import validation as val
+from spendspark.session import new_work_dir
+from spendspark.sources import sinks
 from spendspark.sources.tables import load_ledger, read_table
 
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
@@ -258,3 +261,93 @@ def validate_budget_commands(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     expenses, users, budgets = load_ledger(spark, root)
     return val.check_constraints(expenses, users, budgets)
+
+
+def publish_ledger_version(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the ledger as a new month-partitioned version and return what readers now see."""
+    expenses, _, _ = load_ledger(spark, root)
+    target = target or new_work_dir(spark, "ledger")
+    sinks.publish_ledger_version(expenses, target)
+    return sinks.read_ledger_version(spark, target)
+
+
+def ingest_expenses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Validate the add-expense feed, publish the grown ledger and the quarantine; return outcomes."""
+    expenses, _, _ = load_ledger(spark, root)
+    result = mnt.ingest_expenses(expenses, read_table(spark, root, "raw_expenses"))
+    target = target or new_work_dir(spark, "ingest")
+    sinks.publish_ledger_version(result.table, f"{target}/expenses")
+    sinks.publish_table(result.rejects, f"{target}/quarantine")
+    sinks.publish_table(result.outcomes, f"{target}/outcomes")
+    return sinks.read_table_version(spark, f"{target}/outcomes")
+
+
+def apply_expense_edits(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    result = mnt.apply_expense_edits(expenses, read_table(spark, root, "expense_edits"))
+    target = target or new_work_dir(spark, "edits")
+    sinks.publish_table(result.outcomes, f"{target}/outcomes")
+    sinks.publish_ledger_version(result.table, f"{target}/expenses")
+    return sinks.read_ledger_version(spark, f"{target}/expenses")
+
+
+def apply_expense_deletes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    result = mnt.apply_expense_deletes(expenses, read_table(spark, root, "expense_deletes"))
+    target = target or new_work_dir(spark, "deletes")
+    sinks.publish_table(result.outcomes, f"{target}/outcomes")
+    sinks.publish_ledger_version(result.table, f"{target}/expenses")
+    return sinks.read_ledger_version(spark, f"{target}/expenses")
+
+
+def upsert_budgets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    _, _, budgets = load_ledger(spark, root)
+    result = mnt.upsert_budgets(budgets, read_table(spark, root, "budget_commands"))
+    target = target or new_work_dir(spark, "budgets")
+    sinks.publish_table(result.table, f"{target}/budgets")
+    return sinks.read_table_version(spark, f"{target}/budgets", "budgets")
+
+
+def set_recurring_budgets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    _, users, _ = load_ledger(spark, root)
+    result = mnt.set_recurring_budgets(users, read_table(spark, root, "budget_commands"))
+    target = target or new_work_dir(spark, "recurring")
+    sinks.publish_table(result.table, f"{target}/users")
+    return sinks.read_table_version(spark, f"{target}/users", "users").select("user_id", "recurring_budget")
+
+
+def adjust_budgets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    _, users, budgets = load_ledger(spark, root)
+    result = mnt.adjust_budgets(users, budgets, read_table(spark, root, "budget_adjustments"))
+    target = target or new_work_dir(spark, "adjust")
+    sinks.publish_table(result.table, f"{target}/budgets")
+    return sinks.read_table_version(spark, f"{target}/budgets", "budgets")
+
+
+def register_users(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    _, users, _ = load_ledger(spark, root)
+    result = mnt.register_users(users, read_table(spark, root, "registrations"))
+    target = target or new_work_dir(spark, "register")
+    sinks.publish_table(result.table, f"{target}/users")
+    sinks.publish_table(result.outcomes, f"{target}/outcomes")
+    return sinks.read_table_version(spark, f"{target}/outcomes")
+
+
+def apply_profile_updates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    _, users, _ = load_ledger(spark, root)
+    result = mnt.apply_profile_updates(users, read_table(spark, root, "profile_updates"))
+    target = target or new_work_dir(spark, "profiles")
+    sinks.publish_table(result.outcomes, f"{target}/outcomes")
+    sinks.publish_table(result.table, f"{target}/users")
+    return sinks.read_table_version(spark, f"{target}/users", "users").select(
+        "user_id", "username", "email", "avatar", "display_name")
+
+
+def delete_users_cascade(spark: SparkSession, root: str, user_ids=(), target: str | None = None) -> DataFrame:
+    expenses, users, budgets = load_ledger(spark, root)
+    result = mnt.delete_users_cascade(expenses, users, budgets, user_ids)
+    target = target or new_work_dir(spark, "cascade")
+    sinks.publish_table(result.users, f"{target}/users")
+    sinks.publish_ledger_version(result.expenses, f"{target}/expenses")
+    sinks.publish_table(result.budgets, f"{target}/budgets")
+    return result.report
