@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
+from spendspark.operators import display, logins
 from spendspark.operators import maintenance as mnt
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
 from spendspark.operators import validation as val
+from spendspark.plans import reports
 from spendspark.session import new_work_dir
 from spendspark.sources import sinks
 from spendspark.sources.tables import load_ledger, read_table
@@ -351,3 +353,63 @@ def delete_users_cascade(spark: SparkSession, root: str, user_ids=(), target: st
     sinks.publish_ledger_version(result.expenses, f"{target}/expenses")
     sinks.publish_table(result.budgets, f"{target}/budgets")
     return result.report
+
+
+def display_ledger(spark: SparkSession, root: str, style: str = "list") -> DataFrame:
+    expenses, _, _ = load_ledger(spark, root)
+    return display.display_ledger(expenses, style)
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    _, users, _ = load_ledger(spark, root)
+    return display.user_profiles(users)
+
+
+def resolve_logins(spark: SparkSession, root: str) -> DataFrame:
+    _, users, _ = load_ledger(spark, root)
+    out = logins.resolve_logins(read_table(spark, root, "login_attempts"), users)
+    return out.select("seq", "client_key", "user_id", "outcome")
+
+
+def audit_trail(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Log events of one batch of sign-ups, logins, adds, edits and deletes, appended to an audit table."""
+    expenses, users, _ = load_ledger(spark, root)
+    registered = mnt.register_users(users, read_table(spark, root, "registrations"))
+    attempts = logins.resolve_logins(read_table(spark, root, "login_attempts"), users)
+    ingested = mnt.ingest_expenses(expenses, read_table(spark, root, "raw_expenses"))
+    edits = mnt.apply_expense_edits(expenses, read_table(spark, root, "expense_edits"))
+    deletes = mnt.apply_expense_deletes(expenses, read_table(spark, root, "expense_deletes"))
+    events = logins.audit_trail(registered.outcomes, attempts, ingested.outcomes, ingested.table,
+                                edits.outcomes, deletes.outcomes, users)
+    target = target or new_work_dir(spark, "audit")
+    events.write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def dashboard_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    expenses, users, budgets = load_ledger(spark, root)
+    return reports.dashboard_summary(expenses, users, budgets, as_of)
+
+
+def month_summary(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    expenses, users, _ = load_ledger(spark, root)
+    return reports.month_summary(expenses, users, m)
+
+
+def export_statements(spark: SparkSession, root: str, m: str = DEFAULT_MONTH, target: str | None = None) -> DataFrame:
+    """Write one JSON statement document per user for month ``m`` and return them read back."""
+    expenses, users, budgets = load_ledger(spark, root)
+    docs = reports.statements(expenses, users, budgets, m)
+    target = target or new_work_dir(spark, "statements")
+    sinks.write_documents(docs, target)
+    return spark.read.schema(docs.schema).json(target)
+
+
+def export_transactions_csv(spark: SparkSession, root: str, filters: tx.Filters = tx.Filters(),
+                            by: str = "date-desc", target: str | None = None) -> DataFrame:
+    """Write one CSV file per user of the filtered, sorted list (all pages); return the lines."""
+    expenses, _, _ = load_ledger(spark, root)
+    lines = tx.transaction_csv_lines(expenses, filters, by).checkpoint()
+    target = target or new_work_dir(spark, "csv")
+    sinks.write_csv_per_user(lines, target, tx.CSV_HEADER)
+    return lines
