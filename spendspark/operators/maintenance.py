@@ -44,23 +44,21 @@ class Applied(NamedTuple):
     rejects: DataFrame | None = None
 
 
-def _max_id(df: DataFrame, col: str) -> int:
+def max_id(df: DataFrame, col: str) -> int:
     """Largest id in use (0 for an empty table); a single scalar aggregate."""
     value = df.agg(F.max(col)).first()[0]
     return int(value or 0)
 
 
-def ingest_expenses(expenses: DataFrame, raw: DataFrame, base_id: int | None = None) -> Applied:
-    """Append valid add-expense posts to the ledger under ids ``base_id + seq``.
+def accept_posts(raw: DataFrame, base_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Judge add-expense posts: (outcomes, new ledger rows, rejected posts with reason).
 
-    Redelivered copies of a ``seq`` count once. ``outcomes`` has seq,
-    user_id, outcome ('accepted' or the reason) and expense_id; ``rejects``
-    holds rejected posts with their reason (the quarantine).
+    Accepted posts get ``expense_id = base_id + seq``; redelivered copies of
+    a ``seq`` count once.
     """
-    base = _max_id(expenses, "expense_id") if base_id is None else base_id
     judged = validate_expenses(raw, keep=("submitted_at",))
     accepted = judged.where(F.col("reject_reason").isNull())
-    new_id = (F.lit(base) + F.col("seq")).cast("bigint")
+    new_id = (F.lit(base_id) + F.col("seq")).cast("bigint")
     outcomes = judged.select("seq", "user_id", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
                              F.when(F.col("reject_reason").isNull(), new_id).alias("expense_id"))
     new_rows = accepted.select(
@@ -69,6 +67,18 @@ def ingest_expenses(expenses: DataFrame, raw: DataFrame, base_id: int | None = N
         month_key(F.col("expense_date")).alias("year_month"))
     rejects = distinct_raw(raw).join(judged.where(F.col("reject_reason").isNotNull())
                                      .select("seq", "reject_reason"), "seq")
+    return outcomes, new_rows, rejects
+
+
+def ingest_expenses(expenses: DataFrame, raw: DataFrame, base_id: int | None = None) -> Applied:
+    """Append valid add-expense posts to the ledger under ids ``base_id + seq``.
+
+    ``base_id`` defaults to the largest id in the ledger. ``outcomes`` has
+    seq, user_id, outcome ('accepted' or the reason) and expense_id;
+    ``rejects`` holds rejected posts with their reason (the quarantine).
+    """
+    base = max_id(expenses, "expense_id") if base_id is None else base_id
+    outcomes, new_rows, rejects = accept_posts(raw, base)
     return Applied(expenses.select(EXPENSE_COLUMNS).unionByName(new_rows), outcomes, rejects)
 
 
@@ -178,7 +188,7 @@ def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int =
     """
     spark = users.sparkSession
     checkpoint_root(spark)
-    base = _max_id(users, "user_id")
+    base = max_id(users, "user_id")
     judged = validate_registrations(registrations).join(
         registrations.select("seq", "submitted_at"), "seq")
     decided = [judged.where(F.col("reject_reason").isNotNull())

@@ -24,6 +24,8 @@ from spendspark.plans import reports
 from spendspark.session import new_work_dir
 from spendspark.sources import sinks
 from spendspark.sources.tables import load_ledger, read_table
+from spendspark.streaming import jobs as streams
+from spendspark.streaming.sources import read_stream
 
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
 DEFAULT_MONTH = "2026-06"
@@ -413,3 +415,37 @@ def export_transactions_csv(spark: SparkSession, root: str, filters: tx.Filters
     target = target or new_work_dir(spark, "csv")
     sinks.write_csv_per_user(lines, target, tx.CSV_HEADER)
     return lines
+
+
+def login_rate_breaches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream login attempts into 15-minute window counts; return attempts and blocked counts."""
+    work = work or new_work_dir(spark, "logins")
+    streams.start_login_windows(read_stream(spark, root, "login_attempts"), f"{work}/windows", f"{work}/checkpoint")
+    return streams.login_breaches(spark, f"{work}/windows")
+
+
+def stream_ingest_expenses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the add-expense feed into a ledger extension and quarantine; return the outcomes."""
+    expenses, _, _ = load_ledger(spark, root)
+    work = work or new_work_dir(spark, "stream-ingest")
+    base = mnt.max_id(expenses, "expense_id")
+    streams.start_ingest(read_stream(spark, root, "raw_expenses", max_files_per_trigger=1), base, work,
+                         f"{work}/checkpoint")
+    return streams.ingest_outcomes(spark, work)
+
+
+def stream_budget_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the ledger's inserts and emit first-time warning and danger alerts per user and month."""
+    _, users, budgets = load_ledger(spark, root)
+    work = work or new_work_dir(spark, "alerts")
+    streams.start_budget_alerts(read_stream(spark, root, "expenses", max_files_per_trigger=1), users, budgets,
+                                f"{work}/alerts", f"{work}/checkpoint")
+    return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{work}/alerts")
+
+
+def stream_monthly_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the ledger's inserts into running (user, month) totals; return the latest totals."""
+    work = work or new_work_dir(spark, "totals")
+    streams.start_monthly_totals(read_stream(spark, root, "expenses", max_files_per_trigger=1), f"{work}/totals",
+                                 f"{work}/checkpoint")
+    return streams.monthly_totals_table(spark, f"{work}/totals")
