@@ -2,7 +2,7 @@
 
 Each validator returns one row per post with a nullable ``reject_reason``;
 the first failing rule wins, so the order of the ``when`` chain is part of
-the contract. All rules are column expressions (regular expressions, exact
+the rules. All rules are column expressions (regular expressions, exact
 decimal casts, set membership), so validation runs inside whole-stage code
 generation with no Python on the executors.
 """

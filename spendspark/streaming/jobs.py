@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the ledger's feeds.
 
-None of these puts a watermark on an event time, because the contracts keep
+None of these puts a watermark on an event time, because the ledger keeps
 every late row: a backdated expense or an attempt logged days late still
 counts. Instead:
 

@@ -164,7 +164,7 @@ def test_registration_chain_lets_later_post_through(spark):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_profile_updates_follow_contract(spark, scale):
+def test_profile_updates_follow_rules(spark, scale):
     users = {r["user_id"]: dict(r) for r in _table(scale, "users")}
     latest = {}
     for post in _table(scale, "profile_updates"):
