@@ -12,6 +12,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendspark.functions.dates import month_of, to_date
 
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
@@ -20,7 +23,7 @@ from spendspark.operators import maintenance as mnt
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
 from spendspark.operators import validation as val
-from spendspark.plans import reports
+from spendspark.plans import command_log, reports
 from spendspark.session import new_work_dir
 from spendspark.sources import sinks
 from spendspark.sources.tables import load_ledger, read_table
@@ -449,3 +452,43 @@ def stream_monthly_totals(spark: SparkSession, root: str, work: str | None = Non
     streams.start_monthly_totals(read_stream(spark, root, "expenses", max_files_per_trigger=1), f"{work}/totals",
                                  f"{work}/checkpoint")
     return streams.monthly_totals_table(spark, f"{work}/totals")
+
+
+FEEDS = ("raw_expenses", "expense_edits", "expense_deletes", "budget_commands", "budget_adjustments",
+         "registrations", "profile_updates")
+
+
+def apply_command_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replay every feed in arrival order, publish the next users, expenses and budgets; return outcomes."""
+    expenses, users, budgets = load_ledger(spark, root)
+    feeds = {name: read_table(spark, root, name) for name in FEEDS}
+    nxt = command_log.apply_command_log(users, expenses, budgets, feeds)
+    target = target or new_work_dir(spark, "replay")
+    sinks.publish_table(nxt.users, f"{target}/users")
+    sinks.publish_ledger_version(nxt.expenses, f"{target}/expenses")
+    sinks.publish_table(nxt.budgets, f"{target}/budgets")
+    sinks.publish_table(nxt.outcomes, f"{target}/outcomes")
+    return sinks.read_table_version(spark, f"{target}/outcomes")
+
+
+def refresh_user_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Nightly refresh: write dashboard, budget history, trend and month summary tables as of a date.
+
+    Returns one row per report table written: report, path, rows.
+    """
+    expenses, users, budgets = load_ledger(spark, root)
+    d = to_date(as_of)
+    built = {
+        "dashboard": reports.dashboard_summary(expenses, users, budgets, d),
+        "budget_history": bud.budget_history(expenses, users, budgets, d),
+        "monthly_trend": trends.monthly_trend(expenses, users, d),
+        "month_summary": reports.month_summary(expenses, users, month_of(d)),
+    }
+    target = target or new_work_dir(spark, "reports")
+    manifest = None
+    for name, df in built.items():
+        path = sinks.publish_table(df, f"{target}/{name}")
+        rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
+        manifest = rows if manifest is None else manifest.unionByName(rows)
+    return manifest
