@@ -29,6 +29,7 @@ from spendspark.functions.dates import month_key
 from spendspark.functions.money import MONEY
 from spendspark.functions.text import blank_to_null, strip
 from spendspark.operators.budgets import explicit_budgets
+from spendspark.operators.lookups import KEY_ROWS, join_small, rows_named_by
 from spendspark.operators.ordered import floored_running_total
 from spendspark.operators.validation import (validate_budget_adjustments, validate_budget_sets,
                                              validate_expense_edits, validate_expenses, validate_registrations)
@@ -88,8 +89,9 @@ def distinct_raw(raw: DataFrame) -> DataFrame:
 
 def apply_expense_edits(expenses: DataFrame, edits: DataFrame) -> Applied:
     """Apply edit posts: ownership first, then the edit rules; the last valid edit per row wins."""
-    owned = expenses.select("expense_id", "user_id", F.lit(True).alias("_owned"))
-    judged = validate_expense_edits(edits.join(owned, ["expense_id", "user_id"], "left"), keep=("_owned",))
+    keys = ["expense_id", "user_id"]
+    owned = rows_named_by(expenses.select(*keys), edits, keys).withColumn("_owned", F.lit(True))
+    judged = validate_expense_edits(edits.join(owned, keys, "left"), keep=("_owned",))
     outcome = (F.when(F.col("_owned").isNull(), "not_found")
                 .when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
                 .otherwise("updated"))
@@ -98,7 +100,7 @@ def apply_expense_edits(expenses: DataFrame, edits: DataFrame) -> Applied:
     latest = (judged.where(F.col("_owned").isNotNull() & F.col("reject_reason").isNull())
                     .groupBy("expense_id")
                     .agg(F.max_by(F.struct(*[F.col(c).alias(f"_new_{c}") for c in fields]), "seq").alias("_new")))
-    joined = expenses.join(latest, "expense_id", "left")
+    joined = join_small(expenses, latest, ["expense_id"], "left", edits)
     edited = F.col("_new").isNotNull()
     cols = []
     for c in EXPENSE_COLUMNS:
@@ -113,12 +115,12 @@ def apply_expense_edits(expenses: DataFrame, edits: DataFrame) -> Applied:
 
 def apply_expense_deletes(expenses: DataFrame, deletes: DataFrame) -> Applied:
     """Remove rows named by delete posts of their owner; later repeats are 'not_found'."""
-    keys = expenses.select("expense_id", "user_id")
-    hits = deletes.join(keys, ["expense_id", "user_id"], "left_semi")
+    keys = ["expense_id", "user_id"]
+    hits = deletes.join(rows_named_by(expenses.select(*keys), deletes, keys), keys, "left_semi")
     first = hits.groupBy("expense_id").agg(F.min("seq").alias("seq"), F.first("user_id").alias("user_id"))
     outcomes = (deletes.join(first.select("seq", F.lit("deleted").alias("_o")), "seq", "left")
                        .select("seq", "user_id", "expense_id", F.coalesce("_o", F.lit("not_found")).alias("outcome")))
-    remaining = expenses.join(first.select("expense_id", "user_id"), ["expense_id", "user_id"], "left_anti")
+    remaining = join_small(expenses, first.select("expense_id", "user_id"), keys, "left_anti", deletes, KEY_ROWS)
     return Applied(remaining.select(EXPENSE_COLUMNS), outcomes)
 
 
@@ -194,7 +196,11 @@ def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int =
     decided = [judged.where(F.col("reject_reason").isNotNull())
                      .select("seq", F.col("reject_reason").alias("outcome"))]
     pending = judged.where(F.col("reject_reason").isNull()).select("seq", "username", "email").checkpoint()
-    accounts = users.select("username", "email", F.lit(-1).cast("bigint").alias("acc_seq"))
+    # Only accounts sharing a username or email with some post can clash;
+    # picking them once keeps every round's joins as small as the feed.
+    holders = (rows_named_by(users.select("username", "email"), pending, ["username"])
+               .unionByName(rows_named_by(users.select("username", "email"), pending, ["email"])).distinct())
+    accounts = holders.select("username", "email", F.lit(-1).cast("bigint").alias("acc_seq")).checkpoint()
     created: list[DataFrame] = []
     rounds = 0
     while not pending.isEmpty():

@@ -23,6 +23,7 @@ from spendspark.functions.orders import amount_order, ledger_order, sort_order
 from spendspark.functions.money import TOTAL
 from spendspark.functions.text import contains_literal
 from spendspark.operators.aggregates import month_rows, users_left
+from spendspark.operators.lookups import rows_named_by
 from spendspark.operators.ordered import rank_within
 
 LIST_COLUMNS = ["expense_id", "user_id", "expense_date", "category", "amount", "description", "payment_method"]
@@ -198,8 +199,9 @@ def recent_transactions(expenses: DataFrame, k: int = LIMITS.top_k, oldest: bool
 
 def lookup_expenses(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """Each request's row if the requesting user owns it; 'found' or 'not_found'."""
-    found = expenses.select("expense_id", "user_id", "expense_date", "category", "amount", "description",
-                            "payment_method", F.lit("found").alias("outcome"))
+    cols = ["expense_id", "user_id", "expense_date", "category", "amount", "description", "payment_method"]
+    found = rows_named_by(expenses.select(cols), requests, ["expense_id", "user_id"]) \
+        .withColumn("outcome", F.lit("found"))
     out = requests.select("seq", "user_id", "expense_id").join(found, ["expense_id", "user_id"], "left")
     return out.select("seq", "user_id", "expense_id", F.coalesce("outcome", F.lit("not_found")).alias("outcome"),
                       "expense_date", "category", "amount", "description", "payment_method")

@@ -50,9 +50,13 @@ def publish_ledger_version(ledger: DataFrame, target: str, version: str | None =
     path = f"{target}/{version}"
     rows = ledger.select(*[month_key(F.col("expense_date")).alias(c) if c == "year_month" else F.col(c)
                            for c in EXPENSE_COLUMNS])
-    # Sorting by user and date inside each month keeps a user's rows together,
-    # so row-group statistics prune per-user and date-range reads.
-    rows = rows.repartition("year_month").sortWithinPartitions("year_month", "user_id", "expense_date")
+    # Range-partitioning on (month, user, date) gives each task a contiguous
+    # slice, so a task writes files for one or two months only, a large month
+    # (or a very active user's month) is split over several tasks, and files
+    # come out sorted by user and date for row-group pruning.
+    order = ["year_month", "user_id", "expense_date", "expense_id"]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     write_table(rows, path, ["year_month"])
     _set_pointer(spark, target, version)
     return path
