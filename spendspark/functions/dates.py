@@ -76,6 +76,25 @@ def in_month(date_col: Column, m: str) -> Column:
     return date_col.between(F.lit(first), F.lit(last))
 
 
+def rows_in_months(df, months) -> "DataFrame":
+    """Rows of ``df`` dated in any of ``months``.
+
+    The date range is pushed into the Parquet reader. When ``df`` has a
+    ``year_month`` column (the month key, which the ledger loaders guarantee
+    equals the month of ``expense_date``), the same months are also required
+    there: for a month-partitioned ledger folder that prunes whole
+    partitions, and otherwise it is a redundant check.
+    """
+    months = sorted(set(months))
+    lo, hi = month_bounds(months[0])[0], month_bounds(months[-1])[1]
+    cond = F.col("expense_date").between(F.lit(lo), F.lit(hi))
+    if len(months) < (hi.year * 12 + hi.month) - (lo.year * 12 + lo.month) + 1:
+        cond = cond & month_key(F.col("expense_date")).isin(months)
+    if "year_month" in df.columns:
+        cond = cond & F.col("year_month").isin(months)
+    return df.where(cond)
+
+
 def month_key(date_col: Column) -> Column:
     """``yyyy-MM`` text of a date column."""
     return F.date_format(date_col, "yyyy-MM")

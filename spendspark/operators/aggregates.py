@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendspark.functions.dates import in_month, month_bounds, month_key, month_of, to_date
+from spendspark.functions.dates import month_bounds, month_key, month_of, rows_in_months, to_date
 from spendspark.functions.money import TOTAL, round_half_even
 
 LEDGER = "ledger"
@@ -29,8 +29,8 @@ AMOUNT = "amount"
 
 
 def month_rows(expenses: DataFrame, m: str) -> DataFrame:
-    """Expenses dated in month ``m`` (a pushed-down date range)."""
-    return expenses.where(in_month(F.col("expense_date"), m))
+    """Expenses dated in month ``m`` (a pushed-down date range, and partition pruning when possible)."""
+    return rows_in_months(expenses, [m])
 
 
 def ranked_totals(expenses: DataFrame, group: Column | str, name: str, tie: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendspark.config import LIMITS
-from spendspark.functions.dates import month_bounds, month_key, month_label, month_of, shift_month, to_date
+from spendspark.functions.dates import month_key, month_label, month_of, rows_in_months, shift_month, to_date
 from spendspark.functions.money import MONEY, TOTAL, ratio_pct
 
 
@@ -37,11 +37,7 @@ def month_spine(users: DataFrame, months: Sequence[str]) -> DataFrame:
 
 def spending_by_month(expenses: DataFrame, months: Sequence[str]) -> DataFrame:
     """Exact spending per (user, month) for the given months, from one pruned scan."""
-    lo = month_bounds(min(months))[0]
-    hi = month_bounds(max(months))[1]
-    scan = expenses.where(F.col("expense_date").between(F.lit(lo), F.lit(hi)))
-    if len(set(months)) < (hi.year * 12 + hi.month) - (lo.year * 12 + lo.month) + 1:
-        scan = scan.where(month_key(F.col("expense_date")).isin(list(months)))
+    scan = rows_in_months(expenses, months)
     return (scan.groupBy("user_id", month_key(F.col("expense_date")).alias("year_month"))
                 .agg(F.sum("amount").alias("spent")))
 

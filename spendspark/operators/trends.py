@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendspark.config import FALLBACK_SCOPE, LIMITS
 from spendspark.functions.dates import (in_month, month_bounds, month_key, month_label, month_label_text,
-                                        shift_month)
+                                        rows_in_months, shift_month)
 from spendspark.functions.orders import amount_order, ledger_order, sort_order
 from spendspark.functions.money import MONEY, TOTAL, round_half_even
 from spendspark.operators.aggregates import AMOUNT, days_in, month_rows, ranked_totals, users_left
@@ -23,10 +23,7 @@ from spendspark.operators.ordered import rank_within
 
 def _two_months(expenses: DataFrame, m: str) -> DataFrame:
     """Rows of ``m`` and the month before, tagged ``_cur`` (True for ``m``)."""
-    prev = shift_month(m, -1)
-    lo, hi = month_bounds(prev)[0], month_bounds(m)[1]
-    return (expenses.where(F.col("expense_date").between(F.lit(lo), F.lit(hi)))
-                    .withColumn("_cur", in_month(F.col("expense_date"), m)))
+    return rows_in_months(expenses, [shift_month(m, -1), m]).withColumn("_cur", in_month(F.col("expense_date"), m))
 
 
 def _cond_sum(flag) -> F.Column:

@@ -42,3 +42,21 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan_text(jobs.category_breakdown(spark, data_root("sf0.001")))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("description" not in s and "created_at" not in s for s in schemas)
+
+
+def test_month_jobs_prune_partitions_of_a_published_ledger(spark):
+    import tempfile
+
+    from spendspark.operators import aggregates
+    from spendspark.sources import sinks
+    from spendspark.sources.tables import load_ledger
+
+    expenses, _, _ = load_ledger(spark, data_root("sf0.001"))
+    target = tempfile.mkdtemp(prefix="published-")
+    sinks.publish_ledger_version(expenses, target)
+    published = sinks.read_ledger_version(spark, target)
+    df = aggregates.category_breakdown(published, "2026-06")
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(year_month" in text and "2026-06" in text, text
+    want = sorted(map(tuple, aggregates.category_breakdown(expenses, "2026-06").collect()))
+    assert sorted(map(tuple, df.collect())) == want
