@@ -33,15 +33,21 @@ def month_rows(expenses: DataFrame, m: str) -> DataFrame:
     return rows_in_months(expenses, [m])
 
 
-def ranked_totals(expenses: DataFrame, group: Column | str, name: str, tie: str) -> DataFrame:
-    """Totals per (user, group) with a 1-based ``rank`` by total, ties per ``tie`` order.
+def group_leads(expenses: DataFrame, group: Column | str, name: str, tie: str) -> DataFrame:
+    """First aggregation step of :func:`ranked_totals`, per (user, group, date or amount).
 
-    Columns: user_id, ``name``, total, rank.
+    Columns: user_id, ``name``, _sub (the date or amount), _t (sum), _id
+    (smallest id), _n (rows).
     """
     group = F.col(group) if isinstance(group, str) else group
     sub = "expense_date" if tie == LEDGER else "amount"
-    level1 = (expenses.groupBy("user_id", group.alias(name), F.col(sub).alias("_sub"))
-                      .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id")))
+    return (expenses.groupBy("user_id", group.alias(name), F.col(sub).alias("_sub"))
+                    .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id"),
+                         F.count(F.lit(1)).alias("_n")))
+
+
+def rank_leads(level1: DataFrame, name: str) -> DataFrame:
+    """Second step of :func:`ranked_totals`: totals per (user, group) ranked, ties by first row."""
     level2 = (level1.groupBy("user_id", name)
                     .agg(F.sum("_t").cast(TOTAL).alias("total"),
                          F.max("_sub").alias("_lead"),
@@ -50,6 +56,14 @@ def ranked_totals(expenses: DataFrame, group: Column | str, name: str, tie: str)
     return level2.withColumn("rank", F.row_number().over(w)).drop("_lead", "_lead_id")
 
 
+def ranked_totals(expenses: DataFrame, group: Column | str, name: str, tie: str) -> DataFrame:
+    """Totals per (user, group) with a 1-based ``rank`` by total, ties per ``tie`` order.
+
+    Columns: user_id, ``name``, total, rank.
+    """
+    return rank_leads(group_leads(expenses, group, name, tie), name)
+
+
 def with_share(ranked: DataFrame) -> DataFrame:
     """Add ``share_pct``: total over the user's grand total x 100, to 1 decimal."""
     grand = F.sum("total").over(Window.partitionBy("user_id"))

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendspark.functions.dates import month_of, to_date
-from spendspark.functions.money import TOTAL
+from spendspark.functions.dates import month_bounds, month_of, to_date
+from spendspark.functions.money import TOTAL, ratio_pct
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
 from spendspark.operators import transactions as tx
@@ -21,20 +21,31 @@ from spendspark.operators import trends
 
 
 def dashboard_summary(expenses: DataFrame, users: DataFrame, budgets: DataFrame, as_of) -> DataFrame:
-    """One row per user: lifetime total and count, month total, burn rate, top category, budget, progress, alert."""
+    """One row per user: lifetime total and count, month total, burn rate, top category, budget, progress, alert.
+
+    The all-time figures share one scan: a single aggregation per (user,
+    category, date) feeds the lifetime totals, the month total and the
+    category ranking.
+    """
     d = to_date(as_of)
     m = month_of(d)
-    life = agg.lifetime_totals(expenses, users)
-    month = agg.month_total(expenses, users, m).withColumnRenamed("total", "month_total")
-    top = agg.top_category(expenses, users).withColumnRenamed("category", "top_category")
-    progress = bud.budget_progress(expenses, users, budgets, d).select("user_id", "budget", "pct", "spent")
-    rec = users.select("user_id", "recurring_budget")
-    out = life.join(month, "user_id").join(top, "user_id").join(progress, "user_id").join(rec, "user_id")
+    base = agg.group_leads(expenses, "category", "category", agg.LEDGER)
+    first, last = month_bounds(m)
+    in_m = F.col("_sub").between(F.lit(first), F.lit(last))
+    per_user = base.groupBy("user_id").agg(
+        F.sum("_t").alias("_total"), F.sum("_n").alias("_count"), F.sum(F.when(in_m, F.col("_t"))).alias("_month"))
+    top = agg.rank_leads(base, "category").where("rank = 1").select("user_id", F.col("category").alias("_top"))
+    budget = bud.effective_budget(users, budgets, [m]).select("user_id", "budget")
+    out = (users.select("user_id", "recurring_budget")
+                .join(per_user, "user_id", "left").join(top, "user_id", "left").join(budget, "user_id"))
+    month_total = F.coalesce("_month", F.lit(0)).cast(TOTAL)
     return out.select(
-        "user_id", "total", "n", "month_total",
-        (F.col("month_total").cast("double") / F.lit(float(d.day))).alias("avg_daily"),
-        "top_category", "budget", "recurring_budget", "pct",
-        bud.alert_level(F.col("spent"), F.col("budget")).alias("alert_level"))
+        "user_id", F.coalesce("_total", F.lit(0)).cast(TOTAL).alias("total"),
+        F.coalesce("_count", F.lit(0)).cast("bigint").alias("n"), month_total.alias("month_total"),
+        (month_total.cast("double") / F.lit(float(d.day))).alias("avg_daily"),
+        F.coalesce("_top", F.lit("None")).alias("top_category"), "budget", "recurring_budget",
+        ratio_pct(month_total, F.col("budget")).alias("pct"),
+        bud.alert_level(month_total, F.col("budget")).alias("alert_level"))
 
 
 def month_summary(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
