@@ -10,6 +10,7 @@ that Spark limits per map partition before the shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -74,7 +75,9 @@ def facets_predicate(category: str | None, month: str | None, method: str | None
     if category is not None:
         cond = cond & (F.col("category") == category)
     if month is not None:
-        cond = cond & in_month(F.col("expense_date"), month)
+        # Only a well-formed yyyy-MM key can equal a row's month key.
+        valid = re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month) is not None
+        cond = cond & (in_month(F.col("expense_date"), month) if valid else F.lit(False))
     if method is not None:
         cond = cond & (shown_method(F.col("payment_method")) == method)
     return cond

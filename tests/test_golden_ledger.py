@@ -147,3 +147,15 @@ def test_pages_clamp_to_the_last_page(ledger):
     page = tx.paginate(e, page=9).where("user_id = 1").collect()
     assert sorted(r["rank"] for r in page) == list(range(1, 9))
     assert {r["page"] for r in page} == {1}
+
+
+def test_facets_and_ranges(ledger):
+    e, _, _ = ledger
+    assert sorted(r["expense_id"] for r in tx.filter_facets(e, method="N/A").collect()) == [5]
+    assert sorted(r["expense_id"] for r in tx.filter_facets(e, category="Food", month="2026-07").collect()) == [4, 7]
+    assert tx.filter_facets(e, month="2026-7").count() == 0
+    assert sorted(r["expense_id"] for r in tx.filter_amount_range(e, lo=0, hi="100").collect()) == [4, 8, 9]
+    assert tx.filter_date_range(e, start="2026-07-10", end="2026-07-01").count() == 0
+    summary = {r["user_id"]: (r["n"], r["total"], r["pages"]) for r in
+               tx.filtered_summary(e, e.select("user_id").distinct(), tx.Filters(q="food")).collect()}
+    assert summary[1] == (3, D("600.00"), 1)
