@@ -201,34 +201,32 @@ def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int =
     holders = (rows_named_by(users.select("username", "email"), pending, ["username"])
                .unionByName(rows_named_by(users.select("username", "email"), pending, ["email"])).distinct())
     accounts = holders.select("username", "email", F.lit(-1).cast("bigint").alias("acc_seq")).checkpoint()
-    created: list[DataFrame] = []
     rounds = 0
     while not pending.isEmpty():
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("sign-up conflicts did not settle")
-        u_acc = accounts.select(F.col("username").alias("_u"), "acc_seq")
-        e_acc = accounts.select(F.col("email").alias("_e"), "acc_seq")
-        user_taken = (pending.join(u_acc, pending.username == u_acc._u)
-                             .where(F.col("acc_seq") < F.col("seq")).select("seq").distinct())
-        rest = pending.join(user_taken, "seq", "left_anti")
-        earlier_namesake = (pending.alias("a").join(pending.alias("b"), F.col("a.username") == F.col("b.username"))
-                                   .where(F.col("b.seq") < F.col("a.seq")).select(F.col("a.seq").alias("seq")).distinct())
-        mail_taken = (rest.join(e_acc, rest.email == e_acc._e).where(F.col("acc_seq") < F.col("seq"))
-                          .select("seq").distinct().join(earlier_namesake, "seq", "left_anti"))
-        rest = rest.join(mail_taken, "seq", "left_anti")
+        earlier = F.col("acc_seq") < F.col("seq")
+        user_clash = (pending.join(accounts.select(F.col("username").alias("_u"), "acc_seq"),
+                                   F.col("username") == F.col("_u"))
+                             .where(earlier).select("seq").distinct().withColumn("_ut", F.lit(True)))
+        mail_clash = (pending.join(accounts.select(F.col("email").alias("_e"), "acc_seq"), F.col("email") == F.col("_e"))
+                             .where(earlier).select("seq").distinct().withColumn("_et", F.lit(True)))
         first_u = pending.groupBy("username").agg(F.min("seq").alias("_fu"))
         first_e = pending.groupBy("email").agg(F.min("seq").alias("_fe"))
-        winners = (rest.join(first_u, "username").join(first_e, "email")
-                       .where((F.col("seq") == F.col("_fu")) & (F.col("seq") == F.col("_fe")))
-                       .select("seq", "username", "email").checkpoint())
-        settled = (user_taken.select("seq", F.lit("username_taken").alias("outcome"))
-                   .unionByName(mail_taken.select("seq", F.lit("email_taken").alias("outcome")))
-                   .unionByName(winners.select("seq", F.lit("registered").alias("outcome")))).checkpoint()
-        decided.append(settled)
-        created.append(winners)
+        flags = (pending.join(user_clash, "seq", "left").join(mail_clash, "seq", "left")
+                        .join(first_u, "username").join(first_e, "email"))
+        # A post with no earlier pending namesake cannot lose its username to
+        # a later decision, so an email clash settles it.
+        first_on_name = F.col("seq") == F.col("_fu")
+        outcome = (F.when(F.col("_ut").isNotNull(), "username_taken")
+                    .when(F.col("_et").isNotNull() & first_on_name, "email_taken")
+                    .when(F.col("_et").isNull() & first_on_name & (F.col("seq") == F.col("_fe")), "registered"))
+        step = flags.select("seq", "username", "email", outcome.alias("outcome")).checkpoint()
+        decided.append(step.where(F.col("outcome").isNotNull()).select("seq", "outcome"))
+        winners = step.where(F.col("outcome") == "registered")
         accounts = accounts.unionByName(winners.select("username", "email", F.col("seq").alias("acc_seq")))
-        pending = pending.join(settled.select("seq"), "seq", "left_anti").checkpoint()
+        pending = step.where(F.col("outcome").isNull()).select("seq", "username", "email")
     outcome_rows = decided[0]
     for d in decided[1:]:
         outcome_rows = outcome_rows.unionByName(d)
