@@ -41,9 +41,20 @@ def group_leads(expenses: DataFrame, group: Column | str, name: str, tie: str) -
     """
     group = F.col(group) if isinstance(group, str) else group
     sub = "expense_date" if tie == LEDGER else "amount"
-    return (expenses.groupBy("user_id", group.alias(name), F.col(sub).alias("_sub"))
-                    .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id"),
-                         F.count(F.lit(1)).alias("_n")))
+    level1 = (expenses.groupBy("user_id", group.alias(name), F.col(sub).alias("_sub"))
+                      .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id"),
+                           F.count(F.lit(1)).alias("_n")))
+    return by_user(level1) if tie == LEDGER else level1
+
+
+def by_user(per_user_days: DataFrame) -> DataFrame:
+    """Hash-partition small per-user aggregates by user, so later per-user steps need no shuffle.
+
+    Only for frames with a bounded number of rows per user (such as one row
+    per group and day); raw ledger rows must never be partitioned this way,
+    as one user may own a large share of them.
+    """
+    return per_user_days.repartition("user_id")
 
 
 def rank_leads(level1: DataFrame, name: str) -> DataFrame:
@@ -165,12 +176,27 @@ def top_payment_method(expenses: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def facet_totals(expenses: DataFrame) -> DataFrame:
-    """The filter options of each user with totals: categories, raw methods and months."""
-    cats = ranked_totals(expenses, "category", "value", LEDGER).withColumn("facet", F.lit("category"))
-    methods = ranked_totals(expenses, "payment_method", "value", LEDGER).withColumn("facet", F.lit("payment_method"))
-    months = monthly_totals(expenses).withColumnRenamed("year_month", "value").withColumn("facet", F.lit("year_month"))
+    """The filter options of each user with totals: categories, raw methods and months.
+
+    One scan feeds all three facets: rows are first summed per (user,
+    category, method, date), and each facet re-aggregates that result.
+    """
+    base = by_user(expenses.groupBy("user_id", "category", "payment_method", F.col("expense_date").alias("_sub"))
+                           .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id")))
+
+    def facet(col: str) -> DataFrame:
+        level1 = (base.groupBy("user_id", F.col(col).alias("value"), "_sub")
+                      .agg(F.sum("_t").alias("_t"), F.min("_id").alias("_id")))
+        return rank_leads(level1, "value").withColumn("facet", F.lit(col))
+
+    month_sums = (base.groupBy("user_id", month_key(F.col("_sub")).alias("value"))
+                      .agg(F.sum("_t").cast(TOTAL).alias("total")))
+    months = month_sums.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("value")))
+    ).withColumn("facet", F.lit("year_month"))
     cols = ["user_id", "facet", "value", "total", "rank"]
-    return cats.select(cols).unionByName(methods.select(cols)).unionByName(months.select(cols))
+    return facet("category").select(cols).unionByName(facet("payment_method").select(cols)) \
+        .unionByName(months.select(cols))
 
 
 def ranked_sql(source: str, group_expr: str, name: str, tie: str) -> str:
