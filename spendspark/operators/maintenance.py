@@ -258,9 +258,10 @@ def apply_profile_updates(users: DataFrame, updates: DataFrame) -> Applied:
     changed_e = latest.where(F.col("email").isNotNull() & (F.col("email") != F.col("cur_e")))
 
     def taken(changed: DataFrame, field: str) -> DataFrame:
+        asked = changed.select("user_id", F.col(field).alias("_v"))
         holders = users.select(F.col("user_id").alias("_holder"), F.col(field).alias("_v"))
-        by_user = (changed.join(holders, changed[field] == holders._v)
-                          .where(F.col("_holder") != F.col("user_id")).select("user_id"))
+        by_user = (join_small(holders, asked, ["_v"], "inner", updates, KEY_ROWS)
+                   .where(F.col("_holder") != F.col("user_id")).select("user_id"))
         claims = latest.where(F.col(field).isNotNull()).select(
             F.col("user_id").alias("_other"), F.col("seq").alias("_oseq"), F.col(field).alias("_v"))
         by_post = (changed.join(claims, changed[field] == claims._v)

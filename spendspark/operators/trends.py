@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendspark.config import FALLBACK_SCOPE, LIMITS
 from spendspark.functions.dates import (in_month, month_bounds, month_key, month_label, month_label_text,
                                         rows_in_months, shift_month)
-from spendspark.functions.orders import amount_order, ledger_order, sort_order
+from spendspark.functions.orders import ledger_order
 from spendspark.functions.money import MONEY, TOTAL, round_half_even
 from spendspark.operators.aggregates import AMOUNT, days_in, month_rows, ranked_totals, users_left
 from spendspark.operators.budgets import effective_budget, last_months, spending_by_month

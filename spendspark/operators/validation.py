@@ -22,10 +22,6 @@ USERNAME_CHARS = r"^[A-Za-z0-9_]+$"
 # Largest value a decimal(18,2) column can hold.
 MONEY_MAX = "9999999999999999.99"
 
-EXPENSE_OUTPUT = ["seq", "user_id", "reject_reason", "expense_date", "category", "amount", "description",
-                  "payment_method"]
-
-
 def _chain(rules: list[tuple[Column, str]]) -> Column:
     """First rule whose condition holds gives the reason; null when none does."""
     out = None
@@ -112,9 +108,6 @@ def validate_registrations(raw: DataFrame) -> DataFrame:
     return raw.select("seq", user.alias("username"), mail.alias("email"), reason.alias("reject_reason"))
 
 
-BUDGET_OUTPUT = ["source", "seq", "user_id", "reject_reason", "year_month", "action", "amount", "recurring"]
-
-
 def _budget_output(df: DataFrame, reason: Column, ym: Column, action: Column, amount: Column,
                    recurring: Column, source: str) -> DataFrame:
     ok = reason.isNull()
