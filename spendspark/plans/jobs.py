@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendspark.functions.dates import month_of, to_date
-
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
 from spendspark.operators import display, logins
