@@ -143,10 +143,16 @@ def _pages(n: Column, size: int) -> Column:
 
 
 def _page_of(ranked: DataFrame, page: int, size: int) -> DataFrame:
-    """Rows of the (clamped) ``page`` with per-user n, total and pages."""
+    """Rows of the (clamped) ``page`` with per-user n, total and pages.
+
+    The clamped page is never after ``page``, so only ranks up to
+    ``page * size`` can be shown; those few rows per user are cut first and
+    only they meet the per-user figures in the join.
+    """
     per_user = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
                                              F.sum("amount").cast(TOTAL).alias("total"))
-    out = ranked.join(per_user, "user_id")
+    last_shown = max(page, 1) * size
+    out = ranked.where(F.col("rank") <= last_shown).join(per_user, "user_id")
     pages = _pages(F.col("n"), size)
     p = F.least(F.greatest(F.lit(page), F.lit(1)), pages)
     out = out.withColumn("pages", pages).withColumn("page", p.cast("int"))
