@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, columns are pruned, no Python or Cartesian steps."""
+"""Physical plans: filters reach the scan, columns are pruned, no Python, Cartesian or one-partition steps."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def test_month_filter_reaches_the_parquet_scan(spark, name):
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_or_cartesian_steps(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_root("sf0.001")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in text, (name, bad)
 
 
