@@ -158,11 +158,11 @@ def statement_lines(expenses: DataFrame, m: str) -> DataFrame:
     in_m = month_rows(expenses, m)
     month_part = rank_within(in_m, ["user_id"], ledger_order()).withColumn("scope", F.lit(month_label_text(m)))
     active = in_m.select("user_id").distinct()
-    others = expenses.join(active, "user_id", "left_anti")
+    # The latest rows of every user are cut first (a per-partition limit
+    # before the shuffle), so only those few rows per user meet the anti join.
     w = Window.partitionBy("user_id").orderBy(*ledger_order())
-    fallback = (others.withColumn("rank", F.row_number().over(w))
-                      .where(F.col("rank") <= LIMITS.statement_fallback)
-                      .withColumn("scope", F.lit(FALLBACK_SCOPE)))
+    latest = expenses.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= LIMITS.statement_fallback)
+    fallback = latest.join(active, "user_id", "left_anti").withColumn("scope", F.lit(FALLBACK_SCOPE))
     cols = [c for c in STATEMENT_COLUMNS if c != "listed_total"]
     lines = month_part.select(cols).unionByName(fallback.select(cols))
     listed = lines.groupBy("user_id").agg(F.sum("amount").cast(TOTAL).alias("listed_total"))

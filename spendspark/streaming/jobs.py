@@ -90,13 +90,21 @@ def start_ingest(raw: DataFrame, base_id: int, target: str, checkpoint: str,
     spark = raw.sparkSession
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{target}/outcomes", INGEST_OUTCOME_SCHEMA, before=batch_id).select("seq")
-        fresh = df.dropDuplicates(["seq"]).join(seen, "seq", "left_anti").persist()
+        posts = df.dropDuplicates(["seq"])
+        lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
+        if lo is None:
+            return
+        # Only committed outcomes in this batch's seq range can be copies; the
+        # range is pushed into the Parquet reader, so old batches are skipped
+        # by their file statistics instead of being read.
+        seen = (read_batches(spark, f"{target}/outcomes", INGEST_OUTCOME_SCHEMA, before=batch_id)
+                .where(F.col("seq").between(lo, hi)).select("seq"))
+        fresh = posts.join(seen, "seq", "left_anti").persist()
         try:
             outcomes, new_rows, rejects = accept_posts(fresh, base_id)
             write_batch(new_rows, f"{target}/ledger", batch_id)
             write_batch(rejects, f"{target}/quarantine", batch_id)
-            write_batch(outcomes, f"{target}/outcomes", batch_id)
+            write_batch(outcomes.sortWithinPartitions("seq"), f"{target}/outcomes", batch_id)
         finally:
             fresh.unpersist()
 
