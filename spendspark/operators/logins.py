@@ -45,10 +45,11 @@ def audit_trail(registrations: DataFrame, logins: DataFrame, ingested: DataFrame
     """Log events from job outcomes: source, seq, level, event, message.
 
     ``registrations``: register_users outcomes; ``logins``: resolve_logins
-    output; ``ingested``: ingest outcomes with ``ingested_rows`` the appended
-    ledger rows; ``edits`` and ``deletes``: outcome tables of those jobs.
-    Rejections, not-found posts and missing identifiers or passwords log
-    nothing, and neither do budget or profile changes.
+    output; ``ingested``: ingest outcomes, with ``ingested_rows`` the rows
+    they appended (only those, not the whole ledger); ``edits`` and
+    ``deletes``: outcome tables of those jobs. Rejections, not-found posts
+    and missing identifiers or passwords log nothing, and neither do budget
+    or profile changes.
     """
     reg = _events(registrations.where(F.col("outcome") == "registered"), "registrations", "INFO", "registered",
                   F.format_string("New user registered: %s (%s)", F.col("username"), F.col("email")))

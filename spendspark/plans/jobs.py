@@ -380,10 +380,11 @@ def audit_trail(spark: SparkSession, root: str, target: str | None = None) -> Da
     expenses, users, _ = load_ledger(spark, root)
     registered = mnt.register_users(users, read_table(spark, root, "registrations"))
     attempts = logins.resolve_logins(read_table(spark, root, "login_attempts"), users)
-    ingested = mnt.ingest_expenses(expenses, read_table(spark, root, "raw_expenses"))
+    added, new_rows, _ = mnt.accept_posts(read_table(spark, root, "raw_expenses"),
+                                          mnt.max_id(expenses, "expense_id"))
     edits = mnt.apply_expense_edits(expenses, read_table(spark, root, "expense_edits"))
     deletes = mnt.apply_expense_deletes(expenses, read_table(spark, root, "expense_deletes"))
-    events = logins.audit_trail(registered.outcomes, attempts, ingested.outcomes, ingested.table,
+    events = logins.audit_trail(registered.outcomes, attempts, added, new_rows,
                                 edits.outcomes, deletes.outcomes, users)
     target = target or new_work_dir(spark, "audit")
     events.write.mode("append").parquet(target)
