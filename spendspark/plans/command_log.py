@@ -30,6 +30,7 @@ from spendspark.functions.dates import month_key
 from spendspark.functions.money import MONEY
 from spendspark.operators import maintenance as mnt
 from spendspark.operators.budgets import explicit_budgets
+from spendspark.operators.lookups import KEY_ROWS, join_small, rows_named_by
 from spendspark.operators.ordered import floored_running_total
 from spendspark.operators.validation import validate_budget_adjustments, validate_budget_sets, validate_expense_edits
 from spendspark.sources.tables import EXPENSE_COLUMNS
@@ -53,13 +54,13 @@ def replay_expenses(expenses: DataFrame, raw: DataFrame, edits: DataFrame, delet
     born = (expenses.select(*EXPENSE_COLUMNS, F.lit(None).cast("bigint").alias("_born"))
             .unionByName(new_rows.join(added_out.select("expense_id", F.col("seq").alias("_born")), "expense_id")))
     keys = born.select("expense_id", F.col("user_id").alias("_owner"), "_born")
-    hits = (deletes.join(keys, "expense_id")
+    hits = (join_small(keys, deletes, ["expense_id"], "inner", deletes, KEY_ROWS)
                    .where((F.col("_owner") == F.col("user_id"))
                           & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))))
     death = hits.groupBy("expense_id").agg(F.min("seq").alias("_death"))
     del_out = (deletes.join(death.select(F.col("_death").alias("seq"), F.lit("deleted").alias("_o")), "seq", "left")
                       .select("seq", F.coalesce("_o", F.lit("not_found")).alias("outcome")))
-    life = keys.join(death, "expense_id", "left")
+    life = rows_named_by(keys, edits, ["expense_id"]).join(death, "expense_id", "left")
     alive = (edits.join(life, "expense_id", "left")
                   .withColumn("_ok", (F.col("_owner") == F.col("user_id"))
                               & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))
@@ -72,7 +73,8 @@ def replay_expenses(expenses: DataFrame, raw: DataFrame, edits: DataFrame, delet
     valid = judged.where(F.col("_owned").isNotNull() & F.col("reject_reason").isNull())
     fields = ["expense_date", "category", "amount", "description", "payment_method"]
     latest = valid.groupBy("expense_id").agg(F.max_by(F.struct(*fields), "seq").alias("_new"))
-    ledger = born.join(death, "expense_id", "left_anti").join(latest, "expense_id", "left")
+    ledger = join_small(join_small(born, death, ["expense_id"], "left_anti", deletes, KEY_ROWS),
+                        latest, ["expense_id"], "left", edits)
     edited = F.col("_new").isNotNull()
     cols = [F.when(edited, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in fields
             else F.when(edited, month_key(F.col("_new.expense_date"))).otherwise(F.col(c)).alias(c)
