@@ -402,21 +402,24 @@ def month_summary(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> Dat
 
 
 def export_statements(spark: SparkSession, root: str, m: str = DEFAULT_MONTH, target: str | None = None) -> DataFrame:
-    """Write one JSON statement document per user for month ``m`` and return them read back."""
+    """Write one JSON statement document per user for month ``m`` to ``target/statements``; return them read back."""
     expenses, users, budgets = load_ledger(spark, root)
     docs = reports.statements(expenses, users, budgets, m)
-    target = target or new_work_dir(spark, "statements")
-    sinks.write_documents(docs, target)
-    return spark.read.schema(docs.schema).json(target)
+    path = f"{target or new_work_dir(spark, 'statements')}/statements"
+    sinks.write_documents(docs, path)
+    return spark.read.schema(docs.schema).json(path)
 
 
 def export_transactions_csv(spark: SparkSession, root: str, filters: tx.Filters = tx.Filters(),
                             by: str = "date-desc", target: str | None = None) -> DataFrame:
-    """Write one CSV file per user of the filtered, sorted list (all pages); return the lines."""
+    """Write one CSV file per user of the filtered, sorted list (all pages) to ``target/transactions``.
+
+    Returns the lines (without the header) with their user and rank.
+    """
     expenses, _, _ = load_ledger(spark, root)
     lines = tx.transaction_csv_lines(expenses, filters, by).checkpoint()
-    target = target or new_work_dir(spark, "csv")
-    sinks.write_csv_per_user(lines, target, tx.CSV_HEADER)
+    path = f"{target or new_work_dir(spark, 'csv')}/transactions"
+    sinks.write_csv_per_user(lines, path, tx.CSV_HEADER)
     return lines
 
 

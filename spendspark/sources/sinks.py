@@ -3,13 +3,16 @@
 Plain Parquet has no transactions, ``MERGE`` or ``DELETE``, and a dynamic
 partition overwrite leaves old rows behind in a month that became empty. So
 every maintenance job writes the *whole* next version of a table to a new
-folder, and readers find the current version through a small pointer file
-written after the data. A retried write overwrites the same version folder,
-so rows are never doubled.
+folder, and readers find the current version in a small append-only log of
+versions written after the data. Nothing here deletes or overwrites an
+existing folder: every write goes to a folder that must not exist yet, so a
+version is either complete and logged or never read, and rows are never
+doubled.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +21,27 @@ from pyspark.sql import functions as F
 from spendspark.functions.dates import month_key
 from spendspark.sources.tables import EXPENSE_COLUMNS, SCHEMAS
 
-POINTER = "_current"
+VERSIONS = "_versions"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet to ``path`` (a folder this run owns), replacing it if a retry ran before."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to the new folder ``path``; an existing folder is an error."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def _set_pointer(spark: SparkSession, target: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").text(f"{target}/{POINTER}")
+def _log_version(spark: SparkSession, target: str, version: str) -> None:
+    """Append ``version`` to the version log of ``target`` with the time it was published."""
+    spark.createDataFrame([(time.time_ns(), version)], "published_ns long, version string").coalesce(1) \
+        .write.mode("append").parquet(f"{target}/{VERSIONS}")
 
 
 def current_version(spark: SparkSession, target: str) -> str:
-    """Name of the version folder the pointer of ``target`` names."""
-    return spark.read.text(f"{target}/{POINTER}").first()[0]
+    """Name of the latest version folder logged under ``target``."""
+    log = spark.read.schema("published_ns long, version string").parquet(f"{target}/{VERSIONS}")
+    return log.orderBy(F.desc("published_ns")).first()["version"]
 
 
 def publish_ledger_version(ledger: DataFrame, target: str, version: str | None = None) -> str:
@@ -58,7 +63,7 @@ def publish_ledger_version(ledger: DataFrame, target: str, version: str | None =
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     write_table(rows, path, ["year_month"])
-    _set_pointer(spark, target, version)
+    _log_version(spark, target, version)
     return path
 
 
@@ -74,7 +79,7 @@ def publish_table(df: DataFrame, target: str, version: str | None = None) -> str
     version = version or f"v-{uuid.uuid4().hex[:12]}"
     path = f"{target}/{version}"
     write_table(df, path)
-    _set_pointer(df.sparkSession, target, version)
+    _log_version(df.sparkSession, target, version)
     return path
 
 
@@ -92,9 +97,9 @@ def write_csv_per_user(lines: DataFrame, path: str, header: str) -> None:
     head = users.select("user_id", F.lit(0).alias("rank"), F.lit(header).alias("line"))
     out = head.unionByName(lines.select("user_id", "rank", "line"))
     (out.repartition("user_id").sortWithinPartitions("user_id", "rank")
-        .drop("rank").write.mode("overwrite").partitionBy("user_id").text(path))
+        .drop("rank").write.mode("errorifexists").partitionBy("user_id").text(path))
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write one JSON document per row."""
-    docs.write.mode("overwrite").json(path)
+    """Write one JSON document per row to the new folder ``path``."""
+    docs.write.mode("errorifexists").json(path)

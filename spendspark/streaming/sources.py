@@ -42,7 +42,13 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=<id>``, replacing a partial earlier attempt."""
+    """Write one micro-batch's rows to ``root/batch_id=<id>``.
+
+    The folder belongs to that batch of this streaming query alone. Only a
+    re-run of the same batch (after a failure, before its commit) writes it
+    again, and then replaces its own earlier attempt, which is what keeps a
+    retried batch from doubling rows.
+    """
     df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
 

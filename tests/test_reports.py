@@ -64,8 +64,9 @@ def test_statements_round_trip_and_match_lines(spark):
 
 def test_csv_export_writes_one_file_per_user_with_header(spark):
     root = data_root(ROOT_SCALE)
-    target = tempfile.mkdtemp(prefix="csv-")
-    lines = jobs.export_transactions_csv(spark, root, target=target)
+    parent = tempfile.mkdtemp(prefix="csv-")
+    lines = jobs.export_transactions_csv(spark, root, target=parent)
+    target = os.path.join(parent, "transactions")
     folders = [d for d in os.listdir(target) if d.startswith("user_id=")]
     assert len(folders) == lines.select("user_id").distinct().count()
     some = sorted(folders)[0]
