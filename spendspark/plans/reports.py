@@ -9,10 +9,10 @@ or shuffle joins from their measured sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendspark.functions.dates import month_bounds, month_of, to_date
+from spendspark.functions.dates import month_bounds, month_of, rows_in_months, shift_month, to_date
 from spendspark.functions.money import TOTAL, ratio_pct
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
@@ -49,24 +49,70 @@ def dashboard_summary(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
 
 
 def month_summary(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
-    """One row per user of month analytics for ``m``."""
-    mom = trends.month_over_month(expenses, users, m)
-    days = agg.active_days(expenses, users, m)
-    avg = agg.calendar_daily_average(expenses, users, m)
-    big = tx.biggest_expense(expenses, users, m).select(
+    """One row per user of month analytics for ``m``.
+
+    Every figure comes from one scan of ``m`` and the month before: rows are
+    first summed per (user, category, day, amount, month), with the smallest
+    id of each such group, and all figures re-aggregate that result.
+
+    * The biggest expense is the first such group in amount order (its
+      smallest id is the expense's id), taken with a per-partition top-1.
+    * Peak day and biggest category increase break ties by the group holding
+      the first row in amount order, found per (user, day or category, amount).
+    """
+    prev = shift_month(m, -1)
+    first, last = month_bounds(m)
+    days_in_m = (last - first).days + 1
+    cur = F.col("expense_date").between(F.lit(first), F.lit(last))
+    base = (rows_in_months(expenses, [prev, m])
+            .groupBy("user_id", "category", "expense_date", "amount", cur.alias("_cur"))
+            .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id")))
+    now = base.where("_cur")
+
+    per_user = base.groupBy("user_id").agg(
+        F.sum(F.when(F.col("_cur"), F.col("_t"))).alias("_total"),
+        F.sum(F.when(~F.col("_cur"), F.col("_t"))).alias("_prev"),
+        F.count_distinct(F.when(F.col("_cur"), F.col("expense_date"))).alias("_days"))
+
+    biggest = tx.top_rows(now, [F.col("amount").desc(), F.col("_id").asc()], 1).select(
         "user_id", F.col("amount").alias("biggest_amount"), F.col("category").alias("biggest_category"),
         F.col("expense_date").alias("biggest_date"))
-    peak = trends.peak_day(expenses, users, m).select(
-        "user_id", F.col("day").alias("peak_day"), F.col("total").alias("peak_total"))
-    inc = trends.biggest_category_increase(expenses, users, m).select(
-        "user_id", F.col("category").alias("increase_category"), F.col("delta").alias("increase_delta"),
-        "is_increase")
-    out = mom
-    for part in (days, avg, big, peak, inc):
-        out = out.join(part, "user_id")
-    return out.select("user_id", "total", "prev_total", "change_pct", "direction", "active_days", "days_in_month",
-                      "avg_daily", "biggest_amount", "biggest_category", "biggest_date", "peak_day", "peak_total",
-                      "increase_category", "increase_delta", "is_increase")
+
+    day_level = (now.groupBy("user_id", F.col("expense_date").alias("day"), F.col("amount").alias("_sub"))
+                    .agg(F.sum("_t").alias("_t"), F.min("_id").alias("_id")))
+    peak = agg.rank_leads(day_level, "day").where("rank = 1").select(
+        "user_id", F.col("day").alias("peak_day"), F.col("total").alias("_peak_total"))
+
+    cat_level = (base.groupBy("user_id", "category", "_cur", "amount")
+                     .agg(F.sum("_t").alias("_t"), F.min("_id").alias("_id")))
+    cur_amount = F.when(F.col("_cur"), F.col("amount"))
+    cats = (cat_level.groupBy("user_id", "category")
+            .agg(F.sum(F.when(F.col("_cur"), F.col("_t"))).alias("_ct"),
+                 F.sum(F.when(~F.col("_cur"), F.col("_t"))).alias("_cp"),
+                 F.max(cur_amount).alias("_lead"),
+                 F.max_by(F.when(F.col("_cur"), F.col("_id")), cur_amount).alias("_lead_id"))
+            .where(F.col("_ct").isNotNull())
+            .withColumn("_delta", (F.col("_ct") - F.coalesce("_cp", F.lit(0))).cast(TOTAL)))
+    w = Window.partitionBy("user_id").orderBy(F.desc("_delta"), F.desc("_lead"), F.asc("_lead_id"))
+    increase = (cats.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+                    .select("user_id", F.col("category").alias("increase_category"), "_delta"))
+
+    out = (users.select("user_id").join(per_user, "user_id", "left").join(biggest, "user_id", "left")
+           .join(peak, "user_id", "left").join(increase, "user_id", "left"))
+    total = F.coalesce("_total", F.lit(0)).cast(TOTAL)
+    prev_total = F.coalesce("_prev", F.lit(0)).cast(TOTAL)
+    change = F.when(prev_total != 0, (total - prev_total).cast("double") / prev_total.cast("double")
+                    * F.lit(100.0)).otherwise(F.lit(0.0))
+    direction = F.when(change > 0, "up").when(change < 0, "down").otherwise("flat")
+    delta = F.coalesce("_delta", F.lit(0)).cast(TOTAL)
+    return out.select(
+        "user_id", total.alias("total"), prev_total.alias("prev_total"), change.alias("change_pct"),
+        direction.alias("direction"), F.coalesce("_days", F.lit(0)).cast("int").alias("active_days"),
+        F.lit(days_in_m).cast("int").alias("days_in_month"),
+        (total.cast("double") / F.lit(float(days_in_m))).alias("avg_daily"),
+        "biggest_amount", "biggest_category", "biggest_date", "peak_day",
+        F.coalesce("_peak_total", F.lit(0)).cast(TOTAL).alias("peak_total"),
+        "increase_category", delta.alias("increase_delta"), (delta > 0).alias("is_increase"))
 
 
 def statement_categories(expenses: DataFrame, m: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendspark.operators import display
@@ -17,8 +18,9 @@ from .conftest import data_root, rows_of_spark
 ROOT_SCALE = "sf0.01"
 
 
-def test_month_summary_columns_equal_their_jobs(spark):
-    root = data_root(ROOT_SCALE)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_month_summary_columns_equal_their_jobs(spark, scale):
+    root = data_root(scale)
     summary = jobs.month_summary(spark, root)
     parts = {
         "month_over_month": (["total", "prev_total", "change_pct", "direction"], None),
