@@ -417,7 +417,7 @@ def export_transactions_csv(spark: SparkSession, root: str, filters: tx.Filters
     Returns the lines (without the header) with their user and rank.
     """
     expenses, _, _ = load_ledger(spark, root)
-    lines = tx.transaction_csv_lines(expenses, filters, by).checkpoint()
+    lines = tx.transaction_csv_lines(expenses, filters, by)
     path = f"{target or new_work_dir(spark, 'csv')}/transactions"
     sinks.write_csv_per_user(lines, path, tx.CSV_HEADER)
     return lines
