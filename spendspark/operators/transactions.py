@@ -142,17 +142,20 @@ def _pages(n: Column, size: int) -> Column:
     return F.greatest(F.lit(1), F.ceil(n / F.lit(size))).cast("int")
 
 
-def _page_of(ranked: DataFrame, page: int, size: int) -> DataFrame:
-    """Rows of the (clamped) ``page`` with per-user n, total and pages.
-
-    The clamped page is never after ``page``, so only ranks up to
-    ``page * size`` can be shown; those few rows per user are cut first and
-    only they meet the per-user figures in the join.
+def _page_of(rows: DataFrame, by: str, page: int, size: int) -> DataFrame:
+    """Rows of the (clamped) ``page`` of each user's ``rows`` sorted by ``by``, with n, total and pages.
+
+    The clamped page is never after ``page``, so only the first
+    ``page * size`` rows of a user can be shown. They are ranked with a
+    row-number window limited to that many rows, which Spark cuts per
+    partition before the shuffle; counts and totals come from a separate
+    aggregation that combines map-side. Neither step gives one user's whole
+    ledger to one task.
     """
-    per_user = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
-                                             F.sum("amount").cast(TOTAL).alias("total"))
+    per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
+                                           F.sum("amount").cast(TOTAL).alias("total"))
     last_shown = max(page, 1) * size
-    out = ranked.where(F.col("rank") <= last_shown).join(per_user, "user_id")
+    out = top_rows(rows.select(LIST_COLUMNS), sort_order(by), last_shown).join(per_user, "user_id")
     pages = _pages(F.col("n"), size)
     p = F.least(F.greatest(F.lit(page), F.lit(1)), pages)
     out = out.withColumn("pages", pages).withColumn("page", p.cast("int"))
@@ -160,14 +163,14 @@ def _page_of(ranked: DataFrame, page: int, size: int) -> DataFrame:
 
 
 def paginate(expenses: DataFrame, page: int = 1, size: int = LIMITS.page_size, by: str = "date-desc") -> DataFrame:
-    return _page_of(ranked_rows(expenses, by), page, size).select("expense_id", "user_id", "page", "rank")
+    return _page_of(expenses, by, page, size).select("expense_id", "user_id", "page", "rank")
 
 
 def query_transactions(expenses: DataFrame, filters: Filters = Filters(), by: str = "date-desc",
                        page: int = 1, size: int = LIMITS.page_size) -> DataFrame:
     """One page of each user's filtered, sorted rows with figures of all matching rows."""
-    ranked = ranked_rows(expenses.where(filters.predicate()), by)
-    return _page_of(ranked, page, size).select("expense_id", "user_id", "rank", "page", "n", "total", "pages")
+    rows = expenses.where(filters.predicate())
+    return _page_of(rows, by, page, size).select("expense_id", "user_id", "rank", "page", "n", "total", "pages")
 
 
 def filtered_summary(expenses: DataFrame, users: DataFrame, filters: Filters = Filters(),
