@@ -147,7 +147,8 @@ def statements(expenses: DataFrame, users: DataFrame, budgets: DataFrame, m: str
                       F.coalesce("listed_total", F.lit(0)).cast(TOTAL).alias("listed_total"))
 
 
-# DuckDB references with the standard parameters (month 2026-06, date 2026-06-30).
+# DuckDB references with the standard parameters (month 2026-06, date 2026-06-30);
+# the month summary joins the references of its parts.
 DASHBOARD_SUMMARY_SQL = """
 WITH life AS (SELECT user_id, sum(amount) AS t, count(*) AS n FROM expenses GROUP BY ALL),
 mon AS (SELECT user_id, sum(amount) AS t FROM expenses
@@ -172,3 +173,16 @@ SELECT user_id, total, n, month_total, CAST(month_total AS DOUBLE) / 30.0 AS avg
             WHEN month_total * 10 >= budget * 9 THEN 'warning' ELSE 'none' END AS alert_level
 FROM r
 """
+
+MONTH_SUMMARY_SQL = f"""
+SELECT mom.user_id, mom.total, mom.prev_total, mom.change_pct, mom.direction, ad.active_days, ad.days_in_month,
+       av.avg_daily, be.amount AS biggest_amount, be.category AS biggest_category, be.expense_date AS biggest_date,
+       pd.day AS peak_day, pd.total AS peak_total, bi.category AS increase_category, bi.delta AS increase_delta,
+       bi.is_increase
+FROM ({trends.MONTH_OVER_MONTH_SQL}) mom
+JOIN ({agg.ACTIVE_DAYS_SQL}) ad USING (user_id)
+JOIN ({agg.CALENDAR_DAILY_AVERAGE_SQL}) av USING (user_id)
+JOIN ({tx.BIGGEST_EXPENSE_SQL}) be USING (user_id)
+JOIN ({trends.PEAK_DAY_SQL}) pd USING (user_id)
+JOIN ({trends.BIGGEST_CATEGORY_INCREASE_SQL}) bi USING (user_id)
+"""
