@@ -24,7 +24,8 @@ PAYMENT_METHODS = (
 ADD_ACTIONS = ("increase", "add")
 SUBTRACT_ACTIONS = ("decrease", "subtract")
 
-# Characters Python's str.strip() removes: every character whose isspace() is true.
+# Characters Python's str.strip() removes (every character whose isspace() is true), as a
+# regular-expression class that both Java and RE2 read.
 WHITESPACE_CLASS = (
     "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}"
     "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"

@@ -36,3 +36,8 @@ def first_chars(c: Column, n: int) -> Column:
 def contains_literal(c: Column, needle: Column) -> Column:
     """Literal substring test; ``%`` and ``_`` carry no meaning here."""
     return F.instr(c, needle) > 0
+
+
+def strip_sql(column: str) -> str:
+    """SQL text of :func:`strip` for ``column``, for the DuckDB reference queries."""
+    return f"regexp_replace(coalesce({column}, ''), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendspark.functions.text import strip
+from spendspark.functions.text import strip, strip_sql
 
 
 def login_identifiers(users: DataFrame) -> DataFrame:
@@ -77,13 +77,11 @@ def audit_trail(registrations: DataFrame, logins: DataFrame, ingested: DataFrame
     return out
 
 
-# Python's str.strip() white space as an RE2 class, for the DuckDB references.
-_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-
+# DuckDB reference for resolve_logins.
 RESOLVE_LOGINS_SQL = f"""
 WITH a AS (
   SELECT seq, client_key, has_password, password_ok,
-         regexp_replace(coalesce(identifier, ''), '^{_WS}+|{_WS}+$', '', 'g') AS ident FROM login_attempts
+         {strip_sql('identifier')} AS ident FROM login_attempts
 ), ids AS (
   SELECT identifier, arg_min(user_id, pref * 1e19 + user_id) AS matched FROM (
     SELECT username AS identifier, user_id, 0 AS pref FROM users

@@ -318,3 +318,11 @@ def delete_users_cascade(expenses: DataFrame, users: DataFrame, budgets: DataFra
 
     report = counts(users, "users").unionByName(counts(expenses, "expenses")).unionByName(counts(budgets, "budgets"))
     return Cascade(users.where(keep), expenses.where(keep), budgets.where(keep), report)
+
+
+# DuckDB reference for delete_users_cascade with an empty id list: nothing is removed.
+DELETE_NO_USERS_SQL = """
+SELECT 'users' AS table_name, CAST(0 AS BIGINT) AS rows_removed, count(*) AS rows_kept FROM users
+UNION ALL SELECT 'expenses', 0, count(*) FROM expenses
+UNION ALL SELECT 'budgets', 0, count(*) FROM budgets
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendspark.config import ADD_ACTIONS, CATEGORIES, LIMITS, PAYMENT_METHODS, SUBTRACT_ACTIONS
 from spendspark.functions.dates import utc_date
 from spendspark.functions.money import MONEY, is_number, parse_amount
-from spendspark.functions.text import first_chars, strip
+from spendspark.functions.text import first_chars, strip, strip_sql
 
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 USERNAME_CHARS = r"^[A-Za-z0-9_]+$"
@@ -234,3 +234,19 @@ WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE us
 UNION ALL SELECT 'budgets', 'foreign_key_user', CAST(user_id AS VARCHAR), count(*) FROM budgets
 WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) GROUP BY 3
 """
+
+
+# DuckDB reference for validate_registrations.
+VALIDATE_REGISTRATIONS_SQL = f"""
+WITH s AS (
+  SELECT seq, {strip_sql('username')} AS username, {strip_sql('email')} AS email
+  FROM registrations
+)
+SELECT seq, username, email,
+       CASE WHEN length(username) < 3 THEN 'username_short'
+            WHEN length(username) > 30 THEN 'username_long'
+            WHEN NOT regexp_full_match(username, '[A-Za-z0-9_]+') THEN 'username_chars'
+            WHEN strpos(email, '@') = 0 OR strpos(string_split(email, '@')[-1], '.') = 0 THEN 'invalid_email'
+       END AS reject_reason
+FROM s
+"""
