@@ -194,8 +194,12 @@ def check_constraints(expenses: DataFrame, users: DataFrame, budgets: DataFrame)
         parts.append(_violations(budgets, "budgets", f"not_null_{c}", b_key, F.col(c).isNull()))
     known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     for name, df in (("expenses", expenses), ("budgets", budgets)):
-        orphans = df.where(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti")
-        parts.append(_violations(orphans, name, "foreign_key_user", F.col("user_id")))
+        # Rows are counted per user first (combined map-side), so only one row
+        # per user, not a busy user's whole ledger, meets the anti join.
+        per_user = df.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_user.join(known, "user_id", "left_anti")
+        parts.append(orphans.select(F.lit(name).alias("table_name"), F.lit("foreign_key_user").alias("rule"),
+                                    F.col("user_id").cast("string").alias("key_value"), "n"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -162,3 +162,25 @@ def test_validate_budget_commands_matches_model(spark, scale):
             assert g["reject_reason"] == reason, (row, g)
             if typed:
                 assert (g["year_month"], g["amount"]) == typed
+
+
+def test_constraint_violations_on_made_up_rows(spark):
+    from spendspark.operators.validation import check_constraints
+
+    users = spark.createDataFrame([(1, "a", "a@x.org"), (1, "a", "b@x.org"), (None, "c", None)],
+                                  "user_id long, username string, email string")
+    exp = spark.createDataFrame(
+        [(10, 1, _dt.date(2026, 1, 1), "Food", Decimal("1")), (10, 7, None, "Food", Decimal("2")),
+         (11, 7, _dt.date(2026, 1, 1), None, Decimal("3"))],
+        "expense_id long, user_id long, expense_date date, category string, amount decimal(18,2)")
+    bud = spark.createDataFrame([(1, "2026-01", Decimal("5")), (1, "2026-01", Decimal("6")), (9, None, None)],
+                                "user_id long, year_month string, amount decimal(18,2)")
+    got = {tuple(r) for r in check_constraints(exp, users, bud).collect()}
+    assert got == {
+        ("users", "primary_key", "1", 2), ("expenses", "primary_key", "10", 2),
+        ("budgets", "primary_key", "1|2026-01", 2), ("users", "unique_username", "a", 2),
+        ("users", "not_null_user_id", None, 1), ("users", "not_null_email", None, 1),
+        ("expenses", "not_null_expense_date", "10", 1), ("expenses", "not_null_category", "11", 1),
+        ("budgets", "not_null_year_month", "9", 1), ("budgets", "not_null_amount", "9", 1),
+        ("expenses", "foreign_key_user", "7", 2), ("budgets", "foreign_key_user", "9", 1),
+    }
