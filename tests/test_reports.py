@@ -137,3 +137,17 @@ def test_audit_trail_levels_and_messages(spark):
     assert added == accepted
     sample = events.where("event = 'expense_added'").first()["message"]
     assert sample.startswith("Expense added: user=") and " amount=" in sample and " category=" in sample
+
+
+def test_nightly_refresh_writes_the_report_tables(spark):
+    root = data_root(ROOT_SCALE)
+    manifest = {r["report"]: (r["path"], r["rows"]) for r in
+                jobs.refresh_user_reports(spark, root, target=tempfile.mkdtemp(prefix="reports-")).collect()}
+    assert set(manifest) == {"dashboard", "budget_history", "monthly_trend", "month_summary"}
+    direct = {"dashboard": jobs.dashboard_summary(spark, root), "budget_history": jobs.budget_history(spark, root),
+              "monthly_trend": jobs.monthly_trend(spark, root), "month_summary": jobs.month_summary(spark, root)}
+    for name, df in direct.items():
+        path, rows = manifest[name]
+        written = spark.read.parquet(path)
+        assert rows == written.count()
+        assert rows_of_spark(written, df.columns) == rows_of_spark(df)
