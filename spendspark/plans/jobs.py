@@ -277,14 +277,23 @@ def publish_ledger_version(spark: SparkSession, root: str, target: str | None =
     return sinks.read_ledger_version(spark, target)
 
 
-def ingest_expenses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Validate the add-expense feed, publish the grown ledger and the quarantine; return outcomes."""
+def ingest_expenses(spark: SparkSession, root: str, target: str | None = None,
+                    ledger_appends: str | None = None) -> DataFrame:
+    """Validate the add-expense feed, append accepted rows to the ledger, quarantine the rest; return outcomes.
+
+    Accepted rows are appended (month-partitioned, no existing file touched)
+    to ``ledger_appends``: the ledger's own folder in production, or by
+    default ``target/ledger_appends``, which together with the tables under
+    ``root`` forms the grown ledger. Rejected posts and outcomes are
+    published as new table versions under ``target``.
+    """
     expenses, _, _ = load_ledger(spark, root)
-    result = mnt.ingest_expenses(expenses, read_table(spark, root, "raw_expenses"))
+    base = mnt.max_id(expenses, "expense_id")
+    outcomes, new_rows, rejects = mnt.accept_posts(read_table(spark, root, "raw_expenses"), base)
     target = target or new_work_dir(spark, "ingest")
-    sinks.publish_ledger_version(result.table, f"{target}/expenses")
-    sinks.publish_table(result.rejects, f"{target}/quarantine")
-    sinks.publish_table(result.outcomes, f"{target}/outcomes")
+    sinks.append_to_ledger(new_rows, ledger_appends or f"{target}/ledger_appends")
+    sinks.publish_table(rejects, f"{target}/quarantine")
+    sinks.publish_table(outcomes, f"{target}/outcomes")
     return sinks.read_table_version(spark, f"{target}/outcomes")
 
 
