@@ -29,6 +29,7 @@ from spendspark.operators.ordered import rank_within
 
 LIST_COLUMNS = ["expense_id", "user_id", "expense_date", "category", "amount", "description", "payment_method"]
 
+
 def shown_method(method: Column) -> Column:
     """Payment method as the list shows it: 'N/A' when null or empty."""
     return F.coalesce(F.when(method != "", method), F.lit("N/A"))

@@ -22,6 +22,7 @@ USERNAME_CHARS = r"^[A-Za-z0-9_]+$"
 # Largest value a decimal(18,2) column can hold.
 MONEY_MAX = "9999999999999999.99"
 
+
 def _chain(rules: list[tuple[Column, str]]) -> Column:
     """First rule whose condition holds gives the reason; null when none does."""
     out = None
@@ -31,36 +32,42 @@ def _chain(rules: list[tuple[Column, str]]) -> Column:
 
 
 def _expense_checks(df: DataFrame, upper_limit: bool) -> DataFrame:
-    """Shared rules of new expenses and edits; adds the typed ``_date`` and ``_amount`` and the reason."""
-    s = {c: strip(F.col(c)) for c in ("date", "category", "amount", "description", "payment_method")}
-    parsed_date = F.when(s["date"].rlike(DATE_SHAPE) & ~s["date"].startswith("0000"),
-                         F.try_to_date(s["date"], "yyyy-MM-dd"))
-    amount = parse_amount(s["amount"])
-    number = is_number(s["amount"])
-    negative = s["amount"].startswith("-")
-    as_of = utc_date(F.col("submitted_at"))
+    """Shared rules of new expenses and edits; adds the reason and the typed ``_`` columns.
+
+    Fields are stripped and parsed once in their own projection, so each
+    regular expression runs once per row however many rules read it.
+    """
+    fields = ("date", "category", "amount", "description", "payment_method")
+    stripped = df.select("*", *[strip(F.col(c)).alias(f"_s_{c}") for c in fields])
+    text = F.col("_s_amount")
+    parsed = stripped.select(
+        "*",
+        F.when(F.col("_s_date").rlike(DATE_SHAPE) & ~F.col("_s_date").startswith("0000"),
+               F.try_to_date(F.col("_s_date"), "yyyy-MM-dd")).alias("_p_date"),
+        parse_amount(text).alias("_p_amount"), is_number(text).alias("_p_number"))
+    date, amount, number = F.col("_p_date"), F.col("_p_amount"), F.col("_p_number")
     rules = [
-        (parsed_date.isNull(), "invalid_date"),
-        (parsed_date > as_of, "future_date"),
-        (~s["category"].isin(list(CATEGORIES)), "invalid_category"),
+        (date.isNull(), "invalid_date"),
+        (date > utc_date(F.col("submitted_at")), "future_date"),
+        (~F.col("_s_category").isin(list(CATEGORIES)), "invalid_category"),
     ]
     if upper_limit:
-        rules.append((s["amount"] == "", "amount_required"))
-        rules.append((~number | negative & amount.isNull() | (amount <= 0), "invalid_amount"))
+        rules.append((text == "", "amount_required"))
+        rules.append((~number | text.startswith("-") & amount.isNull() | (amount <= 0), "invalid_amount"))
         rules.append((amount.isNull() | (amount > F.lit(LIMITS.max_amount)), "amount_too_large"))
     else:
         rules.append((~number | amount.isNull() | (amount <= 0) | (amount > F.lit(MONEY_MAX).cast("decimal(38,2)")),
                       "invalid_amount"))
-    rules.append((~s["payment_method"].isin(list(PAYMENT_METHODS)), "invalid_method"))
-    reason = _chain(rules)
-    ok = reason.isNull()
-    return df.select(
-        "*", reason.alias("reject_reason"),
-        F.when(ok, parsed_date).alias("_date"),
-        F.when(ok, s["category"]).alias("_category"),
+    rules.append((~F.col("_s_payment_method").isin(list(PAYMENT_METHODS)), "invalid_method"))
+    judged = parsed.withColumn("reject_reason", _chain(rules))
+    ok = F.col("reject_reason").isNull()
+    return judged.select(
+        *df.columns, "reject_reason",
+        F.when(ok, date).alias("_date"),
+        F.when(ok, F.col("_s_category")).alias("_category"),
         F.when(ok, amount.cast(MONEY)).alias("_amount"),
-        F.when(ok, first_chars(s["description"], LIMITS.description_max)).alias("_description"),
-        F.when(ok, s["payment_method"]).alias("_method"),
+        F.when(ok, first_chars(F.col("_s_description"), LIMITS.description_max)).alias("_description"),
+        F.when(ok, F.col("_s_payment_method")).alias("_method"),
     )
 
 
