@@ -210,7 +210,8 @@ def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int =
         user_clash = (pending.join(accounts.select(F.col("username").alias("_u"), "acc_seq"),
                                    F.col("username") == F.col("_u"))
                              .where(earlier).select("seq").distinct().withColumn("_ut", F.lit(True)))
-        mail_clash = (pending.join(accounts.select(F.col("email").alias("_e"), "acc_seq"), F.col("email") == F.col("_e"))
+        mail_clash = (pending.join(accounts.select(F.col("email").alias("_e"), "acc_seq"),
+                                   F.col("email") == F.col("_e"))
                              .where(earlier).select("seq").distinct().withColumn("_et", F.lit(True)))
         first_u = pending.groupBy("username").agg(F.min("seq").alias("_fu"))
         first_e = pending.groupBy("email").agg(F.min("seq").alias("_fe"))
