@@ -47,14 +47,19 @@ def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, group_sums: dict[str, str] | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``keys`` group in ``order``.
 
     ``order`` must be a total order within a group (end it with a unique
     column) for the result to be deterministic. Equals
     ``row_number().over(Window.partitionBy(keys).orderBy(order))``.
+
+    ``group_sums`` maps new column names to columns whose sum over the whole
+    group is added to every row of it; the sums travel with the block
+    offsets, so no join on the group key alone is needed.
     """
     keys = list(keys)
+    sums = dict(group_sums or {})
     # Range bounds are sampled per exchange with a seed tied to the RDD id, so
     # two branches that each re-plan the exchange (e.g. after different column
     # pruning) could cut different blocks. Checkpointing fixes one cut for both
@@ -62,12 +67,16 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
     checkpoint_root(df.sparkSession)
     blocked = in_range_blocks(df, keys, order, partitions).checkpoint(eager=True)
     blocks = (blocked.groupBy(BLOCK, *keys)
-                     .agg(F.min(POS).alias("_first"), F.count(F.lit(1)).alias("_n")))
+                     .agg(F.min(POS).alias("_first"), F.count(F.lit(1)).alias("_n"),
+                          *[F.sum(col).alias(f"_part_{out}") for out, col in sums.items()]))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = blocked.join(blocks.select(BLOCK, *keys, "_first", "_before"), [BLOCK, *keys])
+    for out in sums:
+        blocks = blocks.withColumn(out, F.sum(f"_part_{out}").over(whole))
+    out_df = blocked.join(blocks.select(BLOCK, *keys, "_first", "_before", *sums), [BLOCK, *keys])
     rank = (F.col(POS) - F.col("_first") + F.col("_before") + F.lit(1)).cast("int")
-    return out.withColumn(name, rank).drop(BLOCK, POS, "_first", "_before")
+    return out_df.withColumn(name, rank).drop(BLOCK, POS, "_first", "_before")
 
 
 def floored_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

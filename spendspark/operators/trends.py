@@ -20,7 +20,6 @@ from spendspark.operators.budgets import effective_budget, last_months, spending
 from spendspark.operators.ordered import rank_within
 
 
-
 def _two_months(expenses: DataFrame, m: str) -> DataFrame:
     """Rows of ``m`` and the month before, tagged ``_cur`` (True for ``m``)."""
     return rows_in_months(expenses, [shift_month(m, -1), m]).withColumn("_cur", in_month(F.col("expense_date"), m))
@@ -156,17 +155,19 @@ def statement_lines(expenses: DataFrame, m: str) -> DataFrame:
     the latest 50 rows of all time instead.
     """
     in_m = month_rows(expenses, m)
-    month_part = rank_within(in_m, ["user_id"], ledger_order()).withColumn("scope", F.lit(month_label_text(m)))
+    month_part = (rank_within(in_m, ["user_id"], ledger_order(), group_sums={"listed_total": "amount"})
+                  .withColumn("scope", F.lit(month_label_text(m))))
     active = in_m.select("user_id").distinct()
     # The latest rows of every user are cut first (a per-partition limit
     # before the shuffle), so only those few rows per user meet the anti join.
     w = Window.partitionBy("user_id").orderBy(*ledger_order())
     latest = expenses.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= LIMITS.statement_fallback)
-    fallback = latest.join(active, "user_id", "left_anti").withColumn("scope", F.lit(FALLBACK_SCOPE))
-    cols = [c for c in STATEMENT_COLUMNS if c != "listed_total"]
+    fallback = (latest.join(active, "user_id", "left_anti")
+                      .withColumn("scope", F.lit(FALLBACK_SCOPE))
+                      .withColumn("listed_total", F.sum("amount").over(Window.partitionBy("user_id"))))
+    cols = STATEMENT_COLUMNS
     lines = month_part.select(cols).unionByName(fallback.select(cols))
-    listed = lines.groupBy("user_id").agg(F.sum("amount").cast(TOTAL).alias("listed_total"))
-    return lines.join(listed, "user_id").select(STATEMENT_COLUMNS)
+    return lines.withColumn("listed_total", F.col("listed_total").cast(TOTAL))
 
 
 def statement_summary(expenses: DataFrame, users: DataFrame, budgets: DataFrame, m: str) -> DataFrame:
