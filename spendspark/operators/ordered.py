@@ -18,15 +18,18 @@ the same blocks and the same numbers.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spendspark.session import checkpoint_root
+from spendspark.functions.orders import columns
 
 BLOCK = "_block"
 POS = "_pos"
+_EPOCH = _dt.date(1970, 1, 1)
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -46,37 +49,109 @@ def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .withColumn(POS, F.monotonically_increasing_id()))
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
-                partitions: int | None = None, group_sums: dict[str, str] | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its ``keys`` group in ``order``.
+def order_key(df: DataFrame, keys: Sequence[str], spec) -> Column:
+    """A struct whose ascending order is ``keys`` ascending, then the order ``spec``.
 
-    ``order`` must be a total order within a group (end it with a unique
-    column) for the result to be deterministic. Equals
-    ``row_number().over(Window.partitionBy(keys).orderBy(order))``.
+    Descending dates, timestamps and numbers are negated so that one plain
+    comparison orders rows; descending text is not supported.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = [F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]
+    for j, (name, desc) in enumerate(spec):
+        col, kind = F.col(name), types[name]
+        if desc:
+            if isinstance(kind, T.DateType):
+                col = -F.datediff(col, F.lit(_EPOCH))
+            elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+                col = -F.unix_micros(col)
+            elif isinstance(kind, T.NumericType):
+                col = -col
+            else:
+                raise ValueError(f"cannot order {name} ({kind.simpleString()}) descending in a block key")
+        parts.append(col.alias(f"o{j}"))
+    return F.struct(*parts)
+
+
+def sampled_bounds(df: DataFrame, key: Column, blocks: int, seed: int = 7) -> list[tuple]:
+    """Up to ``blocks - 1`` increasing key values that cut ``df`` into similar-sized ranges.
+
+    Taken from a bounded random sample (about 64 rows per block), so only
+    that sample reaches the driver, whatever the size of ``df``.
+    """
+    total = df.count()
+    if total == 0 or blocks <= 1:
+        return []
+    fraction = min(1.0, 1.5 * 64 * blocks / total)
+    sample = sorted(tuple(r[0]) for r in df.select(key.alias("_k")).sample(fraction=fraction, seed=seed).collect())
+    if not sample:
+        return []
+    step = len(sample) / blocks
+    return sorted({sample[int(step * i)] for i in range(1, blocks) if int(step * i) < len(sample)})
+
+
+def block_of(key: Column, key_type: T.StructType, bounds: list[tuple]) -> Column:
+    """Index of the range ``key`` falls in: how many ``bounds`` lie below it (a binary search)."""
+    lits = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
+            for b in bounds]
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank", blocks: int | None = None,
+                group_sums: dict[str, str] | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``keys`` group in order ``spec``.
+
+    ``spec`` is a tuple of (column, descending) pairs and must be a total
+    order within a group (end it with a unique column). Equals
+    ``row_number().over(Window.partitionBy(keys).orderBy(spec))``, without
+    sending a large group to one task:
+
+    1. Boundaries of the key (``keys``, then ``spec``) are taken from a small
+       sample; each row's block is a deterministic function of its key, so
+       every branch of the plan, and every retry, assigns the same block.
+    2. Rows are hash-partitioned by block (the only shuffle of the data) and
+       numbered inside (block, group) by a window that needs no other shuffle.
+    3. Only groups that span several blocks need an offset: at most two per
+       block, so that table is broadcast with a proven size bound.
 
     ``group_sums`` maps new column names to columns whose sum over the whole
-    group is added to every row of it; the sums travel with the block
-    offsets, so no join on the group key alone is needed.
+    group is added to every row of it, computed the same way.
     """
     keys = list(keys)
     sums = dict(group_sums or {})
-    # Range bounds are sampled per exchange with a seed tied to the RDD id, so
-    # two branches that each re-plan the exchange (e.g. after different column
-    # pruning) could cut different blocks. Checkpointing fixes one cut for both
-    # the block summaries and the rows, and also cuts the lineage.
-    checkpoint_root(df.sparkSession)
-    blocked = in_range_blocks(df, keys, order, partitions).checkpoint(eager=True)
-    blocks = (blocked.groupBy(BLOCK, *keys)
-                     .agg(F.min(POS).alias("_first"), F.count(F.lit(1)).alias("_n"),
-                          *[F.sum(col).alias(f"_part_{out}") for out, col in sums.items()]))
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    for out in sums:
-        blocks = blocks.withColumn(out, F.sum(f"_part_{out}").over(whole))
-    out_df = blocked.join(blocks.select(BLOCK, *keys, "_first", "_before", *sums), [BLOCK, *keys])
-    rank = (F.col(POS) - F.col("_first") + F.col("_before") + F.lit(1)).cast("int")
-    return out_df.withColumn(name, rank).drop(BLOCK, POS, "_first", "_before")
+    n = blocks or _partitions(df, None)
+    key = order_key(df, keys, spec)
+    key_type = df.select(key).schema.fields[0].dataType
+    bounds = sampled_bounds(df, key, n)
+    blocked = df.withColumn(BLOCK, block_of(key, key_type, bounds)).repartition(max(len(bounds), 1) + 1, BLOCK)
+    local = Window.partitionBy(BLOCK, *keys)
+    out = blocked.withColumn("_local", F.row_number().over(local.orderBy(*columns(spec))))
+    for col_name, source in sums.items():
+        out = out.withColumn(f"_part_{col_name}", F.sum(source).over(local))
+    per_block = (blocked.groupBy(BLOCK, *keys)
+                        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(src).alias(f"_all_{c}") for c, src in sums.items()]))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    spanning = (per_block.withColumn("_blocks", F.count(F.lit(1)).over(group))
+                         .where(F.col("_blocks") > 1)
+                         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    for col_name in sums:
+        spanning = spanning.withColumn(f"_all_{col_name}", F.sum(f"_all_{col_name}").over(group))
+    edges = spanning.select(BLOCK, *keys, "_before", *[f"_all_{c}" for c in sums])
+    # A group spans several blocks only where a block boundary cuts it, so
+    # ``edges`` has at most two rows per block.
+    out = out.join(F.broadcast(edges), [BLOCK, *keys], "left")
+    out = out.withColumn(name, (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("int"))
+    for col_name in sums:
+        out = out.withColumn(col_name, F.coalesce(f"_all_{col_name}", f"_part_{col_name}"))
+    helpers = [BLOCK, "_local", "_before", *[f"_part_{c}" for c in sums], *[f"_all_{c}" for c in sums]]
+    return out.drop(*helpers)
 
 
 def floored_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

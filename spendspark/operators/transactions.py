@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendspark.config import LIMITS
 from spendspark.functions.dates import in_month, normalise_month
-from spendspark.functions.orders import amount_order, ledger_order, sort_order
+from spendspark.functions.orders import LEDGER_SPEC, amount_order, ledger_order, sort_order, sort_spec
 from spendspark.functions.money import TOTAL
 from spendspark.functions.text import contains_literal
 from spendspark.operators.aggregates import month_rows, users_left
@@ -105,7 +105,7 @@ def amount_range_predicate(lo, hi) -> Column:
 def user_expenses(expenses: DataFrame, user_ids: Sequence[int] | None = None) -> DataFrame:
     """The given users' rows (all users if None) with their ledger-order ``rank``."""
     rows = expenses if user_ids is None else expenses.where(F.col("user_id").isin(list(user_ids)))
-    return rank_within(rows.select(LIST_COLUMNS), ["user_id"], ledger_order())
+    return rank_within(rows.select(LIST_COLUMNS), ["user_id"], LEDGER_SPEC)
 
 
 def month_expenses(expenses: DataFrame, m: str | None, as_of) -> DataFrame:
@@ -131,7 +131,7 @@ def filter_amount_range(expenses: DataFrame, lo=None, hi=None) -> DataFrame:
 
 def ranked_rows(expenses: DataFrame, by: str = "date-desc") -> DataFrame:
     """List columns plus ``rank``, the 1-based position within the user for sort key ``by``."""
-    return rank_within(expenses.select(LIST_COLUMNS), ["user_id"], sort_order(by))
+    return rank_within(expenses.select(LIST_COLUMNS), ["user_id"], sort_spec(by))
 
 
 def sort_expenses(expenses: DataFrame, by: str = "date-desc") -> DataFrame:

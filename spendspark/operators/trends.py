@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendspark.config import FALLBACK_SCOPE, LIMITS
 from spendspark.functions.dates import (in_month, month_bounds, month_key, month_label, month_label_text,
                                         rows_in_months, shift_month)
-from spendspark.functions.orders import ledger_order
+from spendspark.functions.orders import LEDGER_SPEC, ledger_order
 from spendspark.functions.money import MONEY, TOTAL, round_half_even
 from spendspark.operators.aggregates import AMOUNT, days_in, month_rows, ranked_totals, users_left
 from spendspark.operators.budgets import effective_budget, last_months, spending_by_month
@@ -155,7 +155,7 @@ def statement_lines(expenses: DataFrame, m: str) -> DataFrame:
     the latest 50 rows of all time instead.
     """
     in_m = month_rows(expenses, m)
-    month_part = (rank_within(in_m, ["user_id"], ledger_order(), group_sums={"listed_total": "amount"})
+    month_part = (rank_within(in_m, ["user_id"], LEDGER_SPEC, group_sums={"listed_total": "amount"})
                   .withColumn("scope", F.lit(month_label_text(m))))
     active = in_m.select("user_id").distinct()
     # The latest rows of every user are cut first (a per-partition limit

@@ -27,11 +27,13 @@ def _rows(seed: int, n: int = 3000):
 def test_rank_within_equals_row_number(spark):
     for seed in (1, 2):
         df = spark.createDataFrame(_rows(seed), "id long, user_id long, day int, v int")
+        spec = (("day", True), ("id", False))
         order = [F.col("day").desc(), F.col("id").asc()]
-        got = rank_within(df, ["user_id"], order, partitions=7)
+        got = rank_within(df, ["user_id"], spec, blocks=7, group_sums={"total_v": "v"})
         want = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
-        assert sorted(map(tuple, got.select("id", "rank").collect())) == \
-            sorted(map(tuple, want.select("id", "rank").collect()))
+        want = want.withColumn("total_v", F.sum("v").over(Window.partitionBy("user_id")))
+        assert sorted(map(tuple, got.select("id", "rank", "total_v").collect())) == \
+            sorted(map(tuple, want.select("id", "rank", "total_v").collect()))
 
 
 def test_floored_running_total_equals_sequential_fold(spark):
