@@ -2,18 +2,17 @@
 
 One account may own a large share of the ledger. A window partitioned by
 ``user_id`` would sort and scan that account's rows in a single task, so full
-per-user rankings and running values are computed in range blocks instead:
-
-1. ``repartitionByRange`` on (group keys, order keys) cuts the data into
-   contiguous, evenly sized blocks; a large group spans several blocks.
-2. Each block is sorted; ``monotonically_increasing_id`` then numbers rows in
-   that order (partition index in the high bits, position in the low bits).
-3. Per (block, group) a small summary (first position, row count, ...) is
-   aggregated, and a window over those summaries, one row per block of a
-   group, gives each block its offset within the group.
-
-Ranges are sampled once per exchange, so recomputing a lost partition gives
-the same blocks and the same numbers.
+per-user rankings and running values are computed in blocks instead: the
+rows are cut into contiguous ranges of (group, order) key, a large group
+spans several blocks, each block is handled by its own task, and a small
+table of per-block summaries gives each block its offset within the group.
+
+* :func:`rank_within` takes block boundaries from a small sample and makes
+  the block a pure function of each row, so every branch of a plan (and any
+  recomputation after a lost executor) sees the same blocks without a
+  checkpoint.
+* :func:`floored_running_total` reads its blocks in one chain of steps, so
+  Spark's own ``repartitionByRange`` cut serves it directly.
 """
 
 from __future__ import annotations
