@@ -7,10 +7,10 @@ rows are cut into contiguous ranges of (group, order) key, a large group
 spans several blocks, each block is handled by its own task, and a small
 table of per-block summaries gives each block its offset within the group.
 
-* :func:`rank_within` takes block boundaries from a small sample and makes
-  the block a pure function of each row, so every branch of a plan (and any
-  recomputation after a lost executor) sees the same blocks without a
-  checkpoint.
+* :func:`rank_within` cuts a numeric position that never decreases along
+  (user, order) at approximate quantiles, so the block is a pure function of
+  each row: every branch of a plan (and any recomputation after a lost
+  executor) sees the same blocks without a checkpoint.
 * :func:`floored_running_total` reads its blocks in one chain of steps, so
   Spark's own ``repartitionByRange`` cut serves it directly.
 """
@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,73 +49,90 @@ def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .withColumn(POS, F.monotonically_increasing_id()))
 
 
-def order_key(df: DataFrame, keys: Sequence[str], spec) -> Column:
-    """A struct whose ascending order is ``keys`` ascending, then the order ``spec``.
+# The position key packs the group key (a whole number below 2**24) above 28
+# bits that follow the first sort column, so doubles hold it exactly enough.
+_GROUP_SCALE = float(2 ** 28)
+_HALF = float(2 ** 27)
 
-    Descending dates, timestamps and numbers are negated so that one plain
-    comparison orders rows; descending text is not supported.
+
+def _first_sort_value(col: Column, kind: T.DataType, desc: bool) -> Column:
+    """A number in [0, 2**28) that never decreases along the sort order of ``col``.
+
+    Equal results are allowed (they only keep rows in the same block); what
+    matters is that the value never goes backwards, so blocks cut on it are
+    contiguous ranges of the full order.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]
-    for j, (name, desc) in enumerate(spec):
-        col, kind = F.col(name), types[name]
-        if desc:
-            if isinstance(kind, T.DateType):
-                col = -F.datediff(col, F.lit(_EPOCH))
-            elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-                col = -F.unix_micros(col)
-            elif isinstance(kind, T.NumericType):
-                col = -col
-            else:
-                raise ValueError(f"cannot order {name} ({kind.simpleString()}) descending in a block key")
-        parts.append(col.alias(f"o{j}"))
-    return F.struct(*parts)
-
-
-def sampled_bounds(df: DataFrame, key: Column, blocks: int, seed: int = 7) -> list[tuple]:
-    """Up to ``blocks - 1`` increasing key values that cut ``df`` into similar-sized ranges.
-
-    Taken from a bounded random sample (about 64 rows per block), so only
-    that sample reaches the driver, whatever the size of ``df``.
+    top = _GROUP_SCALE - 1
+    if isinstance(kind, T.DateType):
+        value = F.datediff(col, F.lit(_EPOCH)).cast("double") + F.lit(_HALF)
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        value = F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("double") + F.lit(_HALF)
+    elif isinstance(kind, T.NumericType):
+        x = col.cast("double")
+        value = (F.signum(x) * F.log1p(F.abs(x)) + F.lit(64.0)) * F.lit(_GROUP_SCALE / 128.0)
+    elif isinstance(kind, T.StringType):
+        def code(i: int) -> Column:
+            return F.least(F.ascii(F.substring(col, i, 1)), F.lit(255)).cast("double")
+        value = (code(1) * F.lit(65536.0) + code(2) * F.lit(256.0) + code(3)) * F.lit(16.0)
+    else:
+        value = F.lit(0.0)
+    value = F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0)), F.lit(top))
+    return F.lit(top) - value if desc else value
+
+
+def position_key(df: DataFrame, group: str, spec) -> Column:
+    """A double that never decreases along (``group``, then the order ``spec``).
+
+    The group must be a whole number below 2**24 (a user id); the first
+    sort column is folded into the low 28 bits.
     """
-    total = df.count()
-    if total == 0 or blocks <= 1:
-        return []
-    fraction = min(1.0, 1.5 * 64 * blocks / total)
-    sample = sorted(tuple(r[0]) for r in df.select(key.alias("_k")).sample(fraction=fraction, seed=seed).collect())
-    if not sample:
-        return []
-    step = len(sample) / blocks
-    return sorted({sample[int(step * i)] for i in range(1, blocks) if int(step * i) < len(sample)})
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    name, desc = spec[0]
+    low = _first_sort_value(F.col(name), kinds[name], desc)
+    return F.col(group).cast("double") * F.lit(_GROUP_SCALE) + low
 
 
-def block_of(key: Column, key_type: T.StructType, bounds: list[tuple]) -> Column:
-    """Index of the range ``key`` falls in: how many ``bounds`` lie below it (a binary search)."""
-    lits = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
-            for b in bounds]
+def block_splits(df: DataFrame, key: Column, blocks: int) -> list[float]:
+    """Increasing cut points of ``key`` for about ``blocks`` similar-sized ranges.
+
+    Approximate quantiles come from one pass with bounded memory; they are
+    computed once and then used as fixed numbers, so every branch of a plan
+    and every retry assigns the same block to a row.
+    """
+    if blocks <= 1:
+        return []
+    probabilities = [i / blocks for i in range(1, blocks)]
+    cuts = df.select(key.alias("_position")).approxQuantile("_position", probabilities, 0.25 / blocks)
+    return sorted(set(cuts))
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
 
-    return search(0, len(bounds))
+def with_block(df: DataFrame, key: Column, splits: list[float]) -> DataFrame:
+    """Add ``_block``, the index of the range of ``splits`` each row's ``key`` falls in."""
+    positioned = df.withColumn("_position", F.coalesce(key, F.lit(-1.0)))
+    if not splits:
+        return positioned.withColumn(BLOCK, F.lit(0)).drop("_position")
+    bucketizer = Bucketizer(splits=[-float("inf"), *splits, float("inf")], inputCol="_position",
+                            outputCol="_bucket", handleInvalid="keep")
+    return (bucketizer.transform(positioned)
+            .withColumn(BLOCK, F.col("_bucket").cast("int")).drop("_position", "_bucket"))
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank", blocks: int | None = None,
                 group_sums: dict[str, str] | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``keys`` group in order ``spec``.
 
+    ``keys`` is a single whole-number group column (a user id below 2**24).
     ``spec`` is a tuple of (column, descending) pairs and must be a total
     order within a group (end it with a unique column). Equals
     ``row_number().over(Window.partitionBy(keys).orderBy(spec))``, without
     sending a large group to one task:
 
-    1. Boundaries of the key (``keys``, then ``spec``) are taken from a small
-       sample; each row's block is a deterministic function of its key, so
-       every branch of the plan, and every retry, assigns the same block.
-    2. Rows are hash-partitioned by block (the only shuffle of the data) and
+    1. Each row gets a numeric position that never decreases along
+       (group, order) and is cut at approximate quantiles into blocks with
+       ``Bucketizer`` (a binary search in the JVM). The cuts are fixed
+       numbers, so every branch of the plan, and every retry, assigns the
+       same block; ties in the position stay in one block.
+    2. Rows are partitioned by block (the only shuffle of the data) and
        numbered inside (block, group) by a window that needs no other shuffle.
     3. Only groups that span several blocks need an offset: at most two per
        block, so that table is broadcast with a proven size bound.
@@ -125,10 +143,12 @@ def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank", bl
     keys = list(keys)
     sums = dict(group_sums or {})
     n = blocks or _partitions(df, None)
-    key = order_key(df, keys, spec)
-    key_type = df.select(key).schema.fields[0].dataType
-    bounds = sampled_bounds(df, key, n)
-    blocked = df.withColumn(BLOCK, block_of(key, key_type, bounds)).repartition(max(len(bounds), 1) + 1, BLOCK)
+    key = position_key(df, keys[0], spec)
+    splits = block_splits(df, key, n)
+    # Range placement on the block id gives each block its own task; where a
+    # sampled bound lands only moves whole blocks, so results do not depend
+    # on it.
+    blocked = with_block(df, key, splits).repartitionByRange(len(splits) + 1, BLOCK)
     local = Window.partitionBy(BLOCK, *keys)
     out = blocked.withColumn("_local", F.row_number().over(local.orderBy(*columns(spec))))
     for col_name, source in sums.items():
