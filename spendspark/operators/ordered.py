@@ -49,8 +49,10 @@ def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .withColumn(POS, F.monotonically_increasing_id()))
 
 
-# The position key packs the group key (a whole number below 2**24) above 28
-# bits that follow the first sort column, so doubles hold it exactly enough.
+# The position key packs the group key (a whole number) above 28 bits that
+# follow the first sort column. Up to 2**24 groups a double holds both
+# exactly; beyond that rounding only merges neighbouring positions, which
+# never reorders them.
 _GROUP_SCALE = float(2 ** 28)
 _HALF = float(2 ** 27)
 
@@ -83,8 +85,9 @@ def _first_sort_value(col: Column, kind: T.DataType, desc: bool) -> Column:
 def position_key(df: DataFrame, group: str, spec) -> Column:
     """A double that never decreases along (``group``, then the order ``spec``).
 
-    The group must be a whole number below 2**24 (a user id); the first
-    sort column is folded into the low 28 bits.
+    The group is a whole number (a user id); the first sort column is
+    folded into the low 28 bits. Rounding of large values can only make
+    positions equal, never reverse them, so blocks stay contiguous.
     """
     kinds = {f.name: f.dataType for f in df.schema.fields}
     name, desc = spec[0]
@@ -121,7 +124,9 @@ def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank", bl
                 group_sums: dict[str, str] | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``keys`` group in order ``spec``.
 
-    ``keys`` is a single whole-number group column (a user id below 2**24).
+    ``keys`` is a single whole-number group column (a user id); with any
+    other key type every row gets the same position and the result is still
+    exact, computed in one block.
     ``spec`` is a tuple of (column, descending) pairs and must be a total
     order within a group (end it with a unique column). Equals
     ``row_number().over(Window.partitionBy(keys).orderBy(spec))``, without
