@@ -49,49 +49,86 @@ def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .withColumn(POS, F.monotonically_increasing_id()))
 
 
-# The position key packs the group key (a whole number) above 28 bits that
-# follow the first sort column. Up to 2**24 groups a double holds both
-# exactly; beyond that rounding only merges neighbouring positions, which
-# never reorders them.
-_GROUP_SCALE = float(2 ** 28)
-_HALF = float(2 ** 27)
-
-
-def _first_sort_value(col: Column, kind: T.DataType, desc: bool) -> Column:
-    """A number in [0, 2**28) that never decreases along the sort order of ``col``.
-
-    Equal results are allowed (they only keep rows in the same block); what
-    matters is that the value never goes backwards, so blocks cut on it are
-    contiguous ranges of the full order.
+# The position key packs the group key (a whole number) above 28 low bits
+# that follow the sort order. Up to 2**24 groups a double holds it exactly;
+# beyond that rounding only merges neighbouring positions, never reorders them.
+_LOW_BITS = 28
+_GROUP_SCALE = float(2 ** _LOW_BITS)
+# A text first sort column with at most this many distinct values is coded
+# exactly, which lets the next sort column refine the position.
+_MAX_CODES = 1000
+_CODE_BITS = 11
+
+
+def _unit_image(col: Column, kind: T.DataType) -> Column:
+    """A number in [0, 1) that never decreases as ``col`` increases (ties allowed).
+
+    Dates (and timestamps, by day) map exactly from 1970 to 2059; numbers map
+    through a signed logarithm; text maps through its first two characters.
+    Other types map to 0.
     """
-    top = _GROUP_SCALE - 1
     if isinstance(kind, T.DateType):
-        value = F.datediff(col, F.lit(_EPOCH)).cast("double") + F.lit(_HALF)
+        value = F.datediff(col, F.lit(_EPOCH)).cast("double") / F.lit(32768.0)
     elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        value = F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("double") + F.lit(_HALF)
+        value = F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("double") / F.lit(32768.0)
     elif isinstance(kind, T.NumericType):
         x = col.cast("double")
-        value = (F.signum(x) * F.log1p(F.abs(x)) + F.lit(64.0)) * F.lit(_GROUP_SCALE / 128.0)
+        value = (F.signum(x) * F.log1p(F.abs(x)) + F.lit(64.0)) / F.lit(128.0)
     elif isinstance(kind, T.StringType):
         def code(i: int) -> Column:
-            return F.least(F.ascii(F.substring(col, i, 1)), F.lit(255)).cast("double")
-        value = (code(1) * F.lit(65536.0) + code(2) * F.lit(256.0) + code(3)) * F.lit(16.0)
+            return F.least(F.ascii(F.substring(col, i, 1)), F.lit(127)).cast("double")
+        value = (code(1) * F.lit(128.0) + code(2)) / F.lit(16384.0)
     else:
         value = F.lit(0.0)
-    value = F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0)), F.lit(top))
-    return F.lit(top) - value if desc else value
+    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0)), F.lit(1.0 - 2.0 ** -30))
+
+
+def _sort_bucket(col: Column, kind: T.DataType, desc: bool, bits: int) -> Column:
+    """``col`` quantised to ``bits`` bits, never decreasing along its sort direction."""
+    top = float(2 ** bits - 1)
+    q = F.floor(_unit_image(col, kind) * F.lit(float(2 ** bits))).cast("double")
+    return F.lit(top) - q if desc else q
+
+
+def _exact_text_code(df: DataFrame, name: str, desc: bool) -> Column | None:
+    """An exact order code of a low-cardinality text column, or None when it has too many values.
+
+    Reads at most ``_MAX_CODES + 1`` distinct values to the driver. Nulls
+    come first in ascending order, as in Spark's default sort.
+    """
+    values = [r[0] for r in df.select(name).where(F.col(name).isNotNull()).distinct()
+              .limit(_MAX_CODES + 1).collect()]
+    if len(values) > _MAX_CODES:
+        return None
+    ordered = sorted(values, key=lambda v: v.encode("utf-8"))
+    if not ordered:
+        return F.lit(0.0)
+    lookup = F.create_map(*[x for i, v in enumerate(ordered, start=1) for x in (F.lit(v), F.lit(float(i)))])
+    code = F.when(F.col(name).isNull(), F.lit(0.0)).otherwise(lookup[F.col(name)])
+    return F.lit(float(2 ** _CODE_BITS - 1)) - code if desc else code
 
 
 def position_key(df: DataFrame, group: str, spec) -> Column:
     """A double that never decreases along (``group``, then the order ``spec``).
 
-    The group is a whole number (a user id); the first sort column is
-    folded into the low 28 bits. Rounding of large values can only make
-    positions equal, never reverse them, so blocks stay contiguous.
+    The group is a whole number (a user id). The low bits follow the first
+    sort column; only when that column is coded exactly (low-cardinality
+    text) does the second sort column refine them, since a refinement under
+    a merged first value could run backwards. Equal positions only keep rows
+    in the same block, so blocks cut on the position are contiguous ranges
+    of the full order.
     """
     kinds = {f.name: f.dataType for f in df.schema.fields}
     name, desc = spec[0]
-    low = _first_sort_value(F.col(name), kinds[name], desc)
+    low = None
+    if isinstance(kinds[name], T.StringType) and len(spec) > 1:
+        code = _exact_text_code(df, name, desc)
+        if code is not None:
+            rest = _LOW_BITS - _CODE_BITS
+            second, second_desc = spec[1]
+            low = code * F.lit(float(2 ** rest)) + _sort_bucket(F.col(second), kinds[second], second_desc, rest)
+    if low is None:
+        low = _sort_bucket(F.col(name), kinds[name], desc, _LOW_BITS)
     return F.col(group).cast("double") * F.lit(_GROUP_SCALE) + low
 
 

@@ -49,3 +49,18 @@ def test_floored_running_total_equals_sequential_fold(spark):
             b = want.get(u, starts[u])
             want[u] = max(Decimal(0), b + Decimal(v))
         assert got == want
+
+
+def test_rank_within_every_sort_key_with_many_blocks(spark):
+    from spendspark.functions.orders import SORT_SPECS, columns
+    from spendspark.sources.tables import load_ledger
+
+    from .conftest import data_root
+
+    expenses, _, _ = load_ledger(spark, data_root("sf0.01"))
+    rows = expenses.select("expense_id", "user_id", "expense_date", "amount", "category")
+    for by, spec in SORT_SPECS.items():
+        got = rank_within(rows, ["user_id"], spec, blocks=64).select("expense_id", "rank")
+        want = rows.withColumn("w", F.row_number().over(Window.partitionBy("user_id").orderBy(*columns(spec))))
+        wrong = got.join(want.select("expense_id", "w"), "expense_id").where(F.col("rank") != F.col("w")).count()
+        assert wrong == 0, by
