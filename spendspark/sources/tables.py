@@ -76,13 +76,14 @@ def check_schema(found: T.StructType, name: str, declared: T.StructType | None =
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
 
-    The stored schema is read from the Parquet footers first (no data is
-    scanned) and compared with the declaration, so a type change fails here
-    instead of surfacing as silently cast values.
+    The stored schema (from the Parquet footers; no data is scanned) is
+    compared with the declaration, so a type change fails here instead of
+    surfacing as silently cast values. The same read then serves the data,
+    so a large folder is listed once.
     """
-    path = table_path(root, name)
-    check_schema(spark.read.parquet(path).schema, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    df = spark.read.parquet(table_path(root, name))
+    check_schema(df.schema, name)
+    return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
 def load_ledger(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
