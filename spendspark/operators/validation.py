@@ -135,29 +135,35 @@ def _amount_rules(text: Column, amount: Column, null_is_zero: bool) -> list[tupl
             (amount.isNull() | (amount <= 0), "not_positive")]
 
 
+def _stripped(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with ``_s_<name>`` stripped copies, so each strip runs once per row."""
+    return df.select("*", *[strip(F.col(n)).alias(f"_s_{n}") for n in names])
+
+
 def validate_budget_sets(commands: DataFrame) -> DataFrame:
     """Judge set-budget posts: invalid_amount, not_positive, then invalid_month."""
-    text = strip(F.col("amount"))
-    amount = parse_amount(text)
-    year, month = strip(F.col("year")), strip(F.col("month"))
+    df = _stripped(commands, "amount", "year", "month")
+    df = df.withColumn("_p_amount", parse_amount(F.col("_s_amount")))
+    text, amount = F.col("_s_amount"), F.col("_p_amount")
+    year, month = F.col("_s_year"), F.col("_s_month")
     month_ok = year.rlike(r"^[0-9]{4}$") & month.rlike(r"^[0-9]{1,2}$") & month.try_cast("int").between(1, 12)
     ym = F.concat(year, F.lit("-"), F.lpad(month, 2, "0"))
     reason = _chain(_amount_rules(text, amount, null_is_zero=False) + [(~month_ok, "invalid_month")])
-    return _budget_output(commands, reason, ym, F.lit("set"), amount, F.col("recurring"), "set")
+    return _budget_output(df, reason, ym, F.lit("set"), amount, F.col("recurring"), "set")
 
 
 def validate_budget_adjustments(adjustments: DataFrame) -> DataFrame:
     """Judge adjust-budget posts: a missing amount counts as 0; then action and month."""
-    text = strip(F.col("amount"))
-    amount = parse_amount(text)
-    action = strip(F.col("action"))
-    ym = strip(F.col("year_month"))
+    df = _stripped(adjustments, "amount", "action", "year_month")
+    df = df.withColumn("_p_amount", parse_amount(F.col("_s_amount")))
+    text, amount = F.col("_s_amount"), F.col("_p_amount")
+    action, ym = F.col("_s_action"), F.col("_s_year_month")
     month_ok = ym.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
     reason = _chain(_amount_rules(text, amount, null_is_zero=True) + [
         (~action.isin(list(ADD_ACTIONS + SUBTRACT_ACTIONS)), "invalid_action"),
         (~month_ok, "invalid_month"),
     ])
-    return _budget_output(adjustments, reason, ym, action, amount, F.lit(None).cast("boolean"), "adjust")
+    return _budget_output(df, reason, ym, action, amount, F.lit(None).cast("boolean"), "adjust")
 
 
 def validate_budget_commands(commands: DataFrame, adjustments: DataFrame) -> DataFrame:
