@@ -124,3 +124,25 @@ def test_monthly_totals_stream_equals_batch(spark):
             .agg(F.sum("amount").cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("n")))
     cols = ["user_id", "year_month", "total", "n"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_login_windows_block_attempts_past_the_limit(spark):
+    import datetime as _dt
+
+    # Made-up attempts: eight from one address inside one 15-minute window,
+    # one of them delivered in a later file, and one attempt in the next window.
+    base = _dt.datetime(2026, 6, 1, 10, 0, tzinfo=_dt.timezone.utc)
+    rows = [(i, "198.51.100.7", base + _dt.timedelta(minutes=i), "kari_40", True, False) for i in range(8)]
+    rows.append((8, "198.51.100.7", base + _dt.timedelta(minutes=16), "kari_40", True, True))
+    work = tempfile.mkdtemp(prefix="burst-")
+    src = f"{work}/src"
+    frame = spark.createDataFrame(
+        rows, "seq long, client_key string, attempted_at timestamp, identifier string, has_password boolean, "
+              "password_ok boolean")
+    frame.where("seq != 3").coalesce(1).write.parquet(table_path(src, "login_attempts"))
+    streams.start_login_windows(read_stream(spark, src, "login_attempts", 1), f"{work}/out", f"{work}/ckpt")
+    frame.where("seq = 3").coalesce(1).write.mode("append").parquet(table_path(src, "login_attempts"))
+    streams.start_login_windows(read_stream(spark, src, "login_attempts", 1), f"{work}/out", f"{work}/ckpt")
+    got = sorted((r["window_start"].minute, r["attempts"], r["blocked"])
+                 for r in streams.login_breaches(spark, f"{work}/out").collect())
+    assert got == [(0, 8, 3), (15, 1, 0)]
