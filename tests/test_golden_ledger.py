@@ -159,3 +159,11 @@ def test_facets_and_ranges(ledger):
     summary = {r["user_id"]: (r["n"], r["total"], r["pages"]) for r in
                tx.filtered_summary(e, e.select("user_id").distinct(), tx.Filters(q="food")).collect()}
     assert summary[1] == (3, D("600.00"), 1)
+
+
+def test_month_text_is_read_leniently_with_a_fallback(ledger):
+    e, _, _ = ledger
+    assert sorted(r["expense_id"] for r in tx.month_expenses(e, "2026-7", AS_OF).collect()) == [4, 5, 6, 7, 8]
+    assert sorted(r["expense_id"] for r in tx.month_expenses(e, "2026-06", AS_OF).collect()) == [2, 3, 9]
+    assert sorted(r["expense_id"] for r in tx.month_expenses(e, "June", AS_OF).collect()) == [4, 5, 6, 7, 8]
+    assert sorted(r["expense_id"] for r in tx.month_expenses(e, None, _dt.date(2026, 5, 2)).collect()) == [1]
