@@ -64,3 +64,16 @@ def test_rank_within_every_sort_key_with_many_blocks(spark):
         want = rows.withColumn("w", F.row_number().over(Window.partitionBy("user_id").orderBy(*columns(spec))))
         wrong = got.join(want.select("expense_id", "w"), "expense_id").where(F.col("rank") != F.col("w")).count()
         assert wrong == 0, by
+
+
+def test_a_hot_group_is_split_over_several_blocks(spark):
+    from spendspark.operators.ordered import BLOCK, block_splits, position_key, with_block
+
+    df = spark.createDataFrame(_rows(5, 4000), "id long, user_id long, day int, v int")
+    spec = (("day", True), ("id", False))
+    key = position_key(df, "user_id", spec)
+    blocked = with_block(df, key, block_splits(df, key, 8))
+    per_block = {r[BLOCK]: r["count"] for r in blocked.where("user_id = 1").groupBy(BLOCK).count().collect()}
+    hot_rows = sum(per_block.values())
+    assert len(per_block) >= 3
+    assert max(per_block.values()) < hot_rows / 2
