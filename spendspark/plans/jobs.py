@@ -41,202 +41,242 @@ def load_ledger_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def effective_budget(spark: SparkSession, root: str, months=DEFAULT_MONTHS) -> DataFrame:
+    """Each user's budget for each month: explicit row, else recurring budget, else 2000."""
     _, users, budgets = load_ledger(spark, root)
     return bud.effective_budget(users, budgets, list(months))
 
 
 def budget_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Budget against spending for the ``months`` months ending at the month of ``as_of``, with a status."""
     expenses, users, budgets = load_ledger(spark, root)
     return bud.budget_history(expenses, users, budgets, as_of, months)
 
 
 def budget_progress(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current-month spending against budget: percentage, capped bar, colour band and remaining amounts."""
     expenses, users, budgets = load_ledger(spark, root)
     return bud.budget_progress(expenses, users, budgets, as_of)
 
 
 def budget_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current-month alert level per user: danger at 100% or more, warning at 90% or more."""
     expenses, users, budgets = load_ledger(spark, root)
     return bud.budget_alerts(expenses, users, budgets, as_of)
 
 
 def lifetime_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-time total and number of expenses per user (zero for users without expenses)."""
     expenses, users, _ = load_ledger(spark, root)
     return agg.lifetime_totals(expenses, users)
 
 
 def category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-time total per user and category, ranked, with each category's share."""
     expenses, _, _ = load_ledger(spark, root)
     return agg.category_totals(expenses)
 
 
 def payment_method_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-time total per user and stored payment method, ranked."""
     expenses, _, _ = load_ledger(spark, root)
     return agg.payment_method_totals(expenses)
 
 
 def monthly_totals(spark: SparkSession, root: str, m: str | None = None) -> DataFrame:
+    """Total per user and month that has expenses, newest month first (only ``m`` if given)."""
     expenses, _, _ = load_ledger(spark, root)
     return agg.monthly_totals(expenses, m)
 
 
 def category_breakdown(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Month ``m`` total per user and category, ranked, with each category's share of the month."""
     expenses, _, _ = load_ledger(spark, root)
     return agg.category_breakdown(expenses, m)
 
 
 def payment_breakdown(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Month ``m`` total per user and payment method, missing methods counted as Other, ranked."""
     expenses, _, _ = load_ledger(spark, root)
     return agg.payment_breakdown(expenses, m)
 
 
 def active_days(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Distinct days with spending in month ``m`` per user, and the month's length."""
     expenses, users, _ = load_ledger(spark, root)
     return agg.active_days(expenses, users, m)
 
 
 def burn_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Spending so far in the month of ``as_of`` divided by the day of the month reached."""
     expenses, users, _ = load_ledger(spark, root)
     return agg.burn_rate(expenses, users, as_of)
 
 
 def calendar_daily_average(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Month ``m`` spending divided by all days of the month."""
     expenses, users, _ = load_ledger(spark, root)
     return agg.calendar_daily_average(expenses, users, m)
 
 
 def lifetime_daily_average(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All-time spending divided by the days from the first expense to ``as_of``."""
     expenses, users, _ = load_ledger(spark, root)
     return agg.lifetime_daily_average(expenses, users, as_of)
 
 
 def top_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's category with the largest all-time total ('None' without expenses)."""
     expenses, users, _ = load_ledger(spark, root)
     return agg.top_category(expenses, users)
 
 
 def top_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's payment method with the largest all-time total ('None' without expenses)."""
     expenses, users, _ = load_ledger(spark, root)
     return agg.top_payment_method(expenses, users)
 
 
 def facet_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's filter options (categories, methods, months) with totals and ranks."""
     expenses, _, _ = load_ledger(spark, root)
     return agg.facet_totals(expenses)
 
 
 def month_over_month(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Month ``m`` total against the previous calendar month: change in percent and direction."""
     expenses, users, _ = load_ledger(spark, root)
     return trends.month_over_month(expenses, users, m)
 
 
 def category_deltas(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Per user and category spent on in ``m``: total, previous month's total and the change."""
     expenses, _, _ = load_ledger(spark, root)
     return trends.category_deltas(expenses, m)
 
 
 def biggest_category_increase(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Each user's category with the largest change from the previous month."""
     expenses, users, _ = load_ledger(spark, root)
     return trends.biggest_category_increase(expenses, users, m)
 
 
 def monthly_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Spending of the ``months`` months up to ``as_of``, oldest first, empty months as zero."""
     expenses, users, _ = load_ledger(spark, root)
     return trends.monthly_trend(expenses, users, as_of, months)
 
 
 def daily_series(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Spending on every day of month ``m`` per user, zero-filled."""
     expenses, users, _ = load_ledger(spark, root)
     return trends.daily_series(expenses, users, m)
 
 
 def peak_day(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Each user's day of month ``m`` with the largest spending."""
     expenses, users, _ = load_ledger(spark, root)
     return trends.peak_day(expenses, users, m)
 
 
 def calendar_heatmap(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Month ``m`` as a Monday-first calendar grid with each day's intensity."""
     expenses, users, _ = load_ledger(spark, root)
     return trends.calendar_heatmap(expenses, users, m)
 
 
 def available_months(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Months each user can pick, newest first, with ``m`` always present."""
     expenses, users, _ = load_ledger(spark, root)
     return trends.available_months(expenses, users, m)
 
 
 def statement_lines(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Rows printed on each user's statement for ``m`` (latest 50 of all time for an empty month)."""
     expenses, _, _ = load_ledger(spark, root)
     return trends.statement_lines(expenses, m)
 
 
 def statement_summary(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Statement header per user for ``m``: identity, period, total, budget, remaining, count."""
     expenses, users, budgets = load_ledger(spark, root)
     return trends.statement_summary(expenses, users, budgets, m)
 
 
 def user_expenses(spark: SparkSession, root: str, user_ids=None) -> DataFrame:
+    """The given users' expenses (all users by default) with their ledger-order rank."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.user_expenses(expenses, user_ids)
 
 
 def month_expenses(spark: SparkSession, root: str, m: str | None = DEFAULT_MONTH, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every expense dated in month ``m`` (the month of ``as_of`` when ``m`` is unreadable)."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.month_expenses(expenses, m, as_of)
 
 
 def search_expenses(spark: SparkSession, root: str, q: str = "food") -> DataFrame:
+    """Expenses whose description or category contains ``q``, ignoring case."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.search_expenses(expenses, q)
 
 
 def filter_facets(spark: SparkSession, root: str, category=None, month=None, method=None) -> DataFrame:
+    """Expenses matching the given category, month and payment method."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.filter_facets(expenses, category, month, method)
 
 
 def filter_date_range(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Expenses dated between ``start`` and ``end``, both inclusive."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.filter_date_range(expenses, start, end)
 
 
 def filter_amount_range(spark: SparkSession, root: str, lo=None, hi=None) -> DataFrame:
+    """Expenses with an amount between ``lo`` and ``hi``, both inclusive."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.filter_amount_range(expenses, lo, hi)
 
 
 def sort_expenses(spark: SparkSession, root: str, by: str = "date-desc") -> DataFrame:
+    """Each expense's rank within its user for sort key ``by``."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.sort_expenses(expenses, by)
 
 
 def paginate(spark: SparkSession, root: str, page: int = 1, by: str = "date-desc") -> DataFrame:
+    """One 15-row page of each user's sorted expenses, clamped to the last page."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.paginate(expenses, page, by=by)
 
 
 def query_transactions(spark: SparkSession, root: str, filters: tx.Filters = tx.Filters(), by: str = "date-desc",
                        page: int = 1) -> DataFrame:
+    """One page of each user's filtered, sorted expenses with the count and total of all matches."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.query_transactions(expenses, filters, by, page)
 
 
 def filtered_summary(spark: SparkSession, root: str, filters: tx.Filters = tx.Filters()) -> DataFrame:
+    """Count, total and page count of each user's expenses passing ``filters``."""
     expenses, users, _ = load_ledger(spark, root)
     return tx.filtered_summary(expenses, users, filters)
 
 
 def top_expenses(spark: SparkSession, root: str, m: str = DEFAULT_MONTH, k: int = 5) -> DataFrame:
+    """Each user's ``k`` largest expenses of month ``m``."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.top_expenses(expenses, m, k)
 
 
 def biggest_expense(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Each user's single largest expense of month ``m``."""
     expenses, users, _ = load_ledger(spark, root)
     return tx.biggest_expense(expenses, users, m)
 
 
 def recent_transactions(spark: SparkSession, root: str, k: int = 5, oldest: bool = False) -> DataFrame:
+    """Each user's ``k`` newest expenses (or, with ``oldest``, the last ``k`` of ledger order)."""
     expenses, _, _ = load_ledger(spark, root)
     return tx.recent_transactions(expenses, k, oldest)
 
@@ -248,23 +288,28 @@ def lookup_expenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """First failing rule, or typed values, of every add-expense post."""
     return val.validate_expenses(read_table(spark, root, "raw_expenses"))
 
 
 def validate_expense_edits(spark: SparkSession, root: str) -> DataFrame:
+    """First failing rule, or typed values, of every edit post."""
     return val.validate_expense_edits(read_table(spark, root, "expense_edits"))
 
 
 def validate_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """First failing rule of every sign-up post."""
     return val.validate_registrations(read_table(spark, root, "registrations"))
 
 
 def validate_budget_commands(spark: SparkSession, root: str) -> DataFrame:
+    """First failing rule, or typed values, of every set-budget and adjust-budget post."""
     return val.validate_budget_commands(read_table(spark, root, "budget_commands"),
                                         read_table(spark, root, "budget_adjustments"))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of declared keys, not-null columns and user references."""
     expenses, users, budgets = load_ledger(spark, root)
     return val.check_constraints(expenses, users, budgets)
 
@@ -298,6 +343,7 @@ def ingest_expenses(spark: SparkSession, root: str, target: str | None = None,
 
 
 def apply_expense_edits(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply the edit posts and publish the new ledger version; return the ledger read back."""
     expenses, _, _ = load_ledger(spark, root)
     result = mnt.apply_expense_edits(expenses, read_table(spark, root, "expense_edits"))
     target = target or new_work_dir(spark, "edits")
@@ -307,6 +353,7 @@ def apply_expense_edits(spark: SparkSession, root: str, target: str | None = Non
 
 
 def apply_expense_deletes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply the delete posts and publish the new ledger version; return the ledger read back."""
     expenses, _, _ = load_ledger(spark, root)
     result = mnt.apply_expense_deletes(expenses, read_table(spark, root, "expense_deletes"))
     target = target or new_work_dir(spark, "deletes")
@@ -316,6 +363,7 @@ def apply_expense_deletes(spark: SparkSession, root: str, target: str | None = N
 
 
 def upsert_budgets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply valid set-budget posts and publish the new budgets version; return it read back."""
     _, _, budgets = load_ledger(spark, root)
     result = mnt.upsert_budgets(budgets, read_table(spark, root, "budget_commands"))
     target = target or new_work_dir(spark, "budgets")
@@ -324,6 +372,7 @@ def upsert_budgets(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def set_recurring_budgets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply valid recurring set-budget posts to the users table; return recurring budgets."""
     _, users, _ = load_ledger(spark, root)
     result = mnt.set_recurring_budgets(users, read_table(spark, root, "budget_commands"))
     target = target or new_work_dir(spark, "recurring")
@@ -332,6 +381,7 @@ def set_recurring_budgets(spark: SparkSession, root: str, target: str | None = N
 
 
 def adjust_budgets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply budget adjustments (floored at zero) and publish the new budgets version."""
     _, users, budgets = load_ledger(spark, root)
     result = mnt.adjust_budgets(users, budgets, read_table(spark, root, "budget_adjustments"))
     target = target or new_work_dir(spark, "adjust")
@@ -340,6 +390,7 @@ def adjust_budgets(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def register_users(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Decide every sign-up post, publish the grown users table; return the outcomes."""
     _, users, _ = load_ledger(spark, root)
     result = mnt.register_users(users, read_table(spark, root, "registrations"))
     target = target or new_work_dir(spark, "register")
@@ -349,6 +400,7 @@ def register_users(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def apply_profile_updates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply each user's latest profile post and publish the new users table."""
     _, users, _ = load_ledger(spark, root)
     result = mnt.apply_profile_updates(users, read_table(spark, root, "profile_updates"))
     target = target or new_work_dir(spark, "profiles")
@@ -359,6 +411,7 @@ def apply_profile_updates(spark: SparkSession, root: str, target: str | None = N
 
 
 def delete_users_cascade(spark: SparkSession, root: str, user_ids=(), target: str | None = None) -> DataFrame:
+    """Remove the given users with their expenses and budgets; report rows removed and kept."""
     expenses, users, budgets = load_ledger(spark, root)
     result = mnt.delete_users_cascade(expenses, users, budgets, user_ids)
     target = target or new_work_dir(spark, "cascade")
@@ -369,16 +422,19 @@ def delete_users_cascade(spark: SparkSession, root: str, user_ids=(), target: st
 
 
 def display_ledger(spark: SparkSession, root: str, style: str = "list") -> DataFrame:
+    """Each expense as report text in display ``style``."""
     expenses, _, _ = load_ledger(spark, root)
     return display.display_ledger(expenses, style)
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's shown name, avatar and membership date."""
     _, users, _ = load_ledger(spark, root)
     return display.user_profiles(users)
 
 
 def resolve_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Classify each login attempt and name the matched user."""
     _, users, _ = load_ledger(spark, root)
     out = logins.resolve_logins(read_table(spark, root, "login_attempts"), users)
     return out.select("seq", "client_key", "user_id", "outcome")
@@ -401,11 +457,13 @@ def audit_trail(spark: SparkSession, root: str, target: str | None = None) -> Da
 
 
 def dashboard_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each user's dashboard figures in one row as of ``as_of``."""
     expenses, users, budgets = load_ledger(spark, root)
     return reports.dashboard_summary(expenses, users, budgets, as_of)
 
 
 def month_summary(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
+    """Each user's month analytics for ``m`` in one row."""
     expenses, users, _ = load_ledger(spark, root)
     return reports.month_summary(expenses, users, m)
 
