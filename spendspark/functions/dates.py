@@ -43,6 +43,7 @@ def to_date(d: _dt.date | str) -> _dt.date:
 
 
 def month_of(d: _dt.date) -> str:
+    """``yyyy-MM`` key of a Python date."""
     return f"{d.year:04d}-{d.month:02d}"
 
 

@@ -21,6 +21,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def is_number(text: Column) -> Column:
+    """True where ``text`` is a plain decimal number (see :data:`NUMBER_PATTERN`)."""
     return text.rlike(NUMBER_PATTERN)
 
 

@@ -88,6 +88,7 @@ def users_left(users: DataFrame, per_user: DataFrame) -> DataFrame:
 
 
 def lifetime_totals(expenses: DataFrame, users: DataFrame) -> DataFrame:
+    """All-time total and expense count per user; zeros for users without expenses."""
     agg = expenses.groupBy("user_id").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n"))
     return users_left(users, agg).select(
         "user_id", F.coalesce("total", F.lit(0)).cast(TOTAL).alias("total"),
@@ -95,16 +96,19 @@ def lifetime_totals(expenses: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def category_totals(expenses: DataFrame) -> DataFrame:
+    """All-time total per (user, category), ranked by total with ledger-order ties, with its share."""
     ranked = ranked_totals(expenses, "category", "category", LEDGER)
     return with_share(ranked).select("user_id", "category", "total", "share_pct", "rank")
 
 
 def payment_method_totals(expenses: DataFrame) -> DataFrame:
+    """All-time total per (user, stored payment method), ranked; null and empty are own groups."""
     return ranked_totals(expenses, "payment_method", "payment_method", LEDGER) \
         .select("user_id", "payment_method", "total", "rank")
 
 
 def monthly_totals(expenses: DataFrame, m: str | None = None) -> DataFrame:
+    """Total per (user, month with expenses), ranked newest month first; only month ``m`` if given."""
     rows = month_rows(expenses, m) if m else expenses
     agg = (rows.groupBy("user_id", month_key(F.col("expense_date")).alias("year_month"))
                .agg(F.sum("amount").cast(TOTAL).alias("total")))
@@ -113,11 +117,13 @@ def monthly_totals(expenses: DataFrame, m: str | None = None) -> DataFrame:
 
 
 def category_breakdown(expenses: DataFrame, m: str) -> DataFrame:
+    """Month ``m`` total per (user, category), ranked with amount-order ties, with its share."""
     ranked = ranked_totals(month_rows(expenses, m), "category", "category", AMOUNT)
     return with_share(ranked).select("user_id", "category", "total", "share_pct", "rank")
 
 
 def payment_breakdown(expenses: DataFrame, m: str) -> DataFrame:
+    """Month ``m`` total per (user, method), null or empty methods merged into Other, ranked."""
     method = F.coalesce(F.when(F.col("payment_method") != "", F.col("payment_method")), F.lit("Other"))
     return ranked_totals(month_rows(expenses, m), method, "payment_method", AMOUNT) \
         .select("user_id", "payment_method", "total", "rank")
@@ -130,11 +136,13 @@ def month_total(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
 
 
 def days_in(m: str) -> int:
+    """Number of calendar days of month ``m``."""
     first, last = month_bounds(m)
     return (last - first).days + 1
 
 
 def active_days(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
+    """Distinct expense dates in month ``m`` per user, and the month's length."""
     agg = month_rows(expenses, m).groupBy("user_id").agg(F.count_distinct("expense_date").alias("d"))
     return users_left(users, agg).select(
         "user_id", F.coalesce("d", F.lit(0)).cast("int").alias("active_days"),
@@ -142,17 +150,20 @@ def active_days(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
 
 
 def burn_rate(expenses: DataFrame, users: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Spending in the month of ``as_of`` divided by its day of month, per user."""
     d = to_date(as_of)
     return month_total(expenses, users, month_of(d)).select(
         "user_id", (F.col("total").cast("double") / F.lit(float(d.day))).alias("avg_daily"))
 
 
 def calendar_daily_average(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
+    """Spending in month ``m`` divided by all days of the month, per user."""
     return month_total(expenses, users, m).select(
         "user_id", (F.col("total").cast("double") / F.lit(float(days_in(m)))).alias("avg_daily"))
 
 
 def lifetime_daily_average(expenses: DataFrame, users: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """All-time spending divided by max(1, days from the first expense to ``as_of``), per user."""
     d = to_date(as_of)
     agg = expenses.groupBy("user_id").agg(F.sum("amount").alias("t"), F.min("expense_date").alias("first"))
     days = F.greatest(F.lit(1), F.datediff(F.lit(d), F.col("first")) + 1)

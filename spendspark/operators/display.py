@@ -21,6 +21,7 @@ STYLES = {
 
 
 def description_text(desc: Column, style: str) -> Column:
+    """Description as shown in ``style``: cut, with an ellipsis or a dash for empty text."""
     width, ellipsis = STYLES[style]
     text = F.coalesce(desc, F.lit(""))
     if ellipsis:

@@ -84,6 +84,7 @@ def ingest_expenses(expenses: DataFrame, raw: DataFrame, base_id: int | None = N
 
 
 def distinct_raw(raw: DataFrame) -> DataFrame:
+    """One row per ``seq`` of a feed whose redelivered rows are identical copies."""
     return raw.dropDuplicates(["seq"])
 
 

@@ -196,7 +196,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank", bl
     for col_name, source in sums.items():
         out = out.withColumn(f"_part_{col_name}", F.sum(source).over(local))
     per_block = (blocked.groupBy(BLOCK, *keys)
-                        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(src).alias(f"_all_{c}") for c, src in sums.items()]))
+                        .agg(F.count(F.lit(1)).alias("_n"),
+                             *[F.sum(src).alias(f"_all_{c}") for c, src in sums.items()]))
     group = Window.partitionBy(*keys)
     earlier = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     spanning = (per_block.withColumn("_blocks", F.count(F.lit(1)).over(group))

@@ -72,6 +72,7 @@ def search_predicate(q: str) -> Column:
 
 
 def facets_predicate(category: str | None, month: str | None, method: str | None) -> Column:
+    """Exact category, month and shown-method filters; ``None`` leaves a facet open."""
     cond = F.lit(True)
     if category is not None:
         cond = cond & (F.col("category") == category)
@@ -85,6 +86,7 @@ def facets_predicate(category: str | None, month: str | None, method: str | None
 
 
 def date_range_predicate(start, end) -> Column:
+    """``start <= expense_date <= end``, each bound optional."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("expense_date") >= F.lit(_dt.date.fromisoformat(str(start))))
@@ -94,6 +96,7 @@ def date_range_predicate(start, end) -> Column:
 
 
 def amount_range_predicate(lo, hi) -> Column:
+    """``lo <= amount <= hi`` on the exact amount, each bound optional (0 is a bound)."""
     cond = F.lit(True)
     if lo is not None:
         cond = cond & (F.col("amount") >= F.lit(Decimal(str(lo))))
@@ -114,18 +117,22 @@ def month_expenses(expenses: DataFrame, m: str | None, as_of) -> DataFrame:
 
 
 def search_expenses(expenses: DataFrame, q: str) -> DataFrame:
+    """Rows whose description or category contains ``q`` (stripped, lower-cased) literally."""
     return expenses.where(search_predicate(q)).select(LIST_COLUMNS)
 
 
 def filter_facets(expenses: DataFrame, category=None, month=None, method=None) -> DataFrame:
+    """Rows matching every given facet."""
     return expenses.where(facets_predicate(category, month, method)).select(LIST_COLUMNS)
 
 
 def filter_date_range(expenses: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows dated between ``start`` and ``end``, both inclusive."""
     return expenses.where(date_range_predicate(start, end)).select(LIST_COLUMNS)
 
 
 def filter_amount_range(expenses: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Rows with an amount between ``lo`` and ``hi``, both inclusive."""
     return expenses.where(amount_range_predicate(lo, hi)).select(LIST_COLUMNS)
 
 
@@ -164,6 +171,7 @@ def _page_of(rows: DataFrame, by: str, page: int, size: int) -> DataFrame:
 
 
 def paginate(expenses: DataFrame, page: int = 1, size: int = LIMITS.page_size, by: str = "date-desc") -> DataFrame:
+    """One page of each user's rows sorted by ``by``, clamped to the user's last page."""
     return _page_of(expenses, by, page, size).select("expense_id", "user_id", "page", "rank")
 
 
@@ -176,6 +184,7 @@ def query_transactions(expenses: DataFrame, filters: Filters = Filters(), by: st
 
 def filtered_summary(expenses: DataFrame, users: DataFrame, filters: Filters = Filters(),
                      size: int = LIMITS.page_size) -> DataFrame:
+    """Per user: rows passing ``filters``, their total and the pages they fill."""
     agg = expenses.where(filters.predicate()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
     rows = users_left(users, agg).select("user_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
@@ -194,11 +203,13 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def top_expenses(expenses: DataFrame, m: str, k: int = LIMITS.top_k) -> DataFrame:
+    """Each user's ``k`` largest rows of month ``m`` (ties do not extend the list)."""
     return top_rows(month_rows(expenses, m), amount_order(), k) \
         .select("expense_id", "user_id", "rank", "amount", "category", "expense_date")
 
 
 def biggest_expense(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
+    """Each user's largest row of month ``m``; nulls for an empty month."""
     top = top_rows(month_rows(expenses, m), amount_order(), 1) \
         .select("user_id", "expense_id", "amount", "category", "expense_date")
     return users_left(users, top)
