@@ -1,4 +1,4 @@
-"""Replay of interleaved feeds on small made-up tables."""
+"""Replay of interleaved feeds: small made-up cases, and the odd tables against a sequential model."""
 
 from __future__ import annotations
 
@@ -83,3 +83,58 @@ def test_budget_sets_reset_adjustments_and_recurring_applies_from_its_post(spark
     out = {(r["source"], r["seq"]): r["outcome"] for r in nxt.outcomes.collect()}
     assert out[("budget_adjustments", 1)] == "replaced_by_set"
     assert out[("budget_adjustments", 3)] == "applied"
+
+
+def test_replayed_ledger_equals_sequential_model(spark):
+    import pyarrow.parquet as pq
+
+    from spendspark.plans.command_log import replay_expenses
+    from spendspark.sources.tables import load_ledger, read_table
+
+    from .conftest import data_root
+    from .test_validation import model_expense
+
+    root = data_root("odd")
+
+    def table(name):
+        return pq.read_table(f"{root}/{name}.parquet").to_pylist()
+
+    ledger = {r["expense_id"]: dict(r) for r in table("expenses")}
+    base = max(ledger)
+    posts = {r["seq"]: ("add", r) for r in table("raw_expenses")}
+    posts.update({r["seq"]: ("edit", r) for r in table("expense_edits")})
+    posts.update({r["seq"]: ("delete", r) for r in table("expense_deletes")})
+    want_out = {}
+    for seq in sorted(posts):
+        kind, post = posts[seq]
+        if kind == "add":
+            reason, typed = model_expense(post)
+            want_out[("raw_expenses", seq)] = reason or "accepted"
+            if typed:
+                ledger[base + seq] = {"user_id": post["user_id"], "expense_date": typed[0], "category": typed[1],
+                                      "amount": typed[2], "description": typed[3], "payment_method": typed[4]}
+            continue
+        row = ledger.get(post["expense_id"])
+        owned = row is not None and row["user_id"] == post["user_id"]
+        if kind == "delete":
+            want_out[("expense_deletes", seq)] = "deleted" if owned else "not_found"
+            if owned:
+                del ledger[post["expense_id"]]
+            continue
+        if not owned:
+            want_out[("expense_edits", seq)] = "not_found"
+            continue
+        reason, typed = model_expense(post, edit=True)
+        want_out[("expense_edits", seq)] = reason or "updated"
+        if typed:
+            row.update(dict(zip(("expense_date", "category", "amount", "description", "payment_method"), typed)))
+    expenses, _, _ = load_ledger(spark, root)
+    got_ledger, got_out = replay_expenses(expenses, read_table(spark, root, "raw_expenses"),
+                                          read_table(spark, root, "expense_edits"),
+                                          read_table(spark, root, "expense_deletes"), base)
+    got = {r["expense_id"]: r for r in got_ledger.collect()}
+    assert set(got) == set(ledger)
+    for k, row in ledger.items():
+        assert (got[k]["category"], got[k]["amount"], got[k]["expense_date"]) == \
+            (row["category"], row["amount"], row["expense_date"]), k
+    assert {(r["source"], r["seq"]): r["outcome"] for r in got_out.collect()} == want_out
