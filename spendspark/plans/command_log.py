@@ -100,7 +100,9 @@ def replay_budgets(users: DataFrame, budgets: DataFrame, commands: DataFrame,
     # Recurring budget in force at each key's first counted adjustment: an
     # as-of lookup done with a window over the user's posts in seq order.
     firsts = counted.groupBy("user_id", "year_month").agg(F.min("seq").alias("seq"))
-    rec_sets = valid_sets.where(F.col("recurring")).select("user_id", "seq", F.col("amount").alias("_rec"))
+    # Recurring sets change only known accounts, as in set_recurring_budgets.
+    rec_sets = (valid_sets.where(F.col("recurring")).join(users.select("user_id"), "user_id", "left_semi")
+                          .select("user_id", "seq", F.col("amount").alias("_rec")))
     events = (firsts.select("user_id", "year_month", "seq", F.lit(None).cast(MONEY).alias("_rec"))
               .unionByName(rec_sets.select("user_id", F.lit(None).cast("string").alias("year_month"), "seq", "_rec")))
     before = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)

@@ -138,3 +138,48 @@ def test_replayed_ledger_equals_sequential_model(spark):
         assert (got[k]["category"], got[k]["amount"], got[k]["expense_date"]) == \
             (row["category"], row["amount"], row["expense_date"]), k
     assert {(r["source"], r["seq"]): r["outcome"] for r in got_out.collect()} == want_out
+
+
+def test_replayed_budgets_equal_sequential_model(spark):
+    import pyarrow.parquet as pq
+
+    from spendspark.plans.command_log import replay_budgets
+    from spendspark.sources.tables import load_ledger, read_table
+
+    from .conftest import data_root
+    from .test_validation import model_budget_adjust, model_budget_set
+
+    root = data_root("odd")
+
+    def table(name):
+        return pq.read_table(f"{root}/{name}.parquet").to_pylist()
+
+    budgets = {(r["user_id"], r["year_month"]): r["amount"] for r in table("budgets")}
+    recurring = {r["user_id"]: r["recurring_budget"] for r in table("users")}
+    posts = {r["seq"]: ("set", r) for r in table("budget_commands")}
+    posts.update({r["seq"]: ("adjust", r) for r in table("budget_adjustments")})
+    for seq in sorted(posts):
+        kind, post = posts[seq]
+        if kind == "set":
+            reason, typed = model_budget_set(post)
+            if reason:
+                continue
+            budgets[(post["user_id"], typed[0])] = typed[1]
+            if post["recurring"] and post["user_id"] in recurring:
+                recurring[post["user_id"]] = typed[1]
+            continue
+        reason, typed = model_budget_adjust(post)
+        if reason:
+            continue
+        key = (post["user_id"], typed[0])
+        if key not in budgets:
+            rec = recurring.get(post["user_id"])
+            budgets[key] = rec if rec is not None else Decimal("2000")
+        if post["action"].strip() in ("increase", "add"):
+            budgets[key] = budgets[key] + typed[1]
+        else:
+            budgets[key] = max(Decimal("0"), budgets[key] - typed[1])
+    _, users, stored = load_ledger(spark, root)
+    got, _ = replay_budgets(users, stored, read_table(spark, root, "budget_commands"),
+                            read_table(spark, root, "budget_adjustments"))
+    assert {(r["user_id"], r["year_month"]): r["amount"] for r in got.collect()} == budgets
