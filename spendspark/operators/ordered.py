@@ -213,7 +213,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank", bl
     for col_name in sums:
         out = out.withColumn(col_name, F.coalesce(f"_all_{col_name}", f"_part_{col_name}"))
     helpers = [BLOCK, "_local", "_before", *[f"_part_{c}" for c in sums], *[f"_all_{c}" for c in sums]]
-    return out.drop(*helpers)
+    return out.drop(*helpers).select(*df.columns, name, *sums)
 
 
 def floored_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
