@@ -74,13 +74,13 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> Callable[
 def measured(texts: DataFrame, most: int) -> np.ndarray:
     """Features of up to ``most`` of the ``texts`` (columns ``id`` and ``text``), picked by a hash of the id."""
     share = min(1.0, 1.1 * most / max(1, texts.count()))
-    picked = texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(most)
+    picked = texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"x": [features(text) for text in frame["text"]]})
 
-    rows = picked.select("id", F.col("text").cast("binary")).mapInPandas(run, "x array<double>").toPandas()
+    rows = picked.select("id", F.col("text").cast("binary")).mapInPandas(run, "x array<double>").limit(most).toPandas()
     return np.stack(rows["x"].to_list()) if len(rows) else np.zeros((0, 1))
 
 
