@@ -58,8 +58,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     kind = docs.schema[id_col].dataType.simpleString()
     suspected = stored(docs.select(doc_id, text.cast("binary")).mapInArrow(suspects, f"id {kind}, line string"), "lines")
-    shared = suspected.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(
-        F.col("n") >= min_docs)
+    # Stored, so that Spark can split a very common line's rows when it joins them.
+    shared = stored(suspected.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(
+        F.col("n") >= min_docs), "shared-lines")
     drops = suspected.join(shared, "line").where("id <> keeper").groupBy("id").agg(
         F.collect_set("line").alias("_drops")).withColumnRenamed("id", "_drop_id")
     lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
