@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from spendspark.llm.bpe import WHITE, Encoder, read_ranks
 from spendspark.llm.tasks import read_bytes, tokenizer_file
 
 #: Least characters of a leaf.
-LEAF = 512
+LEAF = 256
 #: Where text can be cut without changing its tokens: after text, before white space.
 CUT = re.compile(rf"(?<=[^{WHITE}])(?=[{WHITE}])")
 
@@ -129,20 +129,26 @@ def update_counts(kept: DataFrame, edits: DataFrame, ranks_file: str | None = No
 def counted(docs: DataFrame, id_col: str, ranks_file: str | None) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(read_bytes(ranks_file or tokenizer_file("byte_bpe_50k.tiktoken")))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    usable = F.filter("edits", lambda e: e["start"].isNotNull())
+    docs = docs.withColumn("edits", F.transform(usable, lambda e: F.struct(
+        e["start"].alias("start"), F.coalesce(e["removed"], F.lit(0)).alias("removed"),
+        F.coalesce(e["inserted"], F.lit("")).alias("inserted"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(read_ranks(content.value))
-        for frame in frames:
+        for batch in batches:
             found = []
-            for key, text, chars, tokens, edits in frame.itertuples(index=False):
-                tree = CountTree(text or "", encoder, *([] if chars is None else [chars.tolist(), tokens.tolist()]))
+            for text, chars, tokens, edits in zip(*(column.to_pylist() for column in batch.columns[1:])):
+                tree = CountTree(text or "", encoder, chars, tokens)
                 before, tree.encoded = tree.tokens[1], 0
-                for edit in edits if edits is not None else ():
-                    if edit is not None and edit["start"] is not None:
-                        tree.replace(edit["start"], edit["removed"] or 0, edit["inserted"] or "")
-                found.append((key, "".join(tree.parts), before, tree.tokens[1], tree.encoded, tree.chars, tree.tokens))
-            yield pd.DataFrame(found, columns=[id_col, "text", "n_tokens", "edited_tokens", "encoded_again",
-                                               "tree_chars", "tree_tokens"])
+                for edit in edits or ():
+                    tree.replace(edit["start"], edit["removed"], edit["inserted"])
+                found.append(("".join(tree.parts), before, tree.tokens[1], tree.encoded, tree.chars, tree.tokens))
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            columns = zip(*found) if found else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, map(list, columns), kinds)], names=[
+                id_col, "text", "n_tokens", "edited_tokens", "encoded_again", "tree_chars", "tree_tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.mapInPandas(run, f"`{id_col}` {kind}, text string, n_tokens long, edited_tokens long, "
-                                 "encoded_again long, tree_chars array<int>, tree_tokens array<int>")
+    return docs.mapInArrow(run, f"`{id_col}` {kind}, text string, n_tokens long, edited_tokens long, "
+                                "encoded_again long, tree_chars array<int>, tree_tokens array<int>")
