@@ -6,6 +6,7 @@ work in UTC whatever the session time zone is.
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
 import re
 
@@ -50,8 +51,7 @@ def month_of(d: _dt.date) -> str:
 def month_bounds(m: str) -> tuple[_dt.date, _dt.date]:
     """First and last day of month ``m``."""
     first = _dt.date.fromisoformat(m + "-01")
-    nxt = _dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
-    return first, nxt - _dt.timedelta(days=1)
+    return first, first.replace(day=calendar.monthrange(first.year, first.month)[1])
 
 
 def shift_month(m: str, k: int) -> str:

@@ -19,6 +19,8 @@ TOTAL = "decimal(28,2)"
 # fraction, optional exponent. No nan, inf, grouping commas, underscores or signs.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+ZERO_PATTERN = r"^[+-]?([0.]+([eE].*)?|.*[eE]-0*[1-9][0-9]{8,})$"
+
 
 def is_number(text: Column) -> Column:
     """True where ``text`` is a plain decimal number (see :data:`NUMBER_PATTERN`)."""
@@ -29,9 +31,10 @@ def parse_amount(text: Column) -> Column:
     """The number in ``text`` rounded half up to 2 decimals, or null if it is not one.
 
     The wide ``decimal(38,2)`` keeps values such as ``1e30`` visible to range
-    checks instead of overflowing; only larger ones come back null.
+    checks instead of overflowing; only larger ones come back null. Zero with any
+    exponent, and exponents too far below zero to be read, give 0.
     """
-    return F.when(is_number(text), text.try_cast("decimal(38,2)"))
+    return F.when(is_number(text), F.when(text.rlike(ZERO_PATTERN), F.lit(0)).otherwise(text.try_cast("decimal(38,2)")))
 
 
 def total(c: Column) -> Column:

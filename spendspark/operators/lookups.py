@@ -1,45 +1,17 @@
-"""Joins of a large table with a small side whose size is proven first.
-
-Feeds of posts are much smaller than the ledger. Joining the ledger with
-what a feed names should stream the ledger once, without shuffling it, by
-broadcasting the feed side. A broadcast is only safe when its size is known,
-so it is bounded before the join: the rows that a feed names can be no more
-than the feed's rows, and counting a Parquet feed reads only file footers.
-Only a side within the row limit is broadcast; otherwise the join stays a
-shuffle join, which adaptive execution may still convert from measured sizes.
-"""
+"""Joins of a large table with what a feed of posts names."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Row limits for broadcasting: a side of only key columns, and a wider side
-# (a few columns plus a description of at most 255 characters).
-KEY_ROWS = 2_000_000
-WIDE_ROWS = 200_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str, bound: DataFrame,
-               max_rows: int = WIDE_ROWS) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` when ``bound`` has at most ``max_rows`` rows.
-
-    ``bound`` must have at least as many rows as ``small`` (typically the
-    feed ``small`` was derived from). ``how`` must keep ``big`` as the
-    streamed side (inner, left, left_semi or left_anti).
-    """
-    fits = bound.limit(max_rows + 1).count() <= max_rows
-    return big.join(F.broadcast(small) if fits else small, list(on), how)
 
 
 def rows_named_by(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``table`` whose ``keys`` occur in ``requests``.
 
-    An inner join with the distinct request keys, broadcast when the
-    requests number at most :data:`KEY_ROWS`, so the table is streamed
-    without a shuffle. A left join from the requests, or a semi join against
-    the table, could only build on the large table.
+    An inner join with the distinct request keys, so that either side can be
+    broadcast: adaptive execution measures the keys at run time and streams the
+    table past them where they are small, at any number of rows.
     """
-    return join_small(table, requests.select(*keys).distinct(), keys, "inner", requests, KEY_ROWS)
+    return table.join(requests.select(*keys).distinct(), list(keys))

@@ -12,8 +12,10 @@ computed with joins, aggregations and windows:
 * sign-ups, where an accepted post can block later ones on two unique keys,
   are decided in rounds until no post is left.
 
-New ids are derived from ``seq`` (``max existing id + seq``), so they are
-unique, grow with ``seq`` and do not depend on partitioning or retries.
+New ids are ``seq`` plus an offset that is 0 wherever the posts' numbers already
+lie above all ids in use (see :func:`id_offset`), so they are unique, grow with
+``seq``, stay as small as ``seq`` over any number of batches, and do not depend on
+partitioning or retries.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from spendspark.functions.dates import month_key
 from spendspark.functions.money import MONEY
 from spendspark.functions.text import blank_to_null, strip
 from spendspark.operators.budgets import explicit_budgets
-from spendspark.operators.lookups import KEY_ROWS, join_small, rows_named_by
+from spendspark.operators.lookups import rows_named_by
 from spendspark.operators.ordered import floored_running_total
 from spendspark.operators.validation import (validate_budget_adjustments, validate_budget_sets,
                                              validate_expense_edits, validate_expenses, validate_registrations)
@@ -51,6 +53,14 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(value or 0)
 
 
+def id_offset(table: DataFrame, col: str, posts: DataFrame) -> int:
+    """What to add to each post's ``seq`` so that new ids lie above all ids in ``table``.
+
+    Nothing, once ids come from earlier posts, whose ``seq`` is lower.
+    """
+    return max(0, max_id(table, col) + 1 - int(posts.agg(F.min("seq")).first()[0] or 0))
+
+
 def accept_posts(raw: DataFrame, base_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Judge add-expense posts: (outcomes, new ledger rows, rejected posts with reason).
 
@@ -74,11 +84,11 @@ def accept_posts(raw: DataFrame, base_id: int) -> tuple[DataFrame, DataFrame, Da
 def ingest_expenses(expenses: DataFrame, raw: DataFrame, base_id: int | None = None) -> Applied:
     """Append valid add-expense posts to the ledger under ids ``base_id + seq``.
 
-    ``base_id`` defaults to the largest id in the ledger. ``outcomes`` has
+    ``base_id`` defaults to :func:`id_offset`. ``outcomes`` has
     seq, user_id, outcome ('accepted' or the reason) and expense_id;
     ``rejects`` holds rejected posts with their reason (the quarantine).
     """
-    base = max_id(expenses, "expense_id") if base_id is None else base_id
+    base = id_offset(expenses, "expense_id", raw) if base_id is None else base_id
     outcomes, new_rows, rejects = accept_posts(raw, base)
     return Applied(expenses.select(EXPENSE_COLUMNS).unionByName(new_rows), outcomes, rejects)
 
@@ -101,7 +111,7 @@ def apply_expense_edits(expenses: DataFrame, edits: DataFrame) -> Applied:
     latest = (judged.where(F.col("_owned").isNotNull() & F.col("reject_reason").isNull())
                     .groupBy("expense_id")
                     .agg(F.max_by(F.struct(*[F.col(c).alias(f"_new_{c}") for c in fields]), "seq").alias("_new")))
-    joined = join_small(expenses, latest, ["expense_id"], "left", edits)
+    joined = expenses.join(latest, "expense_id", "left")
     edited = F.col("_new").isNotNull()
     cols = []
     for c in EXPENSE_COLUMNS:
@@ -121,7 +131,7 @@ def apply_expense_deletes(expenses: DataFrame, deletes: DataFrame) -> Applied:
     first = hits.groupBy("expense_id").agg(F.min("seq").alias("seq"), F.first("user_id").alias("user_id"))
     outcomes = (deletes.join(first.select("seq", F.lit("deleted").alias("_o")), "seq", "left")
                        .select("seq", "user_id", "expense_id", F.coalesce("_o", F.lit("not_found")).alias("outcome")))
-    remaining = join_small(expenses, first.select("expense_id", "user_id"), keys, "left_anti", deletes, KEY_ROWS)
+    remaining = expenses.join(first.select("expense_id", "user_id"), keys, "left_anti")
     return Applied(remaining.select(EXPENSE_COLUMNS), outcomes)
 
 
@@ -175,7 +185,7 @@ def adjust_budgets(users: DataFrame, budgets: DataFrame, adjustments: DataFrame)
     return Applied(_replace_budgets(budgets, updates), outcomes)
 
 
-def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int = 1000) -> Applied:
+def register_users(users: DataFrame, registrations: DataFrame) -> Applied:
     """Create accounts from sign-up posts with the same outcome as handling them one by one.
 
     A post is 'username_taken' when an existing account or one created by an
@@ -191,7 +201,7 @@ def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int =
     """
     spark = users.sparkSession
     checkpoint_root(spark)
-    base = max_id(users, "user_id")
+    base = id_offset(users, "user_id", registrations)
     judged = validate_registrations(registrations).join(
         registrations.select("seq", "submitted_at"), "seq")
     decided = [judged.where(F.col("reject_reason").isNotNull())
@@ -202,11 +212,7 @@ def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int =
     holders = (rows_named_by(users.select("username", "email"), pending, ["username"])
                .unionByName(rows_named_by(users.select("username", "email"), pending, ["email"])).distinct())
     accounts = holders.select("username", "email", F.lit(-1).cast("bigint").alias("acc_seq")).checkpoint()
-    rounds = 0
     while not pending.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("sign-up conflicts did not settle")
         earlier = F.col("acc_seq") < F.col("seq")
         user_clash = (pending.join(accounts.select(F.col("username").alias("_u"), "acc_seq"),
                                    F.col("username") == F.col("_u"))
@@ -227,7 +233,7 @@ def register_users(users: DataFrame, registrations: DataFrame, max_rounds: int =
         step = flags.select("seq", "username", "email", outcome.alias("outcome")).checkpoint()
         decided.append(step.where(F.col("outcome").isNotNull()).select("seq", "outcome"))
         winners = step.where(F.col("outcome") == "registered")
-        accounts = accounts.unionByName(winners.select("username", "email", F.col("seq").alias("acc_seq")))
+        accounts = accounts.unionByName(winners.select("username", "email", F.col("seq").alias("acc_seq"))).checkpoint()
         pending = step.where(F.col("outcome").isNull()).select("seq", "username", "email")
     outcome_rows = decided[0]
     for d in decided[1:]:
@@ -262,13 +268,11 @@ def apply_profile_updates(users: DataFrame, updates: DataFrame) -> Applied:
     def taken(changed: DataFrame, field: str) -> DataFrame:
         asked = changed.select("user_id", F.col(field).alias("_v"))
         holders = users.select(F.col("user_id").alias("_holder"), F.col(field).alias("_v"))
-        by_user = (join_small(holders, asked, ["_v"], "inner", updates, KEY_ROWS)
+        by_user = (holders.join(asked, "_v")
                    .where(F.col("_holder") != F.col("user_id")).select("user_id"))
-        claims = latest.where(F.col(field).isNotNull()).select(
-            F.col("user_id").alias("_other"), F.col("seq").alias("_oseq"), F.col(field).alias("_v"))
-        by_post = (changed.join(claims, changed[field] == claims._v)
-                          .where((F.col("_other") != F.col("user_id")) & (F.col("_oseq") < F.col("seq")))
-                          .select("user_id"))
+        # A user has one counted post, so an earlier claim is another user's.
+        claims = latest.where(F.col(field).isNotNull()).groupBy(F.col(field).alias("_v")).agg(F.min("seq").alias("_first"))
+        by_post = changed.join(claims, changed[field] == claims._v).where(F.col("_first") < F.col("seq")).select("user_id")
         return by_user.unionByName(by_post).distinct()
 
     user_taken = taken(changed_u, "username").withColumn("_ut", F.lit(True))
@@ -307,8 +311,12 @@ class Cascade(NamedTuple):
 
 def delete_users_cascade(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
                          user_ids: Sequence[int]) -> Cascade:
-    """The three tables without the given users' rows, and removed/kept counts per table."""
+    """The three tables without the given users' rows, and removed/kept counts per table.
+
+    Ids that no user has are ignored, so rows without a user stay.
+    """
     ids = [int(i) for i in user_ids]
+    ids = [row[0] for row in users.where(F.col("user_id").isin(ids)).select("user_id").distinct().collect()] if ids else []
     gone = F.col("user_id").isin(ids) if ids else F.lit(False)
     keep = ~gone | F.col("user_id").isNull()
 

@@ -62,13 +62,16 @@ class Filters:
 
 
 def search_predicate(q: str) -> Column:
-    """``q`` (stripped, lower-cased) occurs literally in the description or category."""
-    needle = q.strip().lower()
-    if not needle:
+    """``q`` (stripped) occurs literally in the description or category, whatever the case.
+
+    Spark folds both sides to lower and then upper case, so letters whose cases
+    differ in length or form are found from either.
+    """
+    if not q.strip():
         return F.lit(True)
-    lit = F.lit(needle)
-    return (contains_literal(F.lower(F.coalesce(F.col("description"), F.lit(""))), lit)
-            | contains_literal(F.lower(F.col("category")), lit))
+    fold = lambda text: F.upper(F.lower(text))
+    return (contains_literal(fold(F.coalesce(F.col("description"), F.lit(""))), fold(F.lit(q.strip())))
+            | contains_literal(fold(F.col("category")), fold(F.lit(q.strip()))))
 
 
 def facets_predicate(category: str | None, month: str | None, method: str | None) -> Column:
@@ -79,19 +82,21 @@ def facets_predicate(category: str | None, month: str | None, method: str | None
     if month is not None:
         # Only a well-formed yyyy-MM key can equal a row's month key.
         valid = re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month) is not None
-        cond = cond & (in_month(F.col("expense_date"), month) if valid else F.lit(False))
+        cond = cond & (in_month(F.col("expense_date"), month) & (F.col("year_month") == month) if valid else F.lit(False))
     if method is not None:
         cond = cond & (shown_method(F.col("payment_method")) == method)
     return cond
 
 
 def date_range_predicate(start, end) -> Column:
-    """``start <= expense_date <= end``, each bound optional."""
+    """``start <= expense_date <= end``, each bound optional; months outside are skipped where stored by month."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("expense_date") >= F.lit(_dt.date.fromisoformat(str(start))))
+        cond = cond & (F.col("expense_date") >= F.lit(_dt.date.fromisoformat(str(start)))) & (
+            F.col("year_month") >= str(start)[:7])
     if end is not None:
-        cond = cond & (F.col("expense_date") <= F.lit(_dt.date.fromisoformat(str(end))))
+        cond = cond & (F.col("expense_date") <= F.lit(_dt.date.fromisoformat(str(end)))) & (
+            F.col("year_month") <= str(end)[:7])
     return cond
 
 

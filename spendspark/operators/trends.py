@@ -136,7 +136,7 @@ def calendar_heatmap(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame
 
 def available_months(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
     """Months a user can pick, newest first; ``m`` first when the user has no rows in it."""
-    have = expenses.select("user_id", month_key(F.col("expense_date")).alias("year_month"), F.lit(0).alias("_added"))
+    have = expenses.join(users.select("user_id"), "user_id", "left_semi").select("user_id", month_key(F.col("expense_date")).alias("year_month"), F.lit(0).alias("_added"))
     chosen = users.select("user_id", F.lit(m).alias("year_month"), F.lit(1).alias("_added"))
     months = have.unionByName(chosen).groupBy("user_id", "year_month").agg(F.min("_added").alias("_added"))
     w = Window.partitionBy("user_id").orderBy(F.desc("_added"), F.desc("year_month"))
@@ -269,6 +269,7 @@ AVAILABLE_MONTHS_SQL = """
 WITH m AS (
   SELECT user_id, year_month, min(added) AS added FROM (
     SELECT user_id, strftime(expense_date, '%Y-%m') AS year_month, 0 AS added FROM expenses
+    WHERE user_id IN (SELECT user_id FROM users)
     UNION ALL SELECT user_id, '2026-06', 1 FROM users) GROUP BY ALL
 )
 SELECT user_id, year_month, strftime(CAST(year_month || '-01' AS DATE), '%B %Y') AS label,

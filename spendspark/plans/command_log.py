@@ -30,7 +30,7 @@ from spendspark.functions.dates import month_key
 from spendspark.functions.money import MONEY
 from spendspark.operators import maintenance as mnt
 from spendspark.operators.budgets import explicit_budgets
-from spendspark.operators.lookups import KEY_ROWS, join_small, rows_named_by
+from spendspark.operators.lookups import rows_named_by
 from spendspark.operators.ordered import floored_running_total
 from spendspark.operators.validation import validate_budget_adjustments, validate_budget_sets, validate_expense_edits
 from spendspark.sources.tables import EXPENSE_COLUMNS
@@ -54,7 +54,7 @@ def replay_expenses(expenses: DataFrame, raw: DataFrame, edits: DataFrame, delet
     born = (expenses.select(*EXPENSE_COLUMNS, F.lit(None).cast("bigint").alias("_born"))
             .unionByName(new_rows.join(added_out.select("expense_id", F.col("seq").alias("_born")), "expense_id")))
     keys = born.select("expense_id", F.col("user_id").alias("_owner"), "_born")
-    hits = (join_small(keys, deletes, ["expense_id"], "inner", deletes, KEY_ROWS)
+    hits = (keys.join(deletes, "expense_id")
                    .where((F.col("_owner") == F.col("user_id"))
                           & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))))
     death = hits.groupBy("expense_id").agg(F.min("seq").alias("_death"))
@@ -73,8 +73,7 @@ def replay_expenses(expenses: DataFrame, raw: DataFrame, edits: DataFrame, delet
     valid = judged.where(F.col("_owned").isNotNull() & F.col("reject_reason").isNull())
     fields = ["expense_date", "category", "amount", "description", "payment_method"]
     latest = valid.groupBy("expense_id").agg(F.max_by(F.struct(*fields), "seq").alias("_new"))
-    ledger = join_small(join_small(born, death, ["expense_id"], "left_anti", deletes, KEY_ROWS),
-                        latest, ["expense_id"], "left", edits)
+    ledger = born.join(death, "expense_id", "left_anti").join(latest, "expense_id", "left")
     edited = F.col("_new").isNotNull()
     cols = [F.when(edited, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in fields
             else F.when(edited, month_key(F.col("_new.expense_date"))).otherwise(F.col(c)).alias(c)
@@ -141,7 +140,7 @@ def apply_command_log(users: DataFrame, expenses: DataFrame, budgets: DataFrame,
     registered = mnt.register_users(users, feeds["registrations"])
     profiled = mnt.apply_profile_updates(registered.table, feeds["profile_updates"])
     recurring = mnt.set_recurring_budgets(profiled.table, feeds["budget_commands"])
-    base = mnt.max_id(expenses, "expense_id")
+    base = mnt.id_offset(expenses, "expense_id", feeds["raw_expenses"])
     ledger, exp_out = replay_expenses(expenses, feeds["raw_expenses"], feeds["expense_edits"],
                                       feeds["expense_deletes"], base)
     new_budgets, bud_out = replay_budgets(users, budgets, feeds["budget_commands"], feeds["budget_adjustments"])

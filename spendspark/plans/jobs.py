@@ -333,7 +333,7 @@ def ingest_expenses(spark: SparkSession, root: str, target: str | None = None,
     published as new table versions under ``target``.
     """
     expenses, _, _ = load_ledger(spark, root)
-    base = mnt.max_id(expenses, "expense_id")
+    base = mnt.id_offset(expenses, "expense_id", read_table(spark, root, "raw_expenses"))
     outcomes, new_rows, rejects = mnt.accept_posts(read_table(spark, root, "raw_expenses"), base)
     target = target or new_work_dir(spark, "ingest")
     sinks.append_to_ledger(new_rows, ledger_appends or f"{target}/ledger_appends")
@@ -445,8 +445,8 @@ def audit_trail(spark: SparkSession, root: str, target: str | None = None) -> Da
     expenses, users, _ = load_ledger(spark, root)
     registered = mnt.register_users(users, read_table(spark, root, "registrations"))
     attempts = logins.resolve_logins(read_table(spark, root, "login_attempts"), users)
-    added, new_rows, _ = mnt.accept_posts(read_table(spark, root, "raw_expenses"),
-                                          mnt.max_id(expenses, "expense_id"))
+    raw = read_table(spark, root, "raw_expenses")
+    added, new_rows, _ = mnt.accept_posts(raw, mnt.id_offset(expenses, "expense_id", raw))
     edits = mnt.apply_expense_edits(expenses, read_table(spark, root, "expense_edits"))
     deletes = mnt.apply_expense_deletes(expenses, read_table(spark, root, "expense_deletes"))
     events = logins.audit_trail(registered.outcomes, attempts, added, new_rows,
@@ -501,7 +501,7 @@ def stream_ingest_expenses(spark: SparkSession, root: str, work: str | None = No
     """Stream the add-expense feed into a ledger extension and quarantine; return the outcomes."""
     expenses, _, _ = load_ledger(spark, root)
     work = work or new_work_dir(spark, "stream-ingest")
-    base = mnt.max_id(expenses, "expense_id")
+    base = mnt.id_offset(expenses, "expense_id", read_table(spark, root, "raw_expenses"))
     streams.start_ingest(read_stream(spark, root, "raw_expenses", max_files_per_trigger=1), base, work,
                          f"{work}/checkpoint")
     return streams.ingest_outcomes(spark, work)

@@ -37,12 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or a directory already given to
-    ``setCheckpointDir``). When neither is set, a folder under the SQL
-    warehouse location is registered, since that location is shared by the
-    whole cluster as well.
+    ``setCheckpointDir``). When neither is set, a local session uses a folder
+    under its SQL warehouse; on a cluster that is an error, since the default
+    warehouse is a folder that only one machine can read.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_spendspark_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

@@ -19,10 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendspark.functions.dates import month_key
-from spendspark.sources.tables import EXPENSE_COLUMNS, SCHEMAS
-
-VERSIONS = "_versions"
-
+from spendspark.sources.tables import EXPENSE_COLUMNS, SCHEMAS, VERSIONS
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet to the new folder ``path``; an existing folder is an error."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +53,10 @@ SCHEMAS: dict[str, T.StructType] = {
 EXPENSE_COLUMNS = [f.name for f in SCHEMAS["expenses"].fields]
 
 
+#: Name of the log of published versions in a table's folder.
+VERSIONS = "_versions"
+
+
 class SchemaMismatch(ValueError):
     """A stored table's columns differ from the declared schema."""
 
@@ -73,15 +78,43 @@ def check_schema(found: T.StructType, name: str, declared: T.StructType | None =
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def published_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the latest version of table ``name`` published under ``root``; None if there is none."""
+    log = f"{table_folder(root, name)}/{VERSIONS}"
+    try:
+        latest = spark.read.schema("published_ns long, version string").parquet(log).orderBy(F.desc("published_ns")).first()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return latest and f"{table_folder(root, name)}/{latest['version']}"
+
+
+def table_folder(root: str, name: str) -> str:
+    """Folder under ``root`` that holds the published versions of table ``name``."""
+    return f"{root}/{name}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
 
     The stored schema (from the Parquet footers; no data is scanned) is
     compared with the declaration, so a type change fails here instead of
     surfacing as silently cast values. The same read then serves the data,
-    so a large folder is listed once.
+    so a large folder is listed once. A version that an earlier run published
+    under ``root`` comes before the plain table, so the next run goes on from it.
     """
-    df = spark.read.parquet(table_path(root, name))
+    return read_stored(spark, table_path(root, name), name) if (path := published_path(spark, root, name)) is None \
+        else read_version(spark, path, name)
+
+
+def read_version(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A version written by this library, in the declared column order; its folders by month can be pruned."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(*[f.name for f in SCHEMAS[name].fields])
+
+
+def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    df = spark.read.parquet(path)
     check_schema(df.schema, name)
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
@@ -90,10 +123,15 @@ def load_ledger(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
     """The typed ``(expenses, users, budgets)`` tables under ``root``.
 
     ``year_month`` of every expense is recomputed from ``expense_date``, so a
-    wrongly stored month key can never move a row to another month. Nothing
-    is filtered, merged or deduplicated.
+    wrongly stored month key can never move a row to another month. Published
+    versions were written that way and keep theirs, by which whole months are
+    skipped. Nothing is filtered, merged or deduplicated.
     """
     users = read_table(spark, root, "users")
     budgets = read_table(spark, root, "budgets")
-    expenses = read_table(spark, root, "expenses").withColumn("year_month", month_key(F.col("expense_date")))
+    published = published_path(spark, root, "expenses")
+    if published:
+        return read_version(spark, published, "expenses"), users, budgets
+    expenses = read_stored(spark, table_path(root, "expenses"), "expenses").withColumn(
+        "year_month", month_key(F.col("expense_date")))
     return expenses, users, budgets

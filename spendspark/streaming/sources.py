@@ -60,9 +60,6 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     full = T.StructType(list(schema.fields))
     if BATCH not in full.fieldNames():
         full = full.add(BATCH, "long")
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" not in local and not os.path.isdir(local):
-        return spark.createDataFrame([], full)
     try:
         df = spark.read.schema(full).parquet(root)
     except Exception as err:  # an empty or not yet created folder

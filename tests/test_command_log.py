@@ -47,7 +47,7 @@ def _tables(spark):
 
 def test_edits_and_deletes_follow_arrival(spark):
     users, expenses, budgets = _tables(spark)
-    new_id = 100 + 10
+    new_id = 101  # the first above all ids in use
     feeds = _feeds(
         spark,
         raw=[(10, 1, TS, "2026-06-10", "Travel", "300", "Train", "UPI")],

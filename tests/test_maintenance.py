@@ -202,7 +202,8 @@ def test_profile_updates_follow_rules(spark, scale):
 def test_ingest_appends_accepted_posts(spark, scale):
     raw = {r["seq"]: r for r in _table(scale, "raw_expenses")}
     e, _, _ = load_ledger(spark, data_root(scale))
-    base = max(r["expense_id"] for r in _table(scale, "expenses"))
+    first_seq = min(r["seq"] for r in _table(scale, "raw_expenses"))
+    base = max(0, max(r["expense_id"] for r in _table(scale, "expenses")) + 1 - first_seq)
     result = mnt.ingest_expenses(e, read_table(spark, data_root(scale), "raw_expenses"))
     out = {r["seq"]: r for r in result.outcomes.collect()}
     assert set(out) == set(raw)
