@@ -39,6 +39,8 @@ class RankQueue:
     aren't zero, so the next rank is two find-first-set steps away.
     """
 
+    __slots__ = ("top", "words", "buckets")
+
     def __init__(self) -> None:
         self.top, self.words, self.buckets = 0, {}, {}
 
@@ -56,10 +58,11 @@ class RankQueue:
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
         rank = word << 8 | (bits & -bits).bit_length() - 1
-        place = heapq.heappop(self.buckets[rank])
-        if not self.buckets[rank]:
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
+        bucket = self.buckets[rank]
+        place = heapq.heappop(bucket) if len(bucket) > 1 else bucket.pop()
+        if not bucket:
+            self.words[word] = bits = bits & (bits - 1)
+            if not bits:
                 self.top &= self.top - 1
         return rank, place
 
@@ -118,7 +121,11 @@ class Encoder:
         return b"".join(found)
 
     def encode_chunk(self, chunk: str) -> bytes:
-        ids = array("I", (i for piece in PRE_TOKEN.findall(chunk) for i in merge(piece.encode(), self.ranks))).tobytes()
+        pieces = PRE_TOKEN.findall(chunk)
+        if len(pieces) == 1:
+            ids = array("I", merge(chunk.encode(), self.ranks)).tobytes()
+        else:  # most pre-tokens are chunks elsewhere
+            ids = b"".join([self.known.get(piece) or self.encode_chunk(piece) for piece in pieces])
         if len(chunk) <= LONGEST:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
