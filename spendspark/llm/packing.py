@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,17 +19,14 @@ from spendspark.llm.tasks import read_bytes, stored, tokenizer_file
 #: Pieces that one group packs among themselves. Larger groups hardly fill sequences better.
 GROUP = 16_384
 #: Words remembered by a worker, and the longest one worth remembering.
-REMEMBERED, LONGEST = 600_000, 48
-#: What the vocabulary's tokenizer splits words into, for texts that its normalizer only lower-cases.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-PLAIN = re.compile(r"[\x21-\xff]*")
+REMEMBERED, LONGEST = 1_000_000, 48
 
 
 class WordTokenizer:
     """Token ids of words, for a tokenizer that drops white space and joins nothing over it.
 
-    Words repeat, so each is split once and its parts, lower-cased, are encoded
-    once; the parts that a batch of texts brings anew are encoded together.
+    Words repeat, so each is encoded once; those that a batch of texts brings anew
+    are encoded together.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -39,25 +34,33 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
-        for known in (self.words, self.parts):
-            if len(known) > REMEMBERED:
-                known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {w: PIECE.findall(w.lower()) if PLAIN.fullmatch(w) else [w]
-               for w in {w for words in split for w in words} if w not in self.words}
-        parts = list({p for found in new.values() for p in found if p not in self.parts})
-        for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.parts[part] = array("I", encoding.ids).tobytes()
-        for word, found in new.items():
-            self.words[word] = b"".join([self.parts[p] for p in found])
-        ids = [b"".join([self.words[w] for w in words]) for words in split]
-        for known in (self.words, self.parts):
-            for long in [w for w in (new if known is self.words else parts) if len(w) > LONGEST]:
-                del known[long]
+        if not len(texts):
+            return []
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        distinct = words.flatten().dictionary_encode()
+        found = self.look_up(distinct.dictionary.to_pylist())
+        ids, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = distinct.indices.to_numpy()
+        ends = np.cumsum(sizes[word])
+        starts = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
+        ids = ids[np.arange(ends[-1]) + np.repeat(starts, sizes[word])].tobytes()
+        bounds = 4 * np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word, encoding those that are new."""
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        new = [w for w in words if w not in self.words]
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.words[word] = array("I", encoding.ids).tobytes()
+        ids = [self.words[w] for w in words]
+        for word in new:
+            if len(word) > LONGEST:
+                del self.words[word]
         return ids
 
 
@@ -75,8 +78,8 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(definition.value)
         for whole in batches:
-            for batch in (whole.slice(i, 500) for i in range(0, len(whole), 500)):
-                texts = [ids + end for ids in words.encode([t.as_py() or "" for t in batch.column(1)])]
+            for batch in (whole.slice(i, 2000) for i in range(0, len(whole), 2000)):
+                texts = [ids + end for ids in words.encode(batch.column(1))]
                 cuts = [(row, at) for row, ids in enumerate(texts) for at in range(0, len(ids), 4 * capacity)]
                 pieces = [texts[row][at:at + 4 * capacity] for row, at in cuts]
                 yield pa.RecordBatch.from_arrays([
@@ -105,16 +108,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     names = pieces.columns
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*(f"`{c}`" for c in names)), F.lit(groups)))
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        lengths = frame["length"].fillna(0).to_numpy(np.int64)
+    def run(group: pa.Table) -> pa.Table:
+        lengths = group["length"].fill_null(0).to_numpy().astype(np.int64)
         if len(lengths) and lengths.max() > capacity:
             raise ValueError("a piece is longer than a sequence")
         sequence, offset = best_two_fit(lengths, capacity)
-        return frame.assign(sequence_id=(frame["_group"].to_numpy(np.int64) << 32) + sequence, offset=offset)[
-            [*names, "sequence_id", "offset"]]
+        first = group["_group"][0].as_py() << 32
+        return group.select(names).append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema] + ["sequence_id long", "offset long"]
-    return dealt.groupBy("_group").applyInPandas(run, ", ".join(kinds))
+    return dealt.groupBy("_group").applyInArrow(run, ", ".join(kinds))
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
