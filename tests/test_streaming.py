@@ -56,7 +56,7 @@ def test_stream_ingest_equals_batch_with_redelivery(spark):
     root = data_root("odd")
     raw = read_table(spark, root, "raw_expenses")
     expenses, _, _ = load_ledger(spark, root)
-    base = mnt.max_id(expenses, "expense_id")
+    base = mnt.id_offset(expenses, "expense_id", raw)
     work = tempfile.mkdtemp(prefix="ingest-")
     src = f"{work}/src"
     parts = _split(raw, src, "raw_expenses", "seq", 3)
