@@ -2,25 +2,21 @@
 
 One account may own a large share of the ledger. A window partitioned by
 ``user_id`` would sort and scan that account's rows in a single task, so full
-per-user rankings and running values are computed in blocks instead: the
-rows are cut into contiguous ranges of (group, order) key, a large group
-spans several blocks, each block is handled by its own task, and a small
-table of per-block summaries gives each block its offset within the group.
-
-* :func:`rank_within` cuts a numeric position that never decreases along
-  (user, order) at approximate quantiles, so the block is a pure function of
-  each row: every branch of a plan (and any recomputation after a lost
-  executor) sees the same blocks without a checkpoint.
-* :func:`floored_running_total` reads its blocks in one chain of steps, so
-  Spark's own ``repartitionByRange`` cut serves it directly.
+per-user rankings and running values are computed in pieces instead: the rows
+are cut into contiguous ranges of the group's order, each piece is handled by
+its own task, and a small table of per-piece summaries gives each piece its
+offset within the group.
+
+* :func:`rank_within` cuts by the values of the leading sort columns (a date, a
+  whole amount, a category and date), so a row's piece follows from the row.
+* :func:`floored_running_total` has no such values to cut by and reads its
+  pieces in one chain of steps, so ``repartitionByRange`` serves it directly.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,191 +25,69 @@ from spendspark.functions.orders import columns
 
 BLOCK = "_block"
 POS = "_pos"
-_EPOCH = _dt.date(1970, 1, 1)
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    partitions: int | None = None) -> DataFrame:
+def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """``df`` cut into sorted range blocks, with block id and in-order position columns."""
     spec = [F.col(k) for k in keys] + list(order)
-    n = _partitions(df, partitions)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (df.repartitionByRange(n, *spec)
               .sortWithinPartitions(*spec)
               .withColumn(BLOCK, F.spark_partition_id())
               .withColumn(POS, F.monotonically_increasing_id()))
 
 
-# The position key packs the group key (a whole number) above 28 low bits
-# that follow the sort order. Up to 2**24 groups a double holds it exactly;
-# beyond that rounding only merges neighbouring positions, never reorders them.
-_LOW_BITS = 28
-_GROUP_SCALE = float(2 ** _LOW_BITS)
-# A text first sort column with at most this many distinct values is coded
-# exactly, which lets the next sort column refine the position.
-_MAX_CODES = 1000
-_CODE_BITS = 11
-
+def leading_values(df: DataFrame, spec) -> list[tuple[Column, bool]]:
+    """What rows are cut by for the order ``spec``: (value, descending) pairs that never run against it.
 
-def _unit_image(col: Column, kind: T.DataType) -> Column:
-    """A number in [0, 1) that never decreases as ``col`` increases (ties allowed).
-
-    Dates (and timestamps, by day) map exactly from 1970 to 2059; numbers map
-    through a signed logarithm; text maps through its first two characters.
-    Other types map to 0.
-    """
-    if isinstance(kind, T.DateType):
-        value = F.datediff(col, F.lit(_EPOCH)).cast("double") / F.lit(32768.0)
-    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        value = F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("double") / F.lit(32768.0)
-    elif isinstance(kind, T.NumericType):
-        x = col.cast("double")
-        value = (F.signum(x) * F.log1p(F.abs(x)) + F.lit(64.0)) / F.lit(128.0)
-    elif isinstance(kind, T.StringType):
-        def code(i: int) -> Column:
-            return F.least(F.ascii(F.substring(col, i, 1)), F.lit(127)).cast("double")
-        value = (code(1) * F.lit(128.0) + code(2)) / F.lit(16384.0)
-    else:
-        value = F.lit(0.0)
-    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0)), F.lit(1.0 - 2.0 ** -30))
-
-
-def _sort_bucket(col: Column, kind: T.DataType, desc: bool, bits: int) -> Column:
-    """``col`` quantised to ``bits`` bits, never decreasing along its sort direction."""
-    top = float(2 ** bits - 1)
-    q = F.floor(_unit_image(col, kind) * F.lit(float(2 ** bits))).cast("double")
-    return F.lit(top) - q if desc else q
-
-
-def _exact_text_code(df: DataFrame, name: str, desc: bool) -> Column | None:
-    """An exact order code of a low-cardinality text column, or None when it has too many values.
-
-    Reads at most ``_MAX_CODES + 1`` distinct values to the driver. Nulls
-    come first in ascending order, as in Spark's default sort.
-    """
-    values = [r[0] for r in df.select(name).where(F.col(name).isNotNull()).distinct()
-              .limit(_MAX_CODES + 1).collect()]
-    if len(values) > _MAX_CODES:
-        return None
-    ordered = sorted(values, key=lambda v: v.encode("utf-8"))
-    if not ordered:
-        return F.lit(0.0)
-    lookup = F.create_map(*[x for i, v in enumerate(ordered, start=1) for x in (F.lit(v), F.lit(float(i)))])
-    code = F.when(F.col(name).isNull(), F.lit(0.0)).otherwise(lookup[F.col(name)])
-    return F.lit(float(2 ** _CODE_BITS - 1)) - code if desc else code
-
-
-def position_key(df: DataFrame, group: str, spec) -> Column:
-    """A double that never decreases along (``group``, then the order ``spec``).
-
-    The group is a whole number (a user id). The low bits follow the first
-    sort column; only when that column is coded exactly (low-cardinality
-    text) does the second sort column refine them, since a refinement under
-    a merged first value could run backwards. Equal positions only keep rows
-    in the same block, so blocks cut on the position are contiguous ranges
-    of the full order.
+    Text is taken as it is and refined by the next sort column; a number is
+    rounded down to a whole one, and a date stands for itself. Either ends the list.
     """
     kinds = {f.name: f.dataType for f in df.schema.fields}
-    name, desc = spec[0]
-    low = None
-    if isinstance(kinds[name], T.StringType) and len(spec) > 1:
-        code = _exact_text_code(df, name, desc)
-        if code is not None:
-            rest = _LOW_BITS - _CODE_BITS
-            second, second_desc = spec[1]
-            low = code * F.lit(float(2 ** rest)) + _sort_bucket(F.col(second), kinds[second], second_desc, rest)
-    if low is None:
-        low = _sort_bucket(F.col(name), kinds[name], desc, _LOW_BITS)
-    return F.col(group).cast("double") * F.lit(_GROUP_SCALE) + low
-
-
-def block_splits(df: DataFrame, key: Column, blocks: int) -> list[float]:
-    """Increasing cut points of ``key`` for about ``blocks`` similar-sized ranges.
-
-    Approximate quantiles come from one pass with bounded memory; they are
-    computed once and then used as fixed numbers, so every branch of a plan
-    and every retry assigns the same block to a row.
-    """
-    if blocks <= 1:
-        return []
-    probabilities = [i / blocks for i in range(1, blocks)]
-    cuts = df.select(key.alias("_position")).approxQuantile("_position", probabilities, 0.25 / blocks)
-    return sorted(set(cuts))
-
-
-def with_block(df: DataFrame, key: Column, splits: list[float]) -> DataFrame:
-    """Add ``_block``, the index of the range of ``splits`` each row's ``key`` falls in."""
-    positioned = df.withColumn("_position", F.coalesce(key, F.lit(-1.0)))
-    if not splits:
-        return positioned.withColumn(BLOCK, F.lit(0)).drop("_position")
-    bucketizer = Bucketizer(splits=[-float("inf"), *splits, float("inf")], inputCol="_position",
-                            outputCol="_bucket", handleInvalid="keep")
-    return (bucketizer.transform(positioned)
-            .withColumn(BLOCK, F.col("_bucket").cast("int")).drop("_position", "_bucket"))
+    values = []
+    for name, desc in spec:
+        if isinstance(kinds[name], T.StringType):
+            values.append((F.col(name), desc))
+            continue
+        values.append((F.floor(name) if isinstance(kinds[name], T.NumericType) else F.col(name), desc))
+        break
+    return values
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank", blocks: int | None = None,
+def rank_within(df: DataFrame, keys: Sequence[str], spec, name: str = "rank",
                 group_sums: dict[str, str] | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``keys`` group in order ``spec``.
 
-    ``keys`` is a single whole-number group column (a user id); with any
-    other key type every row gets the same position and the result is still
-    exact, computed in one block.
     ``spec`` is a tuple of (column, descending) pairs and must be a total
     order within a group (end it with a unique column). Equals
     ``row_number().over(Window.partitionBy(keys).orderBy(spec))``, without
     sending a large group to one task:
 
-    1. Each row gets a numeric position that never decreases along
-       (group, order) and is cut at approximate quantiles into blocks with
-       ``Bucketizer`` (a binary search in the JVM). The cuts are fixed
-       numbers, so every branch of the plan, and every retry, assigns the
-       same block; ties in the position stay in one block.
-    2. Rows are partitioned by block (the only shuffle of the data) and
-       numbered inside (block, group) by a window that needs no other shuffle.
-    3. Only groups that span several blocks need an offset: at most two per
-       block, so that table is broadcast with a proven size bound.
+    1. Rows are counted per group and :func:`leading_values`, combined before
+       the shuffle. Running sums of these counts say how many rows of the group
+       come before each piece.
+    2. Rows are shuffled once, by group and leading values, numbered there, and
+       joined with those offsets on the same key.
 
     ``group_sums`` maps new column names to columns whose sum over the whole
     group is added to every row of it, computed the same way.
     """
     keys = list(keys)
     sums = dict(group_sums or {})
-    n = blocks or _partitions(df, None)
-    key = position_key(df, keys[0], spec)
-    splits = block_splits(df, key, n)
-    # Range placement on the block id gives each block its own task; where a
-    # sampled bound lands only moves whole blocks, so results do not depend
-    # on it.
-    blocked = with_block(df, key, splits).repartitionByRange(len(splits) + 1, BLOCK)
-    local = Window.partitionBy(BLOCK, *keys)
-    out = blocked.withColumn("_local", F.row_number().over(local.orderBy(*columns(spec))))
-    for col_name, source in sums.items():
-        out = out.withColumn(f"_part_{col_name}", F.sum(source).over(local))
-    per_block = (blocked.groupBy(BLOCK, *keys)
-                        .agg(F.count(F.lit(1)).alias("_n"),
-                             *[F.sum(src).alias(f"_all_{c}") for c, src in sums.items()]))
+    values = leading_values(df, spec)
+    # A struct compares its null fields as equal, so rows without a value stay in the join.
+    pieces = df.withColumn(BLOCK, F.struct(*[value.alias(f"v{i}") for i, (value, _) in enumerate(values)]))
+    order = [F.col(f"{BLOCK}.v{i}").desc() if desc else F.col(f"{BLOCK}.v{i}").asc()
+             for i, (_, desc) in enumerate(values)]
     group = Window.partitionBy(*keys)
-    earlier = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    spanning = (per_block.withColumn("_blocks", F.count(F.lit(1)).over(group))
-                         .where(F.col("_blocks") > 1)
-                         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
-    for col_name in sums:
-        spanning = spanning.withColumn(f"_all_{col_name}", F.sum(f"_all_{col_name}").over(group))
-    edges = spanning.select(BLOCK, *keys, "_before", *[f"_all_{c}" for c in sums])
-    # A group spans several blocks only where a block boundary cuts it, so
-    # ``edges`` has at most two rows per block.
-    out = out.join(F.broadcast(edges), [BLOCK, *keys], "left")
-    out = out.withColumn(name, (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("int"))
-    for col_name in sums:
-        out = out.withColumn(col_name, F.coalesce(f"_all_{col_name}", f"_part_{col_name}"))
-    helpers = [BLOCK, "_local", "_before", *[f"_part_{c}" for c in sums], *[f"_all_{c}" for c in sums]]
-    return out.drop(*helpers).select(*df.columns, name, *sums)
+    earlier = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_n"),
+                                              *[F.sum(source).alias(f"_{c}") for c, source in sums.items()])
+    offsets = counts.select(*keys, BLOCK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                            *[F.sum(f"_{c}").over(group).alias(c) for c in sums])
+    local = Window.partitionBy(*keys, BLOCK).orderBy(*columns(spec))
+    ranked = pieces.withColumn("_local", F.row_number().over(local)).join(offsets, [*keys, BLOCK])
+    return ranked.select(*df.columns, (F.col("_local") + F.col("_before")).cast("int").alias(name), *sums)
 
 
 def floored_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

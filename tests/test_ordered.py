@@ -29,7 +29,7 @@ def test_rank_within_equals_row_number(spark):
         df = spark.createDataFrame(_rows(seed), "id long, user_id long, day int, v int")
         spec = (("day", True), ("id", False))
         order = [F.col("day").desc(), F.col("id").asc()]
-        got = rank_within(df, ["user_id"], spec, blocks=7, group_sums={"total_v": "v"})
+        got = rank_within(df, ["user_id"], spec, group_sums={"total_v": "v"})
         want = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
         want = want.withColumn("total_v", F.sum("v").over(Window.partitionBy("user_id")))
         assert sorted(map(tuple, got.select("id", "rank", "total_v").collect())) == \
@@ -51,7 +51,7 @@ def test_floored_running_total_equals_sequential_fold(spark):
         assert got == want
 
 
-def test_rank_within_every_sort_key_with_many_blocks(spark):
+def test_rank_within_every_sort_key(spark):
     from spendspark.functions.orders import SORT_SPECS, columns
     from spendspark.sources.tables import load_ledger
 
@@ -60,20 +60,27 @@ def test_rank_within_every_sort_key_with_many_blocks(spark):
     expenses, _, _ = load_ledger(spark, data_root("sf0.01"))
     rows = expenses.select("expense_id", "user_id", "expense_date", "amount", "category")
     for by, spec in SORT_SPECS.items():
-        got = rank_within(rows, ["user_id"], spec, blocks=64).select("expense_id", "rank")
+        got = rank_within(rows, ["user_id"], spec).select("expense_id", "rank")
         want = rows.withColumn("w", F.row_number().over(Window.partitionBy("user_id").orderBy(*columns(spec))))
         wrong = got.join(want.select("expense_id", "w"), "expense_id").where(F.col("rank") != F.col("w")).count()
         assert wrong == 0, by
 
 
-def test_a_hot_group_is_split_over_several_blocks(spark):
-    from spendspark.operators.ordered import BLOCK, block_splits, position_key, with_block
-
-    df = spark.createDataFrame(_rows(5, 4000), "id long, user_id long, day int, v int")
-    spec = (("day", True), ("id", False))
-    key = position_key(df, "user_id", spec)
-    blocked = with_block(df, key, block_splits(df, key, 8))
-    per_block = {r[BLOCK]: r["count"] for r in blocked.where("user_id = 1").groupBy(BLOCK).count().collect()}
-    hot_rows = sum(per_block.values())
-    assert len(per_block) >= 3
-    assert max(per_block.values()) < hot_rows / 2
+def test_a_busy_user_with_a_large_id_is_split_over_tasks(spark):
+    busy = 178_283_742_141_405_100
+    df = spark.createDataFrame([(i, busy if u == 1 else u, d, v) for i, u, d, v in _rows(5, 4000)],
+                               "id long, user_id long, day int, v int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = (rank_within(df, ["user_id"], (("day", True), ("id", False))).where(F.col("user_id") == busy)
+                 .groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) >= 3
+    assert max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) * 0.6
+
+
+def test_rows_without_a_value_are_ranked_too(spark):
+    df = spark.createDataFrame([(1, 7, None), (2, 7, 3), (3, 7, None), (4, 7, 5)], "id long, user_id long, day int")
+    ranks = {r["id"]: r["rank"] for r in rank_within(df, ["user_id"], (("day", True), ("id", False))).collect()}
+    assert ranks == {4: 1, 2: 2, 1: 3, 3: 4}
