@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendspark.config import LIMITS
-from spendspark.functions.dates import month_key, month_label, month_of, rows_in_months, shift_month, to_date
+from spendspark.functions.dates import month_bounds, month_key, month_label, month_of, rows_in_months, shift_month, to_date
 from spendspark.functions.money import MONEY, TOTAL, ratio_pct
 
 
@@ -113,6 +113,16 @@ def budget_history(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
     )
 
 
+def budget_history_for_month(expenses: DataFrame, users: DataFrame, budgets: DataFrame, m: str,
+                             months: int = LIMITS.history_months) -> DataFrame:
+    """The budget history ending at month ``m``, with ``rank`` 1 for the oldest month."""
+    end = month_bounds(m)[1]
+    oldest_first = F.array(*[F.lit(x) for x in last_months(end, months)])
+    history = budget_history(expenses, users, budgets, end, months)
+    return history.withColumn("rank", F.array_position(oldest_first, F.col("year_month")).cast("int")).select(
+        "user_id", "year_month", "rank", "month", "budget", "spending", "status", "remaining")
+
+
 def budget_progress(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
                     as_of: _dt.date | str) -> DataFrame:
     """Current-month spending against budget, one row per user."""
@@ -140,6 +150,26 @@ def budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
                        ratio_pct(F.col("spent"), F.col("budget")).alias("pct"))
 
 
+# DuckDB reference for budget_history_for_month with month 2026-01 and six months.
+BUDGET_HISTORY_FOR_MONTH_SQL = """
+WITH months AS (
+  SELECT DATE '2026-01-01' - to_months(6 - i) AS first_day, i AS rank FROM range(1, 7) t(i)
+), explicit AS (
+  SELECT user_id, year_month, max(amount) AS amount FROM budgets GROUP BY ALL
+), spent AS (
+  SELECT user_id, date_trunc('month', expense_date) AS first_day, sum(amount) AS spending FROM expenses GROUP BY ALL
+), r AS (
+  SELECT u.user_id, strftime(m.first_day, '%Y-%m') AS year_month, CAST(m.rank AS INTEGER) AS rank,
+         strftime(m.first_day, '%B %Y') AS month, coalesce(e.amount, u.recurring_budget, 2000) AS budget,
+         coalesce(s.spending, 0) AS spending
+  FROM users u CROSS JOIN months m
+  LEFT JOIN explicit e ON e.user_id = u.user_id AND e.year_month = strftime(m.first_day, '%Y-%m')
+  LEFT JOIN spent s ON s.user_id = u.user_id AND s.first_day = m.first_day
+)
+SELECT *, CASE WHEN spending > budget THEN 'Over Budget' WHEN spending * 10 > budget * 9 THEN 'Near Limit'
+               ELSE 'On Track' END AS status, budget - spending AS remaining FROM r
+"""
+
 # DuckDB reference for budget_history with as_of 2026-06-30 and six months,
 # over views named users, expenses and budgets.
 BUDGET_HISTORY_SQL = """

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendspark.config import LIMITS
 from spendspark.functions.text import strip, strip_sql
 
 
@@ -35,6 +36,37 @@ def resolve_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
     return rows.select("seq", "client_key", user.alias("user_id"), "outcome", F.col("_ident").alias("identifier"))
 
 
+def rate_limited_logins(attempts: DataFrame, users: DataFrame, limit: int = LIMITS.login_limit,
+                        window: str = LIMITS.login_window) -> DataFrame:
+    """Each attempt's outcome where an address may try ``limit`` times in a window: seq, client_key, user_id, outcome.
+
+    Within an address and window, attempts count by time, then ``seq``. Those
+    past the limit are 'blocked' without a look at their password. Only the
+    allowed ones are ranked: Spark cuts the rest before the shuffle, so a
+    flood from one address never meets in one task.
+    """
+    turn = Window.partitionBy("client_key", F.window("attempted_at", window)).orderBy("attempted_at", "seq")
+    allowed = attempts.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= limit).drop("_turn")
+    checked = resolve_logins(allowed, users).select("seq", "user_id", "outcome")
+    return attempts.select("seq", "client_key").join(checked, "seq", "left").select(
+        "seq", "client_key", "user_id", F.coalesce("outcome", F.lit("blocked")).alias("outcome"))
+
+
+def login_security_report(outcomes: DataFrame) -> DataFrame:
+    """Per client address: attempts, what became of them, and the accounts it tried and entered.
+
+    ``outcomes`` comes from :func:`rate_limited_logins`. Rows are first combined
+    per address and account, so accounts are counted without a distinct sort.
+    """
+    names = {"blocked": "blocked", "successes": "success", "wrong_passwords": "wrong_password",
+             "unknown_users": "unknown_user"}
+    per_account = outcomes.groupBy("client_key", "user_id").agg(
+        F.count(F.lit(1)).alias("attempts"), *[F.count_if(F.col("outcome") == o).alias(n) for n, o in names.items()])
+    return per_account.groupBy("client_key").agg(
+        *[F.sum(c).alias(c) for c in ("attempts", *names)], F.count("user_id").alias("accounts_tried"),
+        F.count_if(F.col("user_id").isNotNull() & (F.col("successes") > 0)).alias("accounts_entered"))
+
+
 def _events(df: DataFrame, source: str, level: str, event: str, message) -> DataFrame:
     return df.select(F.lit(source).alias("source"), "seq", F.lit(level).alias("level"),
                      F.lit(event).alias("event"), message.alias("message"))
@@ -77,6 +109,31 @@ def audit_trail(registrations: DataFrame, logins: DataFrame, ingested: DataFrame
     return out
 
 
+# DuckDB reference for login_security_report over the table login_bursts.
+LOGIN_SECURITY_REPORT_SQL = f"""
+WITH a AS (
+  SELECT *, {strip_sql('identifier')} AS ident,
+         row_number() OVER (PARTITION BY client_key, floor(epoch_us(attempted_at) / 900000000)
+                            ORDER BY attempted_at, seq) AS turn
+  FROM login_bursts
+), ids AS (
+  SELECT identifier, arg_min(user_id, pref * 1e19 + user_id) AS matched FROM (
+    SELECT username AS identifier, user_id, 0 AS pref FROM users
+    UNION ALL SELECT email, user_id, 1 FROM users) WHERE identifier IS NOT NULL GROUP BY ALL
+), o AS (
+  SELECT a.client_key, ids.matched,
+         CASE WHEN turn > 5 THEN 'blocked' WHEN ident = '' OR NOT has_password THEN 'missing'
+              WHEN ids.matched IS NULL THEN 'unknown' WHEN NOT password_ok THEN 'wrong' ELSE 'success' END AS outcome
+  FROM a LEFT JOIN ids ON ids.identifier = a.ident
+)
+SELECT client_key, count(*) AS attempts, count(*) FILTER (outcome = 'blocked') AS blocked,
+       count(*) FILTER (outcome = 'success') AS successes, count(*) FILTER (outcome = 'wrong') AS wrong_passwords,
+       count(*) FILTER (outcome = 'unknown') AS unknown_users,
+       count(DISTINCT matched) FILTER (outcome IN ('wrong', 'success')) AS accounts_tried,
+       count(DISTINCT matched) FILTER (outcome = 'success') AS accounts_entered
+FROM o GROUP BY client_key
+"""
+
 # DuckDB reference for resolve_logins.
 RESOLVE_LOGINS_SQL = f"""
 WITH a AS (

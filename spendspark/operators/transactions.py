@@ -162,13 +162,17 @@ def _page_of(rows: DataFrame, by: str, page: int, size: int) -> DataFrame:
     ``page * size`` rows of a user can be shown. They are ranked with a
     row-number window limited to that many rows, which Spark cuts per
     partition before the shuffle; counts and totals come from a separate
-    aggregation that combines map-side. Neither step gives one user's whole
-    ledger to one task.
+    aggregation that combines map-side. Spark makes no such cut above its own
+    threshold, so later pages use the full ranking, which splits a busy user.
+    Neither way gives one user's whole ledger to one task.
     """
     per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
                                            F.sum("amount").cast(TOTAL).alias("total"))
     last_shown = max(page, 1) * size
-    out = top_rows(rows.select(LIST_COLUMNS), sort_order(by), last_shown).join(per_user, "user_id")
+    cut_early = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    ranked = (top_rows(rows.select(LIST_COLUMNS), sort_order(by), last_shown) if last_shown <= cut_early
+              else ranked_rows(rows, by))
+    out = ranked.join(per_user, "user_id")
     pages = _pages(F.col("n"), size)
     p = F.least(F.greatest(F.lit(page), F.lit(1)), pages)
     out = out.withColumn("pages", pages).withColumn("page", p.cast("int"))

@@ -22,7 +22,7 @@ from spendspark.operators import maintenance as mnt
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
 from spendspark.operators import validation as val
-from spendspark.plans import command_log, reports
+from spendspark.plans import command_log, platform, reports
 from spendspark.session import new_work_dir
 from spendspark.sources import sinks
 from spendspark.sources.tables import load_ledger, read_table
@@ -52,6 +52,12 @@ def budget_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months:
     return bud.budget_history(expenses, users, budgets, as_of, months)
 
 
+def budget_history_for_month(spark: SparkSession, root: str, m: str = "2026-01", months: int = 6) -> DataFrame:
+    """Budget against spending for the ``months`` months ending at ``m``, numbered from the oldest."""
+    expenses, users, budgets = load_ledger(spark, root)
+    return bud.budget_history_for_month(expenses, users, budgets, m, months)
+
+
 def budget_progress(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Current-month spending against budget: percentage, capped bar, colour band and remaining amounts."""
     expenses, users, budgets = load_ledger(spark, root)
@@ -440,6 +446,15 @@ def resolve_logins(spark: SparkSession, root: str) -> DataFrame:
     return out.select("seq", "client_key", "user_id", "outcome")
 
 
+def login_security_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What each client address tried, entered and was refused; every post's outcome goes to ``target/outcomes``."""
+    _, users, _ = load_ledger(spark, root)
+    outcomes = logins.rate_limited_logins(read_table(spark, root, "login_bursts"), users)
+    target = target or new_work_dir(spark, "login-report")
+    sinks.publish_table(outcomes, f"{target}/outcomes")
+    return logins.login_security_report(sinks.read_table_version(spark, f"{target}/outcomes"))
+
+
 def audit_trail(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Log events of one batch of sign-ups, logins, adds, edits and deletes, appended to an audit table."""
     expenses, users, _ = load_ledger(spark, root)
@@ -462,6 +477,12 @@ def dashboard_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return reports.dashboard_summary(expenses, users, budgets, as_of)
 
 
+def monthly_platform_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's spenders, total, median, budget keeping and leading category over all users."""
+    expenses, users, budgets = load_ledger(spark, root)
+    return platform.monthly_platform_report(expenses, users, budgets)
+
+
 def month_summary(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataFrame:
     """Each user's month analytics for ``m`` in one row."""
     expenses, users, _ = load_ledger(spark, root)

@@ -48,6 +48,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("email", _S), ("avatar", _S), ("display_name", _S)),
     "login_attempts": _schema(("seq", _L), ("client_key", _S), ("attempted_at", _TS),
                               ("identifier", _S), ("has_password", _B), ("password_ok", _B)),
+    "login_bursts": _schema(("seq", _L), ("client_key", _S), ("attempted_at", _TS),
+                            ("identifier", _S), ("has_password", _B), ("password_ok", _B)),
 }
 
 EXPENSE_COLUMNS = [f.name for f in SCHEMAS["expenses"].fields]

@@ -13,7 +13,7 @@ from spendspark.session import build_session
 
 LEDGER_TABLES = (
     "users", "expenses", "budgets", "raw_expenses", "expense_edits", "expense_deletes",
-    "budget_commands", "budget_adjustments", "registrations", "profile_updates", "login_attempts",
+    "budget_commands", "budget_adjustments", "registrations", "profile_updates", "login_attempts", "login_bursts",
 )
 
 

@@ -36,7 +36,7 @@ def test_sort_keys_match_python(spark, by):
     assert got == want
 
 
-@pytest.mark.parametrize("page", [2, 7])
+@pytest.mark.parametrize("page", [2, 7, 70])
 def test_pages_clamp_per_user(spark, page):
     rows = pq.read_table(f"{data_root('sf0.01')}/expenses.parquet").to_pylist()
     per_user = defaultdict(list)
