@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendspark.config import LIMITS
@@ -150,6 +150,46 @@ def budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
                        ratio_pct(F.col("spent"), F.col("budget")).alias("pct"))
 
 
+#: How many consecutive ids one task adds up at most for a user's month.
+IDS_PER_PIECE = 1_000_000
+
+
+def first_alerts(rows: DataFrame, users: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The expense that first took each user's month to 'warning' or 'danger', in ``expense_id`` order.
+
+    ``rows`` has user_id, year_month, expense_id and amount. Returns user_id,
+    year_month, level, expense_id and ``spent``, the running total after that
+    expense; a jump straight to danger gives no warning, and a budget of 0 or
+    less no alert.
+
+    Running totals are kept per piece of consecutive ids. Budgets meet only the
+    totals of the pieces, and pieces after the danger line are left out.
+    """
+    month = ["user_id", "year_month"]
+    pieces = rows.select(*month, "expense_id", "amount", F.floor(F.col("expense_id") / IDS_PER_PIECE).alias("_piece"))
+    earlier = Window.partitionBy(*month).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    budget = F.coalesce("explicit_amount", "recurring_budget", F.lit(LIMITS.default_budget)).cast(MONEY)
+    starts = (pieces.groupBy(*month, "_piece").agg(F.sum("amount").alias("_sum"))
+                    .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).cast(TOTAL))
+                    .join(explicit_budgets(budgets), month, "left")
+                    .join(users.select("user_id", "recurring_budget"), "user_id", "left")
+                    .select(*month, "_piece", "_before", budget.alias("budget"))
+                    .where((F.col("budget") > 0) & (F.col("_before") < F.col("budget"))))
+    so_far = (Window.partitionBy(*month, "_piece").orderBy("expense_id")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spent = (F.col("_before") + F.sum("amount").over(so_far)).cast(TOTAL)
+    totals = pieces.join(starts, [*month, "_piece"]).withColumn("spent", spent)
+    level = alert_level(F.col("spent"), F.col("budget"))
+    at = F.struct("expense_id", "spent")
+    firsts = totals.groupBy(*month).agg(F.min(F.when(level != "none", at)).alias("_first"),
+                                        F.min(F.when(level == "danger", at)).alias("_danger"))
+    warned = F.col("_danger").isNull() | (F.col("_first.expense_id") < F.col("_danger.expense_id"))
+    alerts = F.array(F.struct(F.lit("warning").alias("level"), F.when(warned, F.col("_first")).alias("at")),
+                     F.struct(F.lit("danger").alias("level"), F.col("_danger").alias("at")))
+    return (firsts.select(*month, F.explode(alerts).alias("a")).where(F.col("a.at").isNotNull())
+                  .select(*month, "a.level", "a.at.expense_id", "a.at.spent"))
+
+
 # DuckDB reference for budget_history_for_month with month 2026-01 and six months.
 BUDGET_HISTORY_FOR_MONTH_SQL = """
 WITH months AS (

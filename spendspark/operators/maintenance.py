@@ -33,7 +33,7 @@ from spendspark.functions.text import blank_to_null, strip
 from spendspark.operators.budgets import explicit_budgets
 from spendspark.operators.lookups import rows_named_by
 from spendspark.operators.ordered import floored_running_total
-from spendspark.operators.validation import (validate_budget_adjustments, validate_budget_sets,
+from spendspark.operators.validation import (MONEY_MAX, validate_budget_adjustments, validate_budget_sets,
                                              validate_expense_edits, validate_expenses, validate_registrations)
 from spendspark.sources.tables import EXPENSE_COLUMNS
 from spendspark.session import checkpoint_root
@@ -135,12 +135,16 @@ def apply_expense_deletes(expenses: DataFrame, deletes: DataFrame) -> Applied:
     return Applied(remaining.select(EXPENSE_COLUMNS), outcomes)
 
 
-def _replace_budgets(budgets: DataFrame, updates: DataFrame) -> DataFrame:
-    """Budgets with ``updates`` (user_id, year_month, new_amount) inserted or replacing old amounts."""
+def replace_budgets(budgets: DataFrame, updates: DataFrame) -> DataFrame:
+    """Budgets with ``updates`` (user_id, year_month, new_amount) inserted or replacing old amounts.
+
+    An amount that additions took past what the column can hold is stored as the largest it can.
+    """
     old = explicit_budgets(budgets)
     out = old.join(updates, ["user_id", "year_month"], "full")
     return out.select("user_id", "year_month",
-                      F.coalesce("new_amount", "explicit_amount").cast(MONEY).alias("amount"))
+                      F.least(F.coalesce("new_amount", "explicit_amount"), F.lit(MONEY_MAX).cast(MONEY))
+                      .cast(MONEY).alias("amount"))
 
 
 def upsert_budgets(budgets: DataFrame, commands: DataFrame) -> Applied:
@@ -149,7 +153,7 @@ def upsert_budgets(budgets: DataFrame, commands: DataFrame) -> Applied:
     latest = (judged.where(F.col("reject_reason").isNull())
                     .groupBy("user_id", "year_month").agg(F.max_by("amount", "seq").alias("new_amount")))
     outcomes = judged.select("seq", "user_id", F.coalesce("reject_reason", F.lit("set")).alias("outcome"))
-    return Applied(_replace_budgets(budgets, latest), outcomes)
+    return Applied(replace_budgets(budgets, latest), outcomes)
 
 
 def set_recurring_budgets(users: DataFrame, commands: DataFrame) -> Applied:
@@ -182,7 +186,7 @@ def adjust_budgets(users: DataFrame, budgets: DataFrame, adjustments: DataFrame)
     final = floored_running_total(steps, ["user_id", "year_month"], [F.col("seq").asc()], "start", "delta")
     updates = final.select("user_id", "year_month", F.col("final").alias("new_amount"))
     outcomes = judged.select("seq", "user_id", F.coalesce("reject_reason", F.lit("applied")).alias("outcome"))
-    return Applied(_replace_budgets(budgets, updates), outcomes)
+    return Applied(replace_budgets(budgets, updates), outcomes)
 
 
 def register_users(users: DataFrame, registrations: DataFrame) -> Applied:

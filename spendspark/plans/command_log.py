@@ -117,9 +117,7 @@ def replay_budgets(users: DataFrame, budgets: DataFrame, commands: DataFrame,
     set_only = last_set.join(finals, ["user_id", "year_month"], "left_anti").select(
         "user_id", "year_month", F.col("_set_amount").alias("new_amount"))
     updates = finals.select("user_id", "year_month", F.col("final").alias("new_amount")).unionByName(set_only)
-    old = explicit_budgets(budgets)
-    table = old.join(updates, ["user_id", "year_month"], "full").select(
-        "user_id", "year_month", F.coalesce("new_amount", "explicit_amount").cast(MONEY).alias("amount"))
+    table = mnt.replace_budgets(budgets, updates)
     adj_out = steps.select("seq", F.when(F.col("_set_seq").isNull() | (F.col("seq") > F.col("_set_seq")), "applied")
                            .otherwise("replaced_by_set").alias("outcome"))
     adj_out = adj_out.unionByName(adjs.where(F.col("reject_reason").isNotNull())

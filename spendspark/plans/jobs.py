@@ -533,8 +533,8 @@ def stream_budget_alerts(spark: SparkSession, root: str, work: str | None = None
     _, users, budgets = load_ledger(spark, root)
     work = work or new_work_dir(spark, "alerts")
     streams.start_budget_alerts(read_stream(spark, root, "expenses", max_files_per_trigger=1), users, budgets,
-                                f"{work}/alerts", f"{work}/checkpoint")
-    return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{work}/alerts")
+                                work, f"{work}/checkpoint")
+    return streams.budget_alerts_table(spark, work)
 
 
 def stream_monthly_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ counts. Instead:
   are counted per micro-batch and summed when read;
 * ingestion de-duplicates redelivered posts against the outcomes already
   committed, not against state;
-* budget alerts keep one small state record per (user, month).
+* budget alerts decide the user months that a micro-batch touches anew.
 
 Every micro-batch output goes to a folder named by its batch id and is
 written with overwrite, so a retried batch never doubles rows; each query
@@ -18,19 +18,14 @@ has its own checkpoint, so a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendspark.config import LIMITS
 from spendspark.functions.dates import month_key
-from spendspark.operators.budgets import explicit_budgets
+from spendspark.operators.budgets import first_alerts
 from spendspark.operators.maintenance import accept_posts
 from spendspark.streaming.sources import BATCH, read_batches, write_batch
 
@@ -149,57 +144,43 @@ def monthly_totals_table(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- budget alerts
 
-LEVELS = ("none", "warning", "danger")
+SPENDING_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("expense_id", T.LongType()),
+    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("year_month", T.StringType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("year_month", T.StringType()),
     T.StructField("level", T.StringType()), T.StructField("expense_id", T.LongType()),
     T.StructField("spent", T.DecimalType(28, 2))])
-ALERT_STATE = T.StructType([T.StructField("spent", T.StringType()), T.StructField("level", T.IntegerType())])
-
-
-def _level(spent: Decimal, budget: Decimal) -> int:
-    if budget <= 0:
-        return 0
-    if spent >= budget:
-        return 2
-    if spent * 10 >= budget * 9:
-        return 1
-    return 0
-
-
-def _raise_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (user, month): add this batch's rows in id order and emit each level reached for the first time."""
-    user_id, year_month = key
-    spent, level = (Decimal(state.get[0]), int(state.get[1])) if state.exists else (Decimal("0"), 0)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("expense_id")
-    out = []
-    for expense_id, amount, budget in zip(rows["expense_id"], rows["amount"], rows["budget"]):
-        spent += Decimal(amount)
-        now = _level(spent, Decimal(budget))
-        if now > level:
-            out.append((user_id, year_month, LEVELS[now], int(expense_id), spent))
-            level = now
-    state.update((str(spent), level))
-    yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
-
-
-def with_month_budget(expenses: DataFrame, users: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Expense rows with their month key and that month's effective budget (a stream-static join)."""
-    rows = expenses.select("expense_id", "user_id", "amount", month_key(F.col("expense_date")).alias("year_month"))
-    rows = (rows.join(explicit_budgets(budgets), ["user_id", "year_month"], "left")
-                .join(users.select("user_id", "recurring_budget"), "user_id", "left"))
-    budget = F.coalesce("explicit_amount", "recurring_budget", F.lit(LIMITS.default_budget)).cast("decimal(18,2)")
-    return rows.select("expense_id", "user_id", "year_month", "amount", budget.alias("budget"))
-
-
-def start_budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFrame, sink: str, checkpoint: str,
+
+
+def start_budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Emit an alert row the first time a user's month reaches warning or danger."""
-    alerts = (with_month_budget(expenses, users, budgets)
-              .groupBy("user_id", "year_month")
-              .applyInPandasWithState(_raise_alerts, ALERT_SCHEMA, ALERT_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-    writer = (alerts.writeStream.format("parquet").option("path", sink)
-                    .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Find the expense that first takes each user's month to warning or danger, in id order.
+
+    Files may arrive in any order, so an expense with a lower id can come after
+    an alert was raised. Each micro-batch therefore stores its rows by month and
+    decides the user months it touches anew over all rows seen so far; months
+    without a new row aren't read. :func:`budget_alerts_table` gives the alerts
+    that stand.
+    """
+    spark = expenses.sparkSession
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.select("user_id", "expense_id", "amount", month_key(F.col("expense_date")).alias("year_month"))
+        write_batch(rows, f"{target}/seen", batch_id, ["year_month"])
+        seen = read_batches(spark, f"{target}/seen", SPENDING_SCHEMA, before=batch_id + 1)
+        touched = seen.where(F.col(BATCH) == batch_id).select("user_id", "year_month").distinct()
+        months = [r[0] for r in touched.select("year_month").distinct().collect()]
+        again = seen.where(F.col("year_month").isin(months)).join(touched, ["user_id", "year_month"], "left_semi")
+        write_batch(first_alerts(again, users, budgets), f"{target}/alerts", batch_id)
+
+    writer = expenses.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait and available_now)
+
+
+def budget_alerts_table(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts of every user's month as its last micro-batch left them."""
+    alerts = read_batches(spark, f"{target}/alerts", ALERT_SCHEMA)
+    latest = F.max(BATCH).over(Window.partitionBy("user_id", "year_month"))
+    return alerts.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest", BATCH)

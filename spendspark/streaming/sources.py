@@ -10,6 +10,7 @@ without a transactional table format.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.parquet(stream_path(table_path(root, name)))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to ``root/batch_id=<id>``.
 
     The folder belongs to that batch of this streaming query alone. Only a
@@ -49,7 +50,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     again, and then replaces its own earlier attempt, which is what keeps a
     retried batch from doubling rows.
     """
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:

@@ -87,3 +87,10 @@ def test_zero_with_an_exponent_and_the_last_month(spark):
     texts = spark.createDataFrame([("0e50",), ("1e-999999999999",), ("-0.00E9",), ("12.5",), ("1e60",), ("x",)], "t string")
     assert [r[0] for r in texts.select(parse_amount(F.col("t"))).collect()] == [0, 0, 0, Decimal("12.5"), None, None]
     assert month_bounds("9999-12") == (dt.date(9999, 12, 1), dt.date(9999, 12, 31))
+
+
+def test_a_budget_stops_at_the_largest_amount_the_column_holds(spark, users):
+    posts = spark.createDataFrame([(i, 1, NOON, "2026-06", "add", "9000000000000000") for i in (1, 2)] +
+                                  [(3, 1, NOON, "2026-05", "add", "5")], SCHEMAS["budget_adjustments"])
+    table = mnt.adjust_budgets(users, spark.createDataFrame([], SCHEMAS["budgets"]), posts).table
+    assert {r.year_month: r.amount for r in table.collect()} == {"2026-06": Decimal("9999999999999999.99"), "2026-05": 2005}

@@ -75,37 +75,34 @@ def test_stream_ingest_equals_batch_with_redelivery(spark):
     assert ledger.count() == want.where("outcome = 'accepted'").count()
 
 
-def _alerts_batch(expenses, users, budgets):
-    """The alert rule over a whole ledger: first row at which each level is newly reached."""
-    rows = streams.with_month_budget(expenses, users, budgets)
-    w = Window.partitionBy("user_id", "year_month").orderBy("expense_id")
-    rows = rows.withColumn("spent", F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                           .cast("decimal(28,2)"))
-    lvl = (F.when(F.col("budget") <= 0, 0).when(F.col("spent") >= F.col("budget"), 2)
-            .when(F.col("spent") * 10 >= F.col("budget") * 9, 1).otherwise(0))
-    rows = rows.withColumn("lvl", lvl).withColumn("prev", F.coalesce(F.max("lvl").over(
-        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    names = F.when(F.col("lvl") == 2, "danger").otherwise("warning")
-    return rows.where(F.col("lvl") > F.col("prev")).select("user_id", "year_month", names.alias("level"),
-                                                          "expense_id", "spent")
-
-
-def test_budget_alerts_stream_equals_batch(spark):
-    root = data_root("sf0.01")
-    expenses, users, budgets = load_ledger(spark, root)
+def _alerts_one_by_one(expenses, users, budgets):
+    """The alert rule applied to one expense after the other."""
+    recurring = {r.user_id: r.recurring_budget for r in users.collect()}
+    explicit = {(r.user_id, r.year_month): r.amount for r in budgets.collect()}
+    spent, levels, out = {}, {}, []
+    for r in sorted(expenses.collect(), key=lambda r: r.expense_id):
+        key = (r.user_id, r.year_month)
+        budget = explicit.get(key, recurring.get(r.user_id))
+        budget = 2000 if budget is None else budget
+        spent[key] = spent.get(key, 0) + r.amount
+        level = 0 if budget <= 0 else 2 if spent[key] >= budget else 1 if spent[key] * 10 >= budget * 9 else 0
+        if level > levels.get(key, 0):
+            levels[key] = level
+            out.append((*key, ("warning", "danger")[level - 1], r.expense_id, spent[key]))
+    return sorted(out)
+
+
+def test_budget_alerts_follow_ids_whatever_file_comes_first(spark, monkeypatch):
+    monkeypatch.setattr("spendspark.operators.budgets.IDS_PER_PIECE", 5000)
+    expenses, users, budgets = load_ledger(spark, data_root("sf0.01"))
     work = tempfile.mkdtemp(prefix="alerts-")
     src = f"{work}/src"
-    parts = _split(expenses, src, "expenses", "expense_id", 3)
-    next(parts)
-    streams.start_budget_alerts(read_stream(spark, src, "expenses", 1), users, budgets, f"{work}/out", f"{work}/ckpt")
-    next(parts)
-    next(parts)
-    streams.start_budget_alerts(read_stream(spark, src, "expenses", 1), users, budgets, f"{work}/out", f"{work}/ckpt")
-    got = spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{work}/out")
-    cols = ["user_id", "year_month", "level", "expense_id", "spent"]
-    want = _alerts_batch(expenses, users, budgets)
-    assert _rows(got, cols) == _rows(want, cols)
-    assert got.count() == got.select("user_id", "year_month", "level").distinct().count()
+    # Files cut by date, so ids come out of order within a month of backdated rows, and the last days first.
+    for days in ("day(expense_date) > 20", "day(expense_date) <= 10", "day(expense_date) between 11 and 20"):
+        expenses.where(days).coalesce(1).write.mode("append").parquet(table_path(src, "expenses"))
+        streams.start_budget_alerts(read_stream(spark, src, "expenses", 1), users, budgets, f"{work}/out", f"{work}/ckpt")
+    got = streams.budget_alerts_table(spark, f"{work}/out")
+    assert _rows(got, ["user_id", "year_month", "level", "expense_id", "spent"]) == _alerts_one_by_one(expenses, users, budgets)
 
 
 def test_monthly_totals_stream_equals_batch(spark):
