@@ -24,7 +24,7 @@ from spendspark.operators import trends
 from spendspark.operators import validation as val
 from spendspark.plans import command_log, platform, reports
 from spendspark.session import new_work_dir
-from spendspark.sources import sinks
+from spendspark.sources import imports, sinks
 from spendspark.sources.tables import load_ledger, read_table
 from spendspark.streaming import jobs as streams
 from spendspark.streaming.sources import read_stream
@@ -511,6 +511,17 @@ def export_transactions_csv(spark: SparkSession, root: str, filters: tx.Filters
     return lines
 
 
+def import_transactions_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write every user's CSV file and rebuild typed rows from the files; malformed records go to ``target/quarantine``."""
+    target = target or new_work_dir(spark, "csv-import")
+    export_transactions_csv(spark, root, target=target)
+    records = imports.read_transaction_files(spark, f"{target}/transactions")
+    sinks.publish_table(records, f"{target}/records")
+    rows, rejects = imports.typed_transactions(sinks.read_table_version(spark, f"{target}/records"))
+    sinks.publish_table(rejects, f"{target}/quarantine")
+    return rows
+
+
 def login_rate_breaches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream login attempts into 15-minute window counts; return attempts and blocked counts."""
     work = work or new_work_dir(spark, "logins")
@@ -519,15 +530,21 @@ def login_rate_breaches(spark: SparkSession, root: str, work: str | None = None)
 
 
 def stream_ingest_expenses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Stream the add-expense feed into a ledger extension and quarantine; return the outcomes."""
-    expenses, _, _ = load_ledger(spark, root)
+    """Stream the add-expense feed into the ledger under ``work`` and a quarantine; return the outcomes."""
     work = work or new_work_dir(spark, "stream-ingest")
-    base = mnt.id_offset(expenses, "expense_id", read_table(spark, root, "raw_expenses"))
-    streams.start_ingest(read_stream(spark, root, "raw_expenses", max_files_per_trigger=1), base, work,
-                         f"{work}/checkpoint")
+    ledger, offset = streams.open_ledger(spark, root, work)
+    streams.start_ingest(read_stream(spark, root, "raw_expenses", max_files_per_trigger=1), offset, work,
+                         f"{work}/checkpoint", ledger)
     return streams.ingest_outcomes(spark, work)
 
 
+def live_dashboard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work: str | None = None) -> DataFrame:
+    """Stream the add-expense feed into the ledger under ``work``; return the dashboard rows it keeps current."""
+    work = work or new_work_dir(spark, "live")
+    streams.start_dashboard(spark, root, work, as_of, read_stream(spark, root, "raw_expenses", max_files_per_trigger=1))
+    return streams.dashboard_table(spark, work)
+
+
 def stream_budget_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the ledger's inserts and emit first-time warning and danger alerts per user and month."""
     _, users, budgets = load_ledger(spark, root)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +81,20 @@ def check_schema(found: T.StructType, name: str, declared: T.StructType | None =
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the latest version of table ``name`` published under ``root``; None if there is none."""
-    log = f"{table_folder(root, name)}/{VERSIONS}"
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet folder ``path``, or None while nothing has been written there."""
     try:
-        latest = spark.read.schema("published_ns long, version string").parquet(log).orderBy(F.desc("published_ns")).first()
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def published_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the latest version of table ``name`` published under ``root``; None if there is none."""
+    log = read_if_written(spark, f"{table_folder(root, name)}/{VERSIONS}", "published_ns long, version string")
+    latest = log and log.orderBy(F.desc("published_ns")).first()
     return latest and f"{table_folder(root, name)}/{latest['version']}"
 
 
@@ -115,9 +121,22 @@ def read_version(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path).select(*[f.name for f in SCHEMAS[name].fields])
 
 
+def additions_path(version: str) -> str:
+    """Folder of the expenses that a stream has added to the ledger version at path ``version``."""
+    return f"{version}-added"
+
+
 def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table written elsewhere. Every file's columns are compared, by tasks, where there are several files."""
     df = spark.read.parquet(path)
     check_schema(df.schema, name)
+    if len(df.inputFiles()) > 1:
+        try:
+            check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, name)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" in str(error):
+                raise SchemaMismatch(f"table {name}: its files differ in their columns") from error
+            raise
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
@@ -127,13 +146,16 @@ def load_ledger(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
     ``year_month`` of every expense is recomputed from ``expense_date``, so a
     wrongly stored month key can never move a row to another month. Published
     versions were written that way and keep theirs, by which whole months are
-    skipped. Nothing is filtered, merged or deduplicated.
+    skipped. Expenses that a stream has added to the version since are part of the
+    ledger. Nothing is filtered, merged or deduplicated.
     """
     users = read_table(spark, root, "users")
     budgets = read_table(spark, root, "budgets")
     published = published_path(spark, root, "expenses")
     if published:
-        return read_version(spark, published, "expenses"), users, budgets
+        ledger = read_version(spark, published, "expenses")
+        added = read_if_written(spark, additions_path(published), SCHEMAS["expenses"])
+        return ledger if added is None else ledger.unionByName(added.select(EXPENSE_COLUMNS)), users, budgets
     expenses = read_stored(spark, table_path(root, "expenses"), "expenses").withColumn(
         "year_month", month_key(F.col("expense_date")))
     return expenses, users, budgets

@@ -18,7 +18,9 @@ has its own checkpoint, so a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,8 +28,16 @@ from pyspark.sql.streaming import StreamingQuery
 from spendspark.config import LIMITS
 from spendspark.functions.dates import month_key
 from spendspark.operators.budgets import first_alerts
-from spendspark.operators.maintenance import accept_posts
-from spendspark.streaming.sources import BATCH, read_batches, write_batch
+from spendspark.operators.maintenance import accept_posts, id_offset
+from spendspark.plans.reports import dashboard_summary
+from spendspark.sources import sinks
+from spendspark.sources.tables import (additions_path, load_ledger, published_path, read_if_written, read_table,
+                                       table_folder)
+from spendspark.streaming.sources import BATCH, latest_per_key, read_batches, write_batch
+
+
+#: Batch id of rows written before the first micro-batch.
+BEFORE_ALL = -1
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -73,10 +83,33 @@ INGEST_OUTCOME_SCHEMA = T.StructType([
     T.StructField("outcome", T.StringType()), T.StructField("expense_id", T.LongType())])
 
 
-def start_ingest(raw: DataFrame, base_id: int, target: str, checkpoint: str,
+def open_ledger(spark: SparkSession, root: str, target: str) -> tuple[str, int]:
+    """Where a stream adds expenses to the ledger under ``target``, and the offset of their ids.
+
+    The first start publishes the tables of ``root`` under ``target`` unless a version is there, and
+    stores the offset, so that a restart gives every post the id it had. No maintenance job may publish a
+    new version under ``target`` while the stream runs.
+    """
+    if published_path(spark, target, "expenses") is None:
+        expenses, users, budgets = load_ledger(spark, root)
+        sinks.publish_table(users, table_folder(target, "users"))
+        sinks.publish_table(budgets, table_folder(target, "budgets"))
+        sinks.publish_ledger_version(expenses, table_folder(target, "expenses"))
+    stored = f"{target}/id_offset"
+    kept = read_if_written(spark, stored, "id_offset long")
+    offset = kept and kept.first()
+    if not offset:
+        found = id_offset(load_ledger(spark, target)[0], "expense_id", read_table(spark, root, "raw_expenses"))
+        spark.createDataFrame([(found,)], "id_offset long").write.mode("append").parquet(stored)
+    return additions_path(published_path(spark, target, "expenses")), offset[0] if offset else found
+
+
+def start_ingest(raw: DataFrame, base_id: int, target: str, checkpoint: str, ledger: str | None = None,
+                 after_batch: Callable[[DataFrame, int], None] | None = None,
                  available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Validate raw expense posts continuously; accepted rows go to ``target/ledger``.
+    """Validate raw expense posts continuously; accepted rows go to ``ledger`` (default: ``target/ledger``).
 
+    ``after_batch`` is called with each micro-batch's accepted rows, once they are stored, and its id.
     Rejected posts go to ``target/quarantine`` and every outcome to
     ``target/outcomes``. A ``seq`` already committed by an earlier batch is
     skipped, so redelivered posts add nothing; ids are ``base_id + seq``, the
@@ -97,9 +130,11 @@ def start_ingest(raw: DataFrame, base_id: int, target: str, checkpoint: str,
         fresh = posts.join(seen, "seq", "left_anti").persist()
         try:
             outcomes, new_rows, rejects = accept_posts(fresh, base_id)
-            write_batch(new_rows, f"{target}/ledger", batch_id)
+            write_batch(new_rows, ledger or f"{target}/ledger", batch_id, ["year_month"])
             write_batch(rejects, f"{target}/quarantine", batch_id)
             write_batch(outcomes.sortWithinPartitions("seq"), f"{target}/outcomes", batch_id)
+            if after_batch:
+                after_batch(new_rows, batch_id)
         finally:
             fresh.unpersist()
 
@@ -113,6 +148,33 @@ def ingest_outcomes(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, f"{target}/outcomes", INGEST_OUTCOME_SCHEMA).drop(BATCH)
 
 
+# ---------------------------------------------------------------- dashboard
+
+
+def start_dashboard(spark: SparkSession, root: str, target: str, as_of, raw: DataFrame,
+                    available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Ingest expense posts into the ledger under ``target`` and keep every user's dashboard row current.
+
+    Each start writes all rows once; after that, a micro-batch computes only those of the users it added
+    expenses for. Use one ``as_of`` per ``target``. :func:`dashboard_table` reads the rows.
+    """
+    ledger, offset = open_ledger(spark, root, target)
+    sink = f"{target}/dashboard"
+    write_batch(dashboard_summary(*load_ledger(spark, target), as_of), sink, BEFORE_ALL)
+
+    def refresh(new_rows: DataFrame, batch_id: int) -> None:
+        touched = new_rows.select("user_id").distinct()
+        tables = [table.join(touched, "user_id", "left_semi") for table in load_ledger(spark, target)]
+        write_batch(dashboard_summary(*tables, as_of), sink, batch_id)
+
+    return start_ingest(raw, offset, target, f"{target}/checkpoint", ledger, refresh, available_now, wait)
+
+
+def dashboard_table(spark: SparkSession, target: str) -> DataFrame:
+    """Every user's dashboard row as last written."""
+    return latest_per_key(spark.read.parquet(f"{target}/dashboard"), ["user_id"])
+
+
 # ---------------------------------------------------------------- monthly totals
 
 TOTALS_SCHEMA = T.StructType([
@@ -137,9 +199,7 @@ def start_monthly_totals(expenses: DataFrame, sink: str, checkpoint: str,
 
 def monthly_totals_table(spark: SparkSession, sink: str) -> DataFrame:
     """The latest total of every (user, month) over all committed batches."""
-    updates = read_batches(spark, sink, TOTALS_SCHEMA)
-    w = Window.partitionBy("user_id", "year_month").orderBy(F.desc(BATCH))
-    return updates.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", BATCH)
+    return latest_per_key(read_batches(spark, sink, TOTALS_SCHEMA), ["user_id", "year_month"])
 
 
 # ---------------------------------------------------------------- budget alerts
@@ -181,6 +241,4 @@ def start_budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFram
 
 def budget_alerts_table(spark: SparkSession, target: str) -> DataFrame:
     """The alerts of every user's month as its last micro-batch left them."""
-    alerts = read_batches(spark, f"{target}/alerts", ALERT_SCHEMA)
-    latest = F.max(BATCH).over(Window.partitionBy("user_id", "year_month"))
-    return alerts.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest", BATCH)
+    return latest_per_key(read_batches(spark, f"{target}/alerts", ALERT_SCHEMA), ["user_id", "year_month"])

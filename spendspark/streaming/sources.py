@@ -12,11 +12,11 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendspark.sources.tables import SCHEMAS, table_path
+from spendspark.sources.tables import SCHEMAS, read_if_written, table_path
 
 BATCH = "batch_id"
 
@@ -53,6 +53,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/{BATCH}={batch_id}")
 
 
+def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that the last micro-batch to write them left for each of ``keys``."""
+    latest = F.max(BATCH).over(Window.partitionBy(*keys))
+    return batches.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest", BATCH)
+
+
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """All committed batch outputs under ``root`` (those below ``before`` if given).
 
@@ -61,10 +67,7 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     full = T.StructType(list(schema.fields))
     if BATCH not in full.fieldNames():
         full = full.add(BATCH, "long")
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except Exception as err:  # an empty or not yet created folder
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    df = read_if_written(spark, root, full)
+    if df is None:
+        return spark.createDataFrame([], full)
     return df if before is None else df.where(F.col(BATCH) < before)

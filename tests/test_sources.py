@@ -45,3 +45,32 @@ def test_month_key_is_recomputed_and_rows_are_kept(spark):
     expenses, _, _ = load_ledger(spark, root)
     got = {r["expense_id"]: (r["year_month"], r["description"], r["payment_method"]) for r in expenses.collect()}
     assert got == {1: ("2026-06", None, None), 2: ("2026-06", None, None), 3: ("2021-01", "  padded ", "")}
+
+
+def test_csv_records_keep_every_character_and_bad_ones_are_set_aside(spark, tmp_path):
+    from spendspark.sources import imports
+
+    # Made-up file: line breaks, quotes, backslashes and padding in descriptions, then damaged records.
+    texts = ["  two\nlines\r\nand \"\"quotes\"\", commas ", "back\\slash\\", "", "#\t", "\rx"]
+    good = [f'2026-06-0{i + 1},Food,"{t}",{m},{i}.50' for i, (t, m) in enumerate(zip(texts, ["Cash", "N/A"] * 3))]
+    bad = ['2026-02-30,Food,"x",Cash,1.00', '2026-06-01,Food,"x",Cash', '2026-06-01,Food,"x",Cash,1.00,more',
+           '2026-06-01,Food,"x",Cash,abc']
+    folder = tmp_path / "user_id=7"
+    folder.mkdir()
+    header = "Date,Category,Description,Payment Method,Amount"
+    (folder / "part.txt").write_bytes("\n".join([header, *good[:2], *bad, *good[2:], ""]).encode())
+    imports.read_transaction_files(spark, str(tmp_path)).write.parquet(f"{tmp_path}-records")
+    rows, rejects = imports.typed_transactions(spark.read.parquet(f"{tmp_path}-records"))
+    got = sorted((r.rank, r.description, r.payment_method) for r in rows.collect())
+    plain = [t.replace('""', '"') for t in texts]
+    assert got == [(1, plain[0], "Cash"), (2, plain[1], None), (7, plain[2], "Cash"), (8, plain[3], None), (9, plain[4], "Cash")]
+    assert sorted(r["rank"] for r in rejects.collect()) == [3, 4, 5, 6]
+
+
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    path = table_path(str(tmp_path), "budgets")
+    for i, kind in enumerate(("long", "int")):
+        spark.range(3).selectExpr(f"cast(id as {kind}) user_id", "'2026-06' year_month", "cast(1 as decimal(18,2)) amount") \
+            .coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "budgets")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendspark.operators import maintenance as mnt
+from spendspark.plans.reports import dashboard_summary
 from spendspark.sources.tables import load_ledger, read_table, table_path
 from spendspark.streaming import jobs as streams
 from spendspark.streaming.sources import read_stream
@@ -143,3 +143,26 @@ def test_login_windows_block_attempts_past_the_limit(spark):
     got = sorted((r["window_start"].minute, r["attempts"], r["blocked"])
                  for r in streams.login_breaches(spark, f"{work}/out").collect())
     assert got == [(0, 8, 3), (15, 1, 0)]
+
+
+def test_dashboard_stays_current_over_restarts_and_redelivery(spark):
+    root = data_root("odd")
+    raw = read_table(spark, root, "raw_expenses")
+    expenses, users, budgets = load_ledger(spark, root)
+    work = tempfile.mkdtemp(prefix="live-")
+    src = f"{work}/src"
+    for table in ("users", "expenses", "budgets"):
+        read_table(spark, root, table).write.parquet(table_path(src, table))
+    parts = _split(raw, src, "raw_expenses", "seq", 3)
+    next(parts)
+    next(parts)
+    streams.start_dashboard(spark, src, f"{work}/out", "2026-06-30", read_stream(spark, src, "raw_expenses", 1))
+    next(parts)
+    raw.orderBy("seq").limit(50).coalesce(1).write.mode("append").parquet(table_path(src, "raw_expenses"))
+    streams.start_dashboard(spark, src, f"{work}/out", "2026-06-30", read_stream(spark, src, "raw_expenses", 1))
+    grown = mnt.ingest_expenses(expenses, raw).table
+    stored = load_ledger(spark, f"{work}/out")[0]
+    assert _rows(stored, ["expense_id", "amount"]) == _rows(grown, ["expense_id", "amount"])
+    want = dashboard_summary(grown, users, budgets, "2026-06-30")
+    got = streams.dashboard_table(spark, f"{work}/out")
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
