@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from spendspark.llm.tasks import read_bytes, stored, tokenizer_file
 
 UNKNOWN = "und"
-#: Runs of letters; longer ones, as in scripts without spaces, are taken in several parts.
+#: Runs of letters (and of signs like ², which count as no text by themselves); longer ones, as in scripts without spaces, are taken in several parts.
 WORD = re.compile(r"[^\W\d_]{1,32}")
 START = chr(0x2581)  # marks the beginning of a word in the vocabulary
 LONGEST_PIECE = 12
@@ -159,7 +160,7 @@ def identify(docs: DataFrame, train: Column, pieces_file: str | None = None, id_
                 known.update(zip(new, range(len(known), len(known) + len(new))))
                 scores = np.vstack([scores, lattice.log_likelihood(new, table)]) if new else scores
                 for words in split:
-                    if not words or not langs:
+                    if not langs or not any(map(str.isalpha, chain.from_iterable(words))):
                         found.append((UNKNOWN, 0.0))
                         continue
                     total = scores[[known[word] for word in words]].sum(0)
