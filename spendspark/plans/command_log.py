@@ -13,13 +13,16 @@ the order where one post's effect depends on another's:
   the stored row, else the recurring budget in force at that moment (the
   latest recurring set before it, found as an as-of lookup with a window),
   else the default; every step floors at zero;
-* users: sign-ups are decided as one-by-one handling would, then each
-  user's latest profile post applies against the accounts that exist after
-  the sign-ups, then recurring budgets take the latest valid recurring set.
+* users: sign-ups and profile posts compete for names and emails in ``seq`` order
+  (:mod:`spendspark.operators.accounts`); recurring budgets take the latest valid
+  recurring set.
+
+So the tables do not depend on how the feeds are cut into runs (:func:`cut_into_runs`).
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -29,9 +32,10 @@ from spendspark.config import ADD_ACTIONS, LIMITS
 from spendspark.functions.dates import month_key
 from spendspark.functions.money import MONEY
 from spendspark.operators import maintenance as mnt
+from spendspark.operators.accounts import replay_account_posts
 from spendspark.operators.budgets import explicit_budgets
 from spendspark.operators.lookups import rows_named_by
-from spendspark.operators.ordered import floored_running_total
+from spendspark.operators.ordered import BLOCK, floored_running_total, in_range_blocks
 from spendspark.operators.validation import validate_budget_adjustments, validate_budget_sets, validate_expense_edits
 from spendspark.sources.tables import EXPENSE_COLUMNS
 
@@ -135,13 +139,36 @@ def apply_command_log(users: DataFrame, expenses: DataFrame, budgets: DataFrame,
     budget_commands, budget_adjustments, registrations, profile_updates) to
     their DataFrames.
     """
-    registered = mnt.register_users(users, feeds["registrations"])
-    profiled = mnt.apply_profile_updates(registered.table, feeds["profile_updates"])
-    recurring = mnt.set_recurring_budgets(profiled.table, feeds["budget_commands"])
+    accounts = replay_account_posts(users, feeds["registrations"], feeds["profile_updates"])
+    recurring = mnt.set_recurring_budgets(accounts.table, feeds["budget_commands"])
     base = mnt.id_offset(expenses, "expense_id", feeds["raw_expenses"])
     ledger, exp_out = replay_expenses(expenses, feeds["raw_expenses"], feeds["expense_edits"],
                                       feeds["expense_deletes"], base)
-    new_budgets, bud_out = replay_budgets(users, budgets, feeds["budget_commands"], feeds["budget_adjustments"])
-    user_out = (_outcomes(registered.outcomes, "registrations")
-                .unionByName(_outcomes(profiled.outcomes, "profile_updates")))
-    return NextVersion(recurring.table, ledger, new_budgets, user_out.unionByName(exp_out).unionByName(bud_out))
+    new_budgets, bud_out = replay_budgets(accounts.table, budgets, feeds["budget_commands"], feeds["budget_adjustments"])
+    return NextVersion(recurring.table, ledger, new_budgets, accounts.outcomes.unionByName(exp_out).unionByName(bud_out))
+
+
+class Batch(NamedTuple):
+    """Consecutive posts of all feeds, by the range of their ``seq``."""
+
+    first: int
+    last: int
+    posts: int
+
+
+def cut_into_runs(feeds: dict[str, DataFrame], runs: int) -> dict[int, Batch]:
+    """The posts of all feeds in ``runs`` consecutive batches of equal size, give or take one post.
+
+    Redelivered copies count once. With N posts, post p (from 1) belongs to run
+    ``(p - 1) * runs // N + 1``; runs without a post are not listed.
+    """
+    seqs = reduce(DataFrame.unionByName, (feed.select("seq") for feed in feeds.values())).distinct()
+    blocks = in_range_blocks(seqs, [], [F.col("seq")]).checkpoint()
+    earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    sizes = blocks.groupBy(BLOCK).agg(F.count("*").alias("n")).select(
+        BLOCK, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(BLOCK).orderBy("seq"))
+    placed = blocks.withColumn("place", place).join(sizes, BLOCK).select("seq", (F.col("before") + F.col("place") - 1).alias("place"))
+    found = placed.groupBy(F.expr(f"place * {runs} div {max(1, blocks.count())}").alias("run")).agg(
+        F.min("seq"), F.max("seq"), F.count("*"))
+    return {run + 1: Batch(*batch) for run, *batch in found.collect()}

@@ -10,6 +10,7 @@ same logic runs over any other source.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from spendspark.operators import validation as val
 from spendspark.plans import command_log, platform, reports
 from spendspark.session import new_work_dir
 from spendspark.sources import imports, sinks
-from spendspark.sources.tables import load_ledger, read_table
+from spendspark.sources.tables import load_ledger, read_if_written, read_table
 from spendspark.streaming import jobs as streams
 from spendspark.streaming.sources import read_stream
 
@@ -568,10 +569,15 @@ FEEDS = ("raw_expenses", "expense_edits", "expense_deletes", "budget_commands",
 
 def apply_command_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replay every feed in arrival order, publish the next users, expenses and budgets; return outcomes."""
-    expenses, users, budgets = load_ledger(spark, root)
     feeds = {name: read_table(spark, root, name) for name in FEEDS}
-    nxt = command_log.apply_command_log(users, expenses, budgets, feeds)
     target = target or new_work_dir(spark, "replay")
+    return _replay(spark, root, feeds, target)
+
+
+def _replay(spark: SparkSession, root: str, feeds: dict[str, DataFrame], target: str) -> DataFrame:
+    """Apply ``feeds`` to the tables under ``root``, publish the next ones under ``target``; return outcomes."""
+    expenses, users, budgets = load_ledger(spark, root)
+    nxt = command_log.apply_command_log(users, expenses, budgets, feeds)
     sinks.publish_table(nxt.users, f"{target}/users")
     sinks.publish_ledger_version(nxt.expenses, f"{target}/expenses")
     sinks.publish_table(nxt.budgets, f"{target}/budgets")
@@ -579,6 +585,42 @@ def apply_command_log(spark: SparkSession, root: str, target: str | None = None)
     return sinks.read_table_version(spark, f"{target}/outcomes")
 
 
+def nightly_ledger_runs(spark: SparkSession, root: str, runs: int = 3, target: str | None = None) -> DataFrame:
+    """Apply all feeds in ``runs`` successive runs, each starting from what the one before published.
+
+    The state after run r is published under ``<target>/run-r``, where
+    ``load_ledger`` finds it, and then noted as finished. Calling this again with the
+    same ``target`` goes on after the last finished run, so a run that stopped half-way
+    leaves no trace. Returns one row per run: the number of posts, and rows and totals of
+    the published tables.
+    """
+    if runs < 1:
+        raise ValueError("runs must be at least 1")
+    feeds = {name: read_table(spark, root, name) for name in FEEDS}
+    batches = command_log.cut_into_runs(feeds, runs)
+    target = target or new_work_dir(spark, "nightly")
+    log = read_if_written(spark, f"{target}/finished", "run int")
+    finished = {row["run"] for row in log.collect()} if log else set()
+    before, states = root, []
+    for run in range(1, runs + 1):
+        batch, after = batches.get(run, command_log.Batch(0, -1, 0)), f"{target}/run-{run}"
+        if run not in finished:
+            _replay(spark, before, {name: feed.where(F.col("seq").between(batch.first, batch.last))
+                                    for name, feed in feeds.items()}, after)
+            spark.createDataFrame([(run,)], "run int").coalesce(1).write.mode("append").parquet(f"{target}/finished")
+        expenses, users, budgets = load_ledger(spark, after)
+        rows = F.count("*")
+        for state in (users.agg(rows.alias("user_rows")),
+                      expenses.agg(rows.alias("expense_rows"), F.sum("amount").alias("expense_total")),
+                      budgets.agg(rows.alias("budget_rows"), F.sum("amount").alias("budget_total"))):
+            states.append(state.select(F.lit(run).alias("run"), F.lit(batch.posts).cast("long").alias("posts"), "*"))
+        before = after
+    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), states).groupBy("run", "posts")
+    total = lambda name: F.coalesce(F.max(name), F.lit(0)).cast("decimal(28,2)").alias(name)
+    return report.agg(*(F.max(name).alias(name) for name in ("user_rows", "expense_rows", "budget_rows")),
+                      total("expense_total"), total("budget_total"))
+
+
 def refresh_user_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Nightly refresh: write dashboard, budget history, trend and month summary tables as of a date.
 
