@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendspark.llm.tasks import read_bytes, stored, tokenizer_file
@@ -91,17 +91,19 @@ def learn(docs: DataFrame, pieces: dict[str, int], docs_per_language: int = 2000
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages, and the probability of each piece (rows) in each of them (columns).
 
-    Expectation-maximisation over the words of at most ``docs_per_language``
-    documents of each language, picked by a hash of their id. Word counts stay
-    in Spark; only sums by piece and language, whose number the vocabulary
+    Expectation-maximisation over the words of about ``docs_per_language``
+    documents of each language, picked by a hash. Word counts stay in Spark; only
+    counts by language and sums by piece and language, whose number the vocabulary
     bounds, come to the driver. Rows with a null text or language are left out.
     """
-    key, lang = F.col(f"`{id_col}`"), F.col(f"`{lang_col}`")
-    labelled = docs.where(lang.isNotNull() & F.col(f"`{text_col}`").isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    picked = labelled.select(key.alias("id"), lang.alias("lang")).withColumn("turn", turn).where(
-        F.col("turn") <= docs_per_language).select("id").distinct()
-    sample = labelled.select(key.alias("id"), lang.alias("lang"), F.col(f"`{text_col}`").alias("text")).join(picked, "id")
+    key, lang, text = (F.col(f"`{c}`") for c in (id_col, lang_col, text_col))
+    labelled = docs.where(lang.isNotNull() & text.isNotNull())
+    sizes = labelled.groupBy(lang.alias("lang")).agg(F.count("*").alias("n")).collect()
+    if not sizes:
+        return [], np.zeros((len(pieces), 0))
+    share = F.create_map(*(F.lit(x) for name, n in sizes for x in (name, int(min(1, docs_per_language / n) * (1 << 30)))))
+    sample = labelled.where(F.pmod(F.xxhash64(key, text), F.lit(1 << 30)) < share[lang]).select(
+        lang.alias("lang"), text.alias("text"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -111,8 +113,8 @@ def learn(docs: DataFrame, pieces: dict[str, int], docs_per_language: int = 2000
     words = stored(sample.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n")), "words")
     langs = sorted(row[0] for row in words.select("lang").distinct().collect())
-    lattice, probability = Lattice(pieces), np.full((len(pieces), len(langs)), 1 / max(1, len(pieces)))
-    for _ in range(steps if langs else 0):
+    lattice, probability = Lattice(pieces), np.full((len(pieces), len(langs)), 1 / len(pieces))
+    for _ in range(steps):
         model = words.sparkSession.sparkContext.broadcast((pieces, lattice.table(probability)))
 
         def expect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
