@@ -184,6 +184,11 @@ def test_texts_without_letters_have_no_language(spark, odd_docs):
     assert {r.lang_pred for r in language.identify(odd_docs, train=F.lit(False)).collect()} == {"und"}
 
 
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ²", None), (2, "hello there", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(docs, train=F.lit(True)).collect()} == {1: "und", 2: "en"}
+
+
 def test_quality_of_held_out_labels(spark, sample):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet"))
