@@ -314,29 +314,40 @@ class Cascade(NamedTuple):
 
 
 def delete_users_cascade(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
-                         user_ids: Sequence[int]) -> Cascade:
+                         user_ids: Sequence[int] | None = None) -> Cascade:
     """The three tables without the given users' rows, and removed/kept counts per table.
 
-    Ids that no user has are ignored, so rows without a user stay.
+    By default every user whose id is divisible by 10 is removed; an empty list
+    removes nobody. Ids that no user has are ignored, so rows without a user stay.
     """
-    ids = [int(i) for i in user_ids]
-    ids = [row[0] for row in users.where(F.col("user_id").isin(ids)).select("user_id").distinct().collect()] if ids else []
-    gone = F.col("user_id").isin(ids) if ids else F.lit(False)
-    keep = ~gone | F.col("user_id").isNull()
+    if user_ids is None:
+        listed = users.where(F.col("user_id") % 10 == 0)
+    else:
+        ids = users.sparkSession.createDataFrame([(int(i),) for i in user_ids], "user_id long")
+        listed = users.join(ids, "user_id", "left_semi")
+    gone = listed.select("user_id").distinct()
 
     def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.sum(F.when(keep, 0).otherwise(1)).alias("rows_removed"),
-                      F.sum(F.when(keep, 1).otherwise(0)).alias("rows_kept")).select(
-            F.lit(name).alias("table_name"), F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed"),
-            F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"))
+        # Rows are counted by user before the join, so a very active user is one row in it.
+        sizes = df.groupBy("user_id").agg(F.count("*").alias("_n")).join(
+            gone.withColumn("_gone", F.lit(True)), "user_id", "left")
+        total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("_n"))), F.lit(0)).cast("bigint")
+        return sizes.agg(total(F.col("_gone").isNotNull()).alias("rows_removed"),
+                         total(F.col("_gone").isNull()).alias("rows_kept")).select(
+            F.lit(name).alias("table_name"), "rows_removed", "rows_kept")
 
     report = counts(users, "users").unionByName(counts(expenses, "expenses")).unionByName(counts(budgets, "budgets"))
-    return Cascade(users.where(keep), expenses.where(keep), budgets.where(keep), report)
-
-
-# DuckDB reference for delete_users_cascade with an empty id list: nothing is removed.
-DELETE_NO_USERS_SQL = """
-SELECT 'users' AS table_name, CAST(0 AS BIGINT) AS rows_removed, count(*) AS rows_kept FROM users
-UNION ALL SELECT 'expenses', 0, count(*) FROM expenses
-UNION ALL SELECT 'budgets', 0, count(*) FROM budgets
+    kept = (df.join(gone, "user_id", "left_anti").select(df.columns) for df in (users, expenses, budgets))
+    return Cascade(*kept, report)
+
+
+# DuckDB reference for delete_users_cascade with its default: the users whose id is divisible by 10.
+DELETE_USERS_CASCADE_SQL = """
+WITH gone AS (SELECT DISTINCT user_id FROM users WHERE user_id % 10 = 0)
+SELECT 'users' AS table_name, count(g.user_id) AS rows_removed, count(*) - count(g.user_id) AS rows_kept
+FROM users t LEFT JOIN gone g ON t.user_id = g.user_id
+UNION ALL SELECT 'expenses', count(g.user_id), count(*) - count(g.user_id)
+FROM expenses t LEFT JOIN gone g ON t.user_id = g.user_id
+UNION ALL SELECT 'budgets', count(g.user_id), count(*) - count(g.user_id)
+FROM budgets t LEFT JOIN gone g ON t.user_id = g.user_id
 """

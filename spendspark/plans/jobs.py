@@ -417,8 +417,11 @@ def apply_profile_updates(spark: SparkSession, root: str, target: str | None = N
         "user_id", "username", "email", "avatar", "display_name")
 
 
-def delete_users_cascade(spark: SparkSession, root: str, user_ids=(), target: str | None = None) -> DataFrame:
-    """Remove the given users with their expenses and budgets; report rows removed and kept."""
+def delete_users_cascade(spark: SparkSession, root: str, user_ids=None, target: str | None = None) -> DataFrame:
+    """Remove the given users with their expenses and budgets; report rows removed and kept.
+
+    By default the users whose id is divisible by 10 go.
+    """
     expenses, users, budgets = load_ledger(spark, root)
     result = mnt.delete_users_cascade(expenses, users, budgets, user_ids)
     target = target or new_work_dir(spark, "cascade")

@@ -10,6 +10,7 @@ import pytest
 
 from spendspark.operators import maintenance as mnt
 from spendspark.plans import jobs
+from spendspark.sources import sinks
 from spendspark.sources.tables import load_ledger, read_table
 
 from .conftest import data_root
@@ -224,3 +225,21 @@ def test_cascade_counts(spark):
     assert report["users"] == (3, u.count() - 3)
     n_e = e.where(e.user_id.isin(ids)).count()
     assert report["expenses"] == (n_e, e.count() - n_e)
+
+
+def test_cascade_removes_every_tenth_user_by_default(spark, tmp_path):
+    root = data_root("sf0.01")
+    tables = dict(zip(("expenses", "users", "budgets"), load_ledger(spark, root)))
+    report = {r["table_name"]: (r["rows_removed"], r["rows_kept"])
+              for r in jobs.delete_users_cascade(spark, root, target=str(tmp_path)).collect()}
+    for name, old in tables.items():
+        read = sinks.read_ledger_version(spark, f"{tmp_path}/{name}") if name == "expenses" else \
+            sinks.read_table_version(spark, f"{tmp_path}/{name}", name)
+        kept = old.where("user_id % 10 <> 0")
+        assert report[name] == (old.count() - kept.count(), kept.count()) and report[name][0] > 0
+        assert read.columns == old.columns and read.exceptAll(kept).isEmpty() and kept.exceptAll(read).isEmpty()
+
+
+def test_cascade_of_an_empty_list_removes_nobody(spark):
+    report = mnt.delete_users_cascade(*load_ledger(spark, data_root("sf0.01")), []).report
+    assert {r["rows_removed"] for r in report.collect()} == {0}
