@@ -28,10 +28,13 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id from each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_distance=4)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document from each group of near duplicates: that of smallest id, or any of those that share it."""
+    # Ids may repeat or be null, so rows are told apart by a number, which is stored to stay the same in every read.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    named = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place"), "text")
+    groups = simhash.near_duplicates(named, id_col="place", shingle=4, max_distance=4)
+    copies = groups.where("place._row <> component_id._row").select("place._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
