@@ -19,7 +19,6 @@ UNKNOWN = "und"
 #: Runs of letters (and of signs like ², which count as no text by themselves); longer ones, as in scripts without spaces, are taken in several parts.
 WORD = re.compile(r"[^\W\d_]{1,32}")
 START = chr(0x2581)  # marks the beginning of a word in the vocabulary
-LONGEST_PIECE = 12
 #: Probability of a letter that the vocabulary doesn't have.
 FLOOR = 1e-8
 REMEMBERED = 1_000_000
@@ -30,7 +29,7 @@ def read_pieces(model: bytes) -> dict[str, int]:
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
     text = {pieces.id_to_piece(i).lower() for i in range(pieces.get_piece_size())
             if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))}
-    return {p: i for i, p in enumerate(sorted(p for p in text if len(p) <= LONGEST_PIECE))}
+    return {p: i for i, p in enumerate(sorted(text))}
 
 
 def words_of(text: str | None) -> list[str]:
@@ -42,6 +41,7 @@ class Lattice:
 
     def __init__(self, pieces: dict[str, int]) -> None:
         self.pieces, self.letter, self.none = pieces, len(pieces), len(pieces) + 1
+        self.longest = max(map(len, pieces), default=1)
 
     def by_length(self, words: list[str]) -> Iterator[tuple[list[int], list[tuple[int, int]], np.ndarray]]:
         """For words of each length: their positions, the spans a piece may take, and the piece at each span."""
@@ -49,7 +49,7 @@ class Lattice:
         for i, word in enumerate(words):
             lengths[len(word) + 1].append(i)
         for n, at in lengths.items():
-            spans = [(i, j) for j in range(1, n + 1) for i in range(max(0, j - LONGEST_PIECE), j)]
+            spans = [(i, j) for j in range(1, n + 1) for i in range(max(0, j - self.longest), j)]
             find, missing = self.pieces.get, [self.letter if j - i == 1 else self.none for i, j in spans]
             yield at, spans, np.array([[find(word[i:j], m) for (i, j), m in zip(spans, missing)]
                                        for word in (START + words[k] for k in at)], np.int32)

@@ -166,6 +166,16 @@ def test_lattice_sums_all_segmentations():
     assert np.isclose(used[4], 2 * 0.1 * 0.15 / want) and np.isclose(used[3], 2 * (1 - 0.1 * 0.15 / want))
 
 
+def test_long_pieces_count_as_segmentations():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        pieces = language.read_pieces(f.read())
+    word = "representations"
+    whole = np.zeros((len(pieces), 1))
+    whole[pieces[language.START + word]] = 0.5
+    lattice = language.Lattice(pieces)
+    assert np.isclose(np.exp(lattice.log_likelihood([word], lattice.table(whole)))[0, 0], 0.5)
+
+
 @pytest.fixture(scope="module")
 def sample(spark):
     return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
