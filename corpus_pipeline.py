@@ -16,9 +16,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; texts without letters go."""
-    found = language.identify(docs, train=F.lit(True))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Documents in a language that the labelled ones have; texts without letters or in other languages go.
+
+    A text without a label is in another language if its log-likelihood per letter is below
+    2.5 times that which 99 % of the labelled documents of the predicted language reach. That
+    leaves room for short texts with names or keys, which no language explains.
+    """
+    found = language.identify(docs, train=F.lit(True)).where(F.col("lang_pred") != language.UNKNOWN)
+    found = stored(found, "languages")
+    bounds = found.where("lang is not null").groupBy(F.col("lang").alias("lang_pred")).agg(
+        (2.5 * F.percentile_approx("lang_fit", 0.01)).alias("_least"))
+    return found.join(F.broadcast(bounds), "lang_pred", "left").where("lang is not null or lang_fit >= _least").select(docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

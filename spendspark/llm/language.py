@@ -138,17 +138,19 @@ def identify(docs: DataFrame, train: Column, pieces_file: str | None = None, id_
              text_col: str = "text", lang_col: str = "lang", **learning: int) -> DataFrame:
     """Predict the language of every whole text from rows where ``train`` holds.
 
-    Returns the columns of ``docs`` with ``lang_pred`` and ``lang_score``, the
+    Returns the columns of ``docs`` with ``lang_pred``, ``lang_score``, the
     probability of that language given the text, all being equally likely
-    before. A text that is null or has no letter is ``und`` with score 0, and so
-    is every text if nothing is labelled. Only the text is used to predict.
+    before, and ``lang_fit``, the text's log-likelihood in that language per
+    letter, which is low if no learned language explains it. A text that is null
+    or has no letter is ``und`` with score 0 and the lowest fit, and so is every
+    text if nothing is labelled. Only the text is used to predict.
     ``pieces_file`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     pieces = read_pieces(read_bytes(pieces_file or tokenizer_file("piece_bpe_32k.model")))
     langs, probability = learn(docs.where(train), pieces, id_col=id_col, text_col=text_col, lang_col=lang_col, **learning)
     model = docs.sparkSession.sparkContext.broadcast((pieces, Lattice(pieces).table(probability)))
 
-    @F.pandas_udf("lang_pred string, lang_score double")
+    @F.pandas_udf("lang_pred string, lang_score double, lang_fit double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces, table = model.value
         lattice, known, scores = Lattice(pieces), {}, np.zeros((0, len(langs)))
@@ -163,13 +165,13 @@ def identify(docs: DataFrame, train: Column, pieces_file: str | None = None, id_
                 scores = np.vstack([scores, lattice.log_likelihood(new, table)]) if new else scores
                 for words in split:
                     if not langs or not any(map(str.isalpha, chain.from_iterable(words))):
-                        found.append((UNKNOWN, 0.0))
+                        found.append((UNKNOWN, 0.0, -np.inf))
                         continue
                     total = scores[[known[word] for word in words]].sum(0)
                     best = int(total.argmax())
-                    found.append((langs[best], float(1 / np.exp(total - total[best]).sum())))
-            yield pd.DataFrame(found, columns=["lang_pred", "lang_score"])
+                    found.append((langs[best], float(1 / np.exp(total - total[best]).sum()), float(total[best] / sum(map(len, words)))))
+            yield pd.DataFrame(found, columns=["lang_pred", "lang_score", "lang_fit"])
 
     found = predict(F.col(f"`{text_col}`"))
-    return docs.select(*(f"`{c}`" for c in docs.columns if c not in ("lang_pred", "lang_score")), found.alias("_found")).select(
+    return docs.select(*(f"`{c}`" for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_fit")), found.alias("_found")).select(
         "*", "_found.*").drop("_found")

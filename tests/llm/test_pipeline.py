@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on made-up rows."""
 
+import os
+
 import corpus_pipeline
 
 
@@ -9,3 +11,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame([(i, texts[k]) for i, k in rows], "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
     assert {(r.doc_id, texts.index(r.text)) for r in kept} == {(3, 0), (2, 1), (None, 2)} and len(kept) == 3
+
+
+def test_texts_in_languages_that_were_not_learned_go(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    # Sentences made up for the test.
+    other = spark.createDataFrame([(-1, "Dzisiaj rano poszliśmy do lasu zbierać grzyby i jagody", None),
+                                   (-2, "Сегодня утром мы пошли в лес собирать грибы", None),
+                                   (-3, "This morning we went to the forest to gather mushrooms", None)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.known_languages(spark, docs.unionByName(other), "").collect()}
+    assert kept == {r.doc_id for r in docs.collect()} | {-3}
