@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendspark.llm import bpe, language, lines, packing, quality, simhash, vectors
+from spendspark.llm import bpe, language, lines, packing, quality, sharding, simhash, vectors
 from spendspark.llm.tasks import table
 
 
@@ -64,3 +64,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score(table(spark, folder, "documents"), table(spark, folder, "labels"), train=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document among 16 contiguous shards of nearly equal bytes; each text counts one byte more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select("doc_id", F.octet_length(text).alias("bytes"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.balanced_shards(docs, F.col("bytes") + 1, shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
