@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from spendspark.llm.tasks import read_bytes, stored, tokenizer_file
 
 UNKNOWN = "und"
-#: Runs of letters (and of signs like ², which count as no text by themselves); longer ones, as in scripts without spaces, are taken in several parts.
-WORD = re.compile(r"[^\W\d_]{1,32}")
+#: Runs of letters (and of signs like ², which count as no text by themselves).
+WORD = re.compile(r"[^\W\d_]+")
 START = chr(0x2581)  # marks the beginning of a word in the vocabulary
 #: Probability of a letter that the vocabulary doesn't have.
 FLOOR = 1e-8
-REMEMBERED = 1_000_000
+#: Characters of words whose likelihoods a worker remembers before it starts anew.
+REMEMBERED = 4_000_000
+#: Words of up to so many letters are summed together, longer runs, as in scripts without spaces, one by one.
+SHORT = 32
+#: Probabilities are kept multiplied by this for each letter they cover, so that those of short words don't vanish.
+PER_LETTER = 1e4
 
 
 def read_pieces(model: bytes) -> dict[str, int]:
@@ -47,7 +52,8 @@ class Lattice:
         """For words of each length: their positions, the spans a piece may take, and the piece at each span."""
         lengths = defaultdict(list)
         for i, word in enumerate(words):
-            lengths[len(word) + 1].append(i)
+            if len(word) <= SHORT:
+                lengths[len(word) + 1].append(i)
         for n, at in lengths.items():
             spans = [(i, j) for j in range(1, n + 1) for i in range(max(0, j - self.longest), j)]
             find, missing = self.pieces.get, [self.letter if j - i == 1 else self.none for i, j in spans]
@@ -56,8 +62,8 @@ class Lattice:
 
     def table(self, probability: np.ndarray) -> np.ndarray:
         """Piece probabilities with one row for unknown letters and one for strings that are no piece."""
-        langs = probability.shape[1]
-        return np.vstack([probability, np.full((1, langs), FLOOR), np.zeros((1, langs))])
+        langs, letters = probability.shape[1], np.fromiter(map(len, self.pieces), float, len(self.pieces))
+        return np.vstack([probability * PER_LETTER ** letters[:, None], np.full((1, langs), FLOOR * PER_LETTER), np.zeros((1, langs))])
 
     def log_likelihood(self, words: list[str], table: np.ndarray) -> np.ndarray:
         """Log of the summed probability of all segmentations, by word and language."""
@@ -68,7 +74,32 @@ class Lattice:
             for k, (i, j) in enumerate(spans):
                 forward[j] += forward[i] * table[ids[:, k]]
             found[at] = np.log(forward[-1])
-        return found
+        for i, word in enumerate(words):
+            if len(word) > SHORT:
+                for found[i] in self.log_sums(START + word, table):  # the last sum stays
+                    pass
+        return found - np.log(PER_LETTER) * np.fromiter((len(word) + 1 for word in words), float, len(words))[:, None]
+
+    def log_sums(self, run: str, table: np.ndarray, back: bool = False) -> Iterator[np.ndarray]:
+        """Log sums for ever longer parts of a run, from its start, or from its end if ``back``.
+
+        Only as many sums as the longest piece has letters are held, divided by the largest so far.
+        """
+        window, scale = np.ones((1, table.shape[1])), 0.0
+        yield np.zeros(table.shape[1])
+        for j in range(1, len(run) + 1):
+            ids = self.pieces_at(run, len(run) - j, 1) if back else self.pieces_at(run, j, -1)
+            total = (window[:len(ids)] * table[ids]).sum(0)
+            largest = total.max()
+            window = np.vstack([total, window[:self.longest - 1]]) / largest
+            scale += np.log(largest)
+            yield scale + np.log(window[0])
+
+    def pieces_at(self, run: str, place: int, step: int) -> list[int]:
+        """The pieces that start (``step`` 1) or end (-1) at a place of a run, by length."""
+        most = min(self.longest, len(run) - place if step > 0 else place)
+        parts = (run[place:place + n] if step > 0 else run[place - n:place] for n in range(1, most + 1))
+        return [self.pieces.get(part, self.none if len(part) > 1 else self.letter) for part in parts]
 
     def expected(self, words: list[str], langs: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
         """How often each language uses each piece, on average over all segmentations of its words."""
@@ -84,6 +115,14 @@ class Lattice:
             weight = counts[at] / forward[n]
             for k, (i, j) in enumerate(spans):
                 np.add.at(used, (ids[:, k], lang), forward[i] * table[ids[:, k], lang] * backward[j] * weight)
+        for word, lang, count in zip(words, langs, counts):
+            if len(word) > SHORT:
+                run, own = START + word, table[:, [lang]]
+                before, after = (np.concatenate(list(self.log_sums(run, own, back))) for back in (False, True))
+                for i in range(len(run)):
+                    ids = self.pieces_at(run, i, 1)
+                    rest = after[len(run) - i - np.arange(1, len(ids) + 1)]
+                    np.add.at(used, (ids, lang), own[ids, 0] * np.exp(before[i] + rest - before[-1]) * count)
         return used[:len(self.pieces)]
 
 
@@ -153,15 +192,16 @@ def identify(docs: DataFrame, train: Column, pieces_file: str | None = None, id_
     @F.pandas_udf("lang_pred string, lang_score double, lang_fit double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces, table = model.value
-        lattice, known, scores = Lattice(pieces), {}, np.zeros((0, len(langs)))
+        lattice, known, scores, chars = Lattice(pieces), {}, np.zeros((0, len(langs))), 0
         for texts in batches:
             found = []
             for begin in range(0, len(texts), 500):
                 split = [words_of(text) for text in texts.iloc[begin:begin + 500]]
-                if len(known) > REMEMBERED:
-                    known, scores = {}, scores[:0]
-                new = list({word for words in split for word in words if word not in known})
+                if chars > REMEMBERED:
+                    known, scores, chars = {}, np.zeros((0, len(langs))), 0
+                new = list({word for words in split for word in words if word not in known}) if langs else []
                 known.update(zip(new, range(len(known), len(known) + len(new))))
+                chars += sum(map(len, new))
                 scores = np.vstack([scores, lattice.log_likelihood(new, table)]) if new else scores
                 for words in split:
                     if not langs or not any(map(str.isalpha, chain.from_iterable(words))):

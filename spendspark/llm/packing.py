@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,80 +20,113 @@ from spendspark.llm.tasks import read_bytes, stored, tokenizer_file
 
 #: Pieces that one group packs among themselves. Larger groups hardly fill sequences better.
 GROUP = 16_384
-#: Words remembered by a worker, and the longest one worth remembering.
-REMEMBERED, LONGEST = 1_000_000, 48
+#: Characters of words that a worker remembers before it starts anew; they take some 50 MB with their ids.
+REMEMBERED = 3_000_000
+#: Texts, and bytes of text, that are split into words at once; a longer text comes alone.
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 2000, 8_000_000
+#: New words joined into one text for the tokenizer, for which many short texts are more work.
+JOINED = 500
+#: A sign after a letter starts a new token. Only letters that normalisation never takes apart are listed.
+SIGN_AFTER_LETTER = r"([a-z\x{df}-\x{f6}\x{f8}-\x{ff}])([^\pL\pM\s])"
 
 
 class WordTokenizer:
-    """Token ids of words, for a tokenizer that drops white space and joins nothing over it.
+    """Token ids of words, for a tokenizer that splits lower-cased text at white space and between letters and other signs.
 
-    Words repeat, so each is encoded once; those that a batch of texts brings anew
-    are encoded together.
+    Words repeat, so each is encoded once while it is remembered, and those that a batch of
+    texts brings anew are encoded together.
     """
 
     def __init__(self, definition: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many workers as there are cores
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.forget()
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.chars, self.ids = 0, pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> list[memoryview]:
         """Packed little-endian 32-bit ids of each text."""
         if not len(texts):
             return []
-        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        split = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), SIGN_AFTER_LETTER, r"\1 \2")
+        words = pc.split_pattern(pc.replace_substring(split, "\n", " "), " ")
         distinct = words.flatten().dictionary_encode()
-        found = self.look_up(distinct.dictionary.to_pylist())
-        ids, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        word = distinct.indices.to_numpy()
-        ends = np.cumsum(sizes[word])
-        starts = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
-        ids = ids[np.arange(ends[-1]) + np.repeat(starts, sizes[word])].tobytes()
-        bounds = 4 * np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()]
-        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
-
-    def look_up(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word, encoding those that are new."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        new = [w for w in words if w not in self.words]
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = array("I", encoding.ids).tobytes()
-        ids = [self.words[w] for w in words]
-        for word in new:
-            if len(word) > LONGEST:
-                del self.words[word]
-        return ids
+        ids = self.look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()).take(distinct.indices)
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        packed = memoryview(ids.buffers()[2] or b"")
+        return [packed[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def look_up(self, words: list[str]) -> pa.Array:
+        """Packed ids of each of these distinct words, encoding those that are new."""
+        if self.chars > REMEMBERED:
+            self.forget()
+        new = [w for w in words if w not in self.places]
+        new.sort(key=str.isalpha)
+        first = len(self.places)
+        self.places.update(zip(new, range(first, first + len(new))))
+        self.chars += sum(map(len, new))
+        signs = sum(not w.isalpha() for w in new)
+        self.ids = pa.concat_arrays([self.ids, self.one_by_one(new[:signs]), *(
+            self.joined(new[at:at + JOINED]) for at in range(signs, len(new), JOINED))])
+        return self.ids.take(pa.array(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))))
+
+    def joined(self, words: list[str]) -> pa.Array:
+        """Packed ids of words of letters. Each has at least one token that ends a word; if none has more, those part them."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self.one_by_one(words)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [
+            None, pa.py_buffer(4 * np.r_[0, ends].astype(np.int64)), pa.py_buffer(ids)])
+
+    def one_by_one(self, words: list[str]) -> pa.Array:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([array("I", e.ids).tobytes() for e in found], pa.large_binary())
 
 
 def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Tokenize whole texts, each closed by ``end_id``, and cut those longer than ``capacity``.
 
     One row per piece: the id column, ``piece`` (from 0), ``start`` (ids of the
-    document before it), ``length`` and ``token_ids`` (packed little-endian
-    unsigned 32-bit ids). A null text is taken as empty and has ``end_id`` only.
+    document before it), ``length``, ``ids_crc32`` (of its packed little-endian unsigned 32-bit
+    ids) and, unless ``with_ids`` is false, these ids as ``token_ids``. Without them, only
+    lengths leave the workers. A null text is taken as empty and has ``end_id`` only.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_bytes(tokenizer or tokenizer_file("word_bpe_49k.json")))
-    end = array("I", [end_id]).tobytes()
+    end, width = array("I", [end_id]).tobytes(), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(definition.value)
-        for whole in batches:
-            for batch in (whole.slice(i, 2000) for i in range(0, len(whole), 2000)):
-                texts = [ids + end for ids in words.encode(batch.column(1))]
-                cuts = [(row, at) for row, ids in enumerate(texts) for at in range(0, len(ids), 4 * capacity)]
-                pieces = [texts[row][at:at + 4 * capacity] for row, at in cuts]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array([row for row, _ in cuts])),
-                    pa.array([at // (4 * capacity) for _, at in cuts], pa.int32()),
-                    pa.array([at // 4 for _, at in cuts], pa.int64()),
-                    pa.array([len(p) // 4 for p in pieces], pa.int64()), pa.array(pieces, pa.binary()),
-                ], names=[id_col, "piece", "start", "length", "token_ids"])
+        for batch in chain.from_iterable(map(parts, batches)):
+            texts = [bytes(ids) + end for ids in words.encode(batch.column(1))]
+            cuts = [(row, at) for row, ids in enumerate(texts) for at in range(0, len(ids), width)]
+            pieces = [texts[row][at:at + width] for row, at in cuts]
+            columns = {
+                id_col: batch.column(0).take(pa.array([row for row, _ in cuts], pa.int64())),
+                "piece": pa.array([at // width for _, at in cuts], pa.int32()),
+                "start": pa.array([at // 4 for _, at in cuts], pa.int64()),
+                "length": pa.array([len(p) // 4 for p in pieces], pa.int64()),
+                "ids_crc32": pa.array(map(zlib.crc32, pieces), pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns | ({"token_ids": pa.array(pieces, pa.binary())} if with_ids else {}))
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).mapInArrow(
-        run, f"`{id_col}` {kind}, piece int, start long, length long, token_ids binary")
+        run, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", token_ids binary" * with_ids)
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts small enough to tokenize at once."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+    part = size // BYTES_AT_ONCE + np.arange(len(batch)) // TEXTS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -28,9 +28,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_documents(docs: DataFrame) -> DataFrame:
     """Tokenize and pack ``docs``; a piece's ids are described by their CRC-32, so that only lengths move."""
-    pieces = packing.token_pieces(docs, capacity=2048).select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return packing.pack(pieces, capacity=2048)
+    return packing.pack(packing.token_pieces(docs, capacity=2048, with_ids=False), capacity=2048)
 
 
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Whole-text operators against brute-force versions on made-up rows."""
 
 import hashlib
+import math
 import os
 import string
 import zlib
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -126,10 +128,11 @@ def test_packing_places_every_token_once(odd_docs):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     library.encode_special_tokens = True
     pieces = packing.token_pieces(odd_docs, capacity=256)
-    placed = packing.pack(pieces.withColumn("crc", F.crc32("token_ids")).drop("token_ids"), capacity=256).collect()
+    assert pieces.where(F.crc32("token_ids") != F.col("ids_crc32")).count() == 0
+    placed = packing.pack(pieces.drop("token_ids"), capacity=256).collect()
     found, filled, total = defaultdict(list), defaultdict(list), 0
     for r in placed:
-        found[r.doc_id].append((r.piece, r.start, r.length, r.crc))
+        found[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
         filled[r.sequence_id].append((r.offset, r.length))
     for r in odd_docs.collect():
         ids = np.array(library.encode(r.text or "", add_special_tokens=False).ids + [0], np.uint32)
@@ -152,9 +155,12 @@ def test_words_tokenize_like_whole_texts():
     library, own = Tokenizer.from_file(path), packing.WordTokenizer(open(path, "rb").read())
     library.encode_special_tokens = True
     rng = np.random.default_rng(1)
-    some = ["".join(rng.choice(PIECES, rng.integers(0, 20))) for _ in range(800)] + [None]
-    for text, ids in zip(some, own.encode(pa.array(some))):
-        assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text or "", add_special_tokens=False).ids
+    # Letters that normalisation takes apart, joins with a mark, or lower-cases to two characters, next to signs.
+    signs = ["\u0130", "\u0958", "e\u0301", "\u212a", "K", ",", ".", "'", "'s", "\u20ac", "7", "\xbd", "\x01", " ", "z", "\xfc", "\ufb2a"]
+    for pieces in (PIECES, signs, PIECES + signs):
+        some = ["".join(rng.choice(pieces, rng.integers(0, 20))) for _ in range(1500)] + [None]
+        for text, ids in zip(some, own.encode(pa.array(some))):
+            assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 def test_lattice_sums_all_segmentations():
@@ -166,6 +172,29 @@ def test_lattice_sums_all_segmentations():
     assert np.isclose(used[4], 2 * 0.1 * 0.15 / want) and np.isclose(used[3], 2 * (1 - 0.1 * 0.15 / want))
 
 
+@pytest.mark.parametrize("length", [3, 31, 32, 33, 100])
+def test_runs_of_any_length_sum_exactly(length):
+    rng = np.random.default_rng(length)
+    word = "".join(rng.choice(list("abcx"), length))
+    pieces = {p: i for i, p in enumerate([language.START, "a", "b", "c", "ab", "bc", "cab", "abca", language.START + "a"])}
+    chance = rng.random(len(pieces)) * 1e-9  # so rare that a product over the run is no double
+    run, sums = language.START + word, [Fraction(1)]
+    part = lambda i, j: Fraction(chance[pieces[run[i:j]]]) if run[i:j] in pieces else Fraction(language.FLOOR) * (j - i == 1)
+    for j in range(1, len(run) + 1):
+        sums.append(sum(sums[i] * part(i, j) for i in range(max(0, j - 4), j)))
+    lattice = language.Lattice(pieces)
+    table = lattice.table(chance[:, None])
+    want = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+    assert np.isclose(lattice.log_likelihood([word], table)[0, 0], want, rtol=1e-12)
+    rest = [Fraction(1)]
+    for i in range(len(run) - 1, -1, -1):
+        rest.insert(0, sum(rest[j - i - 1] * part(i, j) for j in range(i + 1, min(len(run), i + 4) + 1)))
+    used = lattice.expected([word], np.array([0]), np.array([3.0]), table)[:, 0]
+    for piece, number in pieces.items():
+        spans = [i for i in range(len(run)) if run.startswith(piece, i)]
+        assert np.isclose(used[number], float(3 * sum(sums[i] * part(i, i + len(piece)) * rest[i + len(piece)] for i in spans) / sums[-1]))
+
+
 def test_long_pieces_count_as_segmentations():
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         pieces = language.read_pieces(f.read())
