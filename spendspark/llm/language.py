@@ -83,17 +83,16 @@ class Lattice:
     def log_sums(self, run: str, table: np.ndarray, back: bool = False) -> Iterator[np.ndarray]:
         """Log sums for ever longer parts of a run, from its start, or from its end if ``back``.
 
-        Only as many sums as the longest piece has letters are held, divided by the largest so far.
+        Only as many sums as the longest piece has letters are held, divided by the last of them.
         """
-        window, scale = np.ones((1, table.shape[1])), 0.0
-        yield np.zeros(table.shape[1])
+        window, log_total = np.ones((1, table.shape[1])), np.zeros(table.shape[1])
+        yield log_total
         for j in range(1, len(run) + 1):
             ids = self.pieces_at(run, len(run) - j, 1) if back else self.pieces_at(run, j, -1)
             total = (window[:len(ids)] * table[ids]).sum(0)
-            largest = total.max()
-            window = np.vstack([total, window[:self.longest - 1]]) / largest
-            scale += np.log(largest)
-            yield scale + np.log(window[0])
+            window = np.vstack([total, window[:self.longest - 1]]) / total
+            log_total = log_total + np.log(total)
+            yield log_total
 
     def pieces_at(self, run: str, place: int, step: int) -> list[int]:
         """The pieces that start (``step`` 1) or end (-1) at a place of a run, by length."""
