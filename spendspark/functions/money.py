@@ -19,7 +19,8 @@ TOTAL = "decimal(28,2)"
 # fraction, optional exponent. No nan, inf, grouping commas, underscores or signs.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-ZERO_PATTERN = r"^[+-]?([0.]+([eE].*)?|.*[eE]-0*[1-9][0-9]{8,})$"
+ZERO_PATTERN = r"^[+-]?[0.]+([eE].*)?$"
+NEGATIVE_EXPONENT = r"[eE]-0*([0-9]+)$"
 
 
 def is_number(text: Column) -> Column:
@@ -32,9 +33,13 @@ def parse_amount(text: Column) -> Column:
 
     The wide ``decimal(38,2)`` keeps values such as ``1e30`` visible to range
     checks instead of overflowing; only larger ones come back null. Zero with any
-    exponent, and exponents too far below zero to be read, give 0.
+    exponent gives 0, and so does a number that its exponent moves further right than its
+    text is long: reading that exactly would take as many digits as the exponent says.
     """
-    return F.when(is_number(text), F.when(text.rlike(ZERO_PATTERN), F.lit(0)).otherwise(text.try_cast("decimal(38,2)")))
+    exponent = F.regexp_extract(text, NEGATIVE_EXPONENT, 1)
+    vanishes = (F.length(exponent) > 9) | F.coalesce(exponent.try_cast("int") > F.length(text), F.lit(False))
+    zero = text.rlike(ZERO_PATTERN) | vanishes
+    return F.when(is_number(text), F.when(zero, F.lit(0)).otherwise(text.try_cast("decimal(38,2)")))
 
 
 def total(c: Column) -> Column:

@@ -329,24 +329,17 @@ def publish_ledger_version(spark: SparkSession, root: str, target: str | None =
     return sinks.read_ledger_version(spark, target)
 
 
-def ingest_expenses(spark: SparkSession, root: str, target: str | None = None,
-                    ledger_appends: str | None = None) -> DataFrame:
+def ingest_expenses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate the add-expense feed, append accepted rows to the ledger, quarantine the rest; return outcomes.
 
-    Accepted rows are appended (month-partitioned, no existing file touched)
-    to ``ledger_appends``: the ledger's own folder in production, or by
-    default ``target/ledger_appends``, which together with the tables under
-    ``root`` forms the grown ledger. Rejected posts and outcomes are
-    published as new table versions under ``target``.
+    The ledger is the one under ``target``, where ``load_ledger`` shows the accepted rows from
+    then on; it starts from the tables of ``root``, and ``root`` itself can be given. Posts that
+    an earlier call or a stream has handled there keep their outcome and add nothing.
     """
-    expenses, _, _ = load_ledger(spark, root)
-    base = mnt.id_offset(expenses, "expense_id", read_table(spark, root, "raw_expenses"))
-    outcomes, new_rows, rejects = mnt.accept_posts(read_table(spark, root, "raw_expenses"), base)
-    target = target or new_work_dir(spark, "ingest")
-    sinks.append_to_ledger(new_rows, ledger_appends or f"{target}/ledger_appends")
-    sinks.publish_table(rejects, f"{target}/quarantine")
-    sinks.publish_table(outcomes, f"{target}/outcomes")
-    return sinks.read_table_version(spark, f"{target}/outcomes")
+    raw, target = read_table(spark, root, "raw_expenses"), target or new_work_dir(spark, "ingest")
+    ledger, offset = streams.open_ledger(spark, root, target)
+    streams.ingest_batch(raw, streams.next_batch(spark, target), offset, target, ledger)
+    return streams.ingest_outcomes(spark, target).join(raw.select("seq").distinct(), "seq", "left_semi")
 
 
 def apply_expense_edits(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

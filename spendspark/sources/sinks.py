@@ -64,20 +64,6 @@ def publish_ledger_version(ledger: DataFrame, target: str, version: str | None =
     return path
 
 
-def append_to_ledger(rows: DataFrame, ledger: str) -> None:
-    """Append new ledger rows to the month-partitioned folder ``ledger``; existing files stay untouched.
-
-    Adding expenses never changes old rows, so it needs no new version:
-    each month folder only gains files, sorted by user and date.
-    """
-    rows = rows.select(*[month_key(F.col("expense_date")).alias(c) if c == "year_month" else F.col(c)
-                         for c in EXPENSE_COLUMNS])
-    order = ["year_month", "user_id", "expense_date", "expense_id"]
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-         .write.mode("append").partitionBy("year_month").parquet(ledger))
-
-
 def read_ledger_version(spark: SparkSession, target: str) -> DataFrame:
     """The current ledger version under ``target`` with its declared column order."""
     path = f"{target}/{current_version(spark, target)}"

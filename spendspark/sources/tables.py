@@ -9,8 +9,10 @@ or dropped silently.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,16 +129,16 @@ def additions_path(version: str) -> str:
 
 
 def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A table written elsewhere. Every file's columns are compared, by tasks, where there are several files."""
+    """A table written elsewhere. Each file's own columns are checked, since reading or merging them together hides differences."""
     df = spark.read.parquet(path)
     check_schema(df.schema, name)
-    if len(df.inputFiles()) > 1:
-        try:
-            check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, name)
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE" in str(error):
-                raise SchemaMismatch(f"table {name}: its files differ in their columns") from error
-            raise
+    files = df.inputFiles()
+    if len(files) > 1:
+        # Only footers are read, several files at a time. inputFiles() escapes what a path can't hold.
+        schema_of = inheritable_thread_target(spark)(lambda file: spark.read.parquet(unquote(file)).schema)
+        with ThreadPoolExecutor(16) as pool:
+            for found in pool.map(schema_of, files):
+                check_schema(found, name)
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 

@@ -115,34 +115,52 @@ def start_ingest(raw: DataFrame, base_id: int, target: str, checkpoint: str, led
     skipped, so redelivered posts add nothing; ids are ``base_id + seq``, the
     same as the batch ingestion gives.
     """
-    spark = raw.sparkSession
-
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        posts = df.dropDuplicates(["seq"])
-        lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
-        if lo is None:
-            return
-        # Only committed outcomes in this batch's seq range can be copies; the
-        # range is pushed into the Parquet reader, so old batches are skipped
-        # by their file statistics instead of being read.
-        seen = (read_batches(spark, f"{target}/outcomes", INGEST_OUTCOME_SCHEMA, before=batch_id)
-                .where(F.col("seq").between(lo, hi)).select("seq"))
-        fresh = posts.join(seen, "seq", "left_anti").persist()
-        try:
-            outcomes, new_rows, rejects = accept_posts(fresh, base_id)
-            write_batch(new_rows, ledger or f"{target}/ledger", batch_id, ["year_month"])
-            write_batch(rejects, f"{target}/quarantine", batch_id)
-            write_batch(outcomes.sortWithinPartitions("seq"), f"{target}/outcomes", batch_id)
-            if after_batch:
-                after_batch(new_rows, batch_id)
-        finally:
-            fresh.unpersist()
+        ingest_batch(df, batch_id, base_id, target, ledger or f"{target}/ledger", after_batch)
 
     writer = raw.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait and available_now)
 
 
+def ingest_batch(raw: DataFrame, batch_id: int, base_id: int, target: str, ledger: str,
+                 after_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Judge the posts of one batch that no earlier one has handled, and store what becomes of them.
+
+    The outcomes are written last and mark the batch as done. If it stops before that, doing it
+    again under the same id replaces what it left.
+    """
+    spark, posts = raw.sparkSession, raw.dropDuplicates(["seq"])
+    lo, hi = raw.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return
+    # Only committed outcomes in this batch's seq range can be copies; the
+    # range is pushed into the Parquet reader, so old batches are skipped
+    # by their file statistics instead of being read.
+    seen = (read_batches(spark, f"{target}/outcomes", INGEST_OUTCOME_SCHEMA)
+            .where((F.col(BATCH) != batch_id) & F.col("seq").between(lo, hi)).select("seq"))
+    fresh = posts.join(seen, "seq", "left_anti").persist()
+    try:
+        outcomes, new_rows, rejects = accept_posts(fresh, base_id)
+        write_batch(new_rows, ledger, batch_id, ["year_month"])
+        write_batch(rejects, f"{target}/quarantine", batch_id)
+        if after_batch:
+            after_batch(new_rows, batch_id)
+        write_batch(outcomes.sortWithinPartitions("seq"), f"{target}/outcomes", batch_id)
+    finally:
+        fresh.unpersist()
+
+
+#: Batches that don't come from a stream are numbered from here, so a stream never writes over them.
+FIRST_OWN_BATCH = 1 << 40
+
+
+def next_batch(spark: SparkSession, target: str) -> int:
+    """The number after the last batch that was ingested under ``target`` without a stream."""
+    last = read_batches(spark, f"{target}/outcomes", INGEST_OUTCOME_SCHEMA).agg(F.max(BATCH)).first()[0]
+    return max(FIRST_OWN_BATCH, (last or 0) + 1)
+
+
 def ingest_outcomes(spark: SparkSession, target: str) -> DataFrame:
     """One row per processed ``seq``: seq, user_id, outcome, expense_id."""
     return read_batches(spark, f"{target}/outcomes", INGEST_OUTCOME_SCHEMA).drop(BATCH)

@@ -84,8 +84,10 @@ def test_only_known_users_have_months_and_are_removed(spark, ledger, users):
 
 
 def test_zero_with_an_exponent_and_the_last_month(spark):
-    texts = spark.createDataFrame([("0e50",), ("1e-999999999999",), ("-0.00E9",), ("12.5",), ("1e60",), ("x",)], "t string")
-    assert [r[0] for r in texts.select(parse_amount(F.col("t"))).collect()] == [0, 0, 0, Decimal("12.5"), None, None]
+    texts = spark.createDataFrame([("0e50",), ("1e-999999999999",), ("-0.00E9",), ("12.5",), ("1e60",), ("x",),
+                                   ("1e-99999999",), ("1e99999999",), ("12345e-3",), ("0.5e-2",), ("0.0000001e6",)], "t string")
+    assert [r[0] for r in texts.select(parse_amount(F.col("t"))).collect()] == [
+        0, 0, 0, Decimal("12.5"), None, None, 0, None, Decimal("12.35"), Decimal("0.01"), Decimal("0.1")]
     assert month_bounds("9999-12") == (dt.date(9999, 12, 1), dt.date(9999, 12, 31))
 
 

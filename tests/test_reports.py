@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendspark.operators import display
 from spendspark.plans import jobs
+from spendspark.sources.tables import load_ledger
 
 from .conftest import data_root, rows_of_spark
 
@@ -139,6 +140,17 @@ def test_audit_trail_levels_and_messages(spark):
     assert sample.startswith("Expense added: user=") and " amount=" in sample and " category=" in sample
 
 
+def test_ingested_posts_join_the_ledger_once(spark, tmp_path):
+    root, target = data_root(ROOT_SCALE), str(tmp_path)
+    before = load_ledger(spark, root)[0].count()
+    outcomes = jobs.ingest_expenses(spark, root, target).collect()
+    accepted = {r.expense_id for r in outcomes if r.outcome == "accepted"}
+    assert sorted(map(str, jobs.ingest_expenses(spark, root, target).collect())) == sorted(map(str, outcomes))
+    ledger = load_ledger(spark, target)[0]
+    assert accepted and ledger.count() == before + len(accepted)
+    assert ledger.where(F.col("expense_id").isin(list(accepted))).count() == len(accepted)
+
+
 def test_nightly_refresh_writes_the_report_tables(spark):
     root = data_root(ROOT_SCALE)
     manifest = {r["report"]: (r["path"], r["rows"]) for r in

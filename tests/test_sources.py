@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 from decimal import Decimal
 
@@ -67,10 +68,15 @@ def test_csv_records_keep_every_character_and_bad_ones_are_set_aside(spark, tmp_
     assert sorted(r["rank"] for r in rejects.collect()) == [3, 4, 5, 6]
 
 
-def test_every_file_of_a_table_is_checked(spark, tmp_path):
-    path = table_path(str(tmp_path), "budgets")
-    for i, kind in enumerate(("long", "int")):
-        spark.range(3).selectExpr(f"cast(id as {kind}) user_id", "'2026-06' year_month", "cast(1 as decimal(18,2)) amount") \
-            .coalesce(1).write.mode("append").parquet(path)
+@pytest.mark.parametrize("other", ["cast(id as int) user_id, '2026-06' year_month, cast(1 as decimal(18,2)) amount",
+                                   "id user_id, '2026-06' year_month, cast(1 as decimal(9,2)) amount", "id user_id, '2026-06' year_month"])
+@pytest.mark.parametrize("first", [True, False])
+def test_every_file_of_a_table_is_checked(spark, tmp_path, other, first):
+    path = table_path(f"{tmp_path}/a b", "budgets")
+    good = "id user_id, '2026-06' year_month, cast(1 as decimal(18,2)) amount"
+    spark.range(3).selectExpr(*good.split(", ")).coalesce(1).write.parquet(path)
+    assert read_table(spark, f"{tmp_path}/a b", "budgets").count() == 3
+    for columns in (other, good) if first else (good, other):
+        spark.range(3).selectExpr(*re.split(", (?!2)", columns)).coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch):
-        read_table(spark, str(tmp_path), "budgets")
+        read_table(spark, f"{tmp_path}/a b", "budgets")
