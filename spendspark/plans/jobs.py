@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from spendspark.functions.dates import month_of, to_date
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
-from spendspark.operators import display, logins
+from spendspark.operators import display, habits, logins
 from spendspark.operators import maintenance as mnt
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
 from spendspark.operators import validation as val
+from spendspark.operators import versions
+from spendspark.operators.lookups import rows_named_by
 from spendspark.plans import command_log, platform, reports
+from spendspark.plans.dashboard import DASHBOARD_SCHEMA, Dashboard, changed_figures
 from spendspark.session import new_work_dir
 from spendspark.sources import imports, sinks
-from spendspark.sources.tables import load_ledger, read_if_written, read_table
+from spendspark.sources.tables import EXPENSE_COLUMNS, SCHEMAS, load_ledger, read_if_written, read_table
 from spendspark.streaming import jobs as streams
-from spendspark.streaming.sources import read_stream
+from spendspark.streaming.sources import BATCH, read_batches, read_stream, write_batch
 
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
 DEFAULT_MONTH = "2026-06"
@@ -474,6 +477,68 @@ def dashboard_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return reports.dashboard_summary(expenses, users, budgets, as_of)
 
 
+EXPENSE_FEEDS = ("raw_expenses", "expense_edits", "expense_deletes")
+
+
+def dashboard_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, runs: int = 3, target: str | None = None) -> DataFrame:
+    """Take the expense feeds in ``runs`` successive batches; return the dashboard rows that each batch changed.
+
+    The ledger is read once, for the first figures and for the expenses that posts name. Each
+    batch then works on those expenses and adds what it changes to the figures
+    (:mod:`spendspark.plans.dashboard`). Calling this again with the same ``target`` gives the same result.
+    """
+    if runs < 1:
+        raise ValueError("runs must be at least 1")
+    feeds = {name: read_table(spark, root, name) for name in EXPENSE_FEEDS}
+    target = target or new_work_dir(spark, "dashboard")
+    batches = command_log.cut_into_runs(feeds, runs)
+    expenses, users, budgets = load_ledger(spark, root)
+    base_id = mnt.id_offset(expenses, "expense_id", feeds["raw_expenses"])
+    named = feeds["expense_edits"].select("expense_id").union(feeds["expense_deletes"].select("expense_id"))
+    write_batch(rows_named_by(expenses, named, ["expense_id"]).select(EXPENSE_COLUMNS), f"{target}/named", 0)
+    rest = expenses.join(named.distinct(), "expense_id", "left_anti").select(EXPENSE_COLUMNS)
+    board = Dashboard(spark, target, users, budgets, as_of)
+    board.start(expenses, 0)
+    version = lambda run: read_batches(spark, f"{target}/named", SCHEMAS["expenses"]).where(F.col(BATCH) == run).select(EXPENSE_COLUMNS)
+    for run in range(1, runs + 1):
+        batch = batches.get(run, command_log.Batch(0, -1, 0))
+        posts = (feed.where(F.col("seq").between(batch.first, batch.last)) for feed in feeds.values())
+        write_batch(command_log.replay_expenses(version(run - 1), *posts, base_id)[0], f"{target}/named", run)
+        board.add(changed_figures(version(run), version(run - 1)), run, lambda: rest.unionAll(version(run)))
+    return board.changes().where(F.col(BATCH) > 0).select(F.col(BATCH).cast("int").alias("run"), *DASHBOARD_SCHEMA.names)
+
+
+def ledger_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the ledger after all posts of the expense feeds; return what differs from the one before."""
+    expenses, _, _ = load_ledger(spark, root)
+    feeds = [read_table(spark, root, name) for name in EXPENSE_FEEDS]
+    grown, _ = command_log.replay_expenses(expenses, *feeds, mnt.id_offset(expenses, "expense_id", feeds[0]))
+    target = target or new_work_dir(spark, "changes")
+    sinks.publish_ledger_version(grown, f"{target}/expenses")
+    return versions.ledger_changes(expenses, sinks.read_ledger_version(spark, f"{target}/expenses"))
+
+
+def remove_double_submissions(spark: SparkSession, root: str, seconds: int = 60, target: str | None = None) -> DataFrame:
+    """Publish the ledger without expenses stored again by a form sent twice; return these, from ``target/quarantine``."""
+    expenses, _, _ = load_ledger(spark, root)
+    target = target or new_work_dir(spark, "repeats")
+    sinks.publish_table(versions.double_submissions(expenses, seconds), f"{target}/quarantine")
+    repeats = sinks.read_table_version(spark, f"{target}/quarantine")
+    sinks.publish_ledger_version(expenses.join(repeats, "expense_id", "left_anti"), f"{target}/expenses")
+    return repeats
+
+
+def regular_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Bills and subscriptions that users pay weekly or monthly, also with a missed payment."""
+    return habits.regular_payments(load_ledger(spark, root)[0])
+
+
+def user_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For each month of joining, how many of its users recorded expenses in every month since."""
+    expenses, users, _ = load_ledger(spark, root)
+    return habits.user_retention(users, expenses, as_of)
+
+
 def monthly_platform_report(spark: SparkSession, root: str) -> DataFrame:
     """Every month's spenders, total, median, budget keeping and leading category over all users."""
     expenses, users, budgets = load_ledger(spark, root)
@@ -526,6 +591,15 @@ def login_rate_breaches(spark: SparkSession, root: str, work: str | None = None)
     return streams.login_breaches(spark, f"{work}/windows")
 
 
+def login_sessions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream login posts into the sessions of each client address, which end after a quiet quarter of an hour."""
+    work = work or new_work_dir(spark, "sessions")
+    users = load_ledger(spark, root)[1]
+    streams.start_login_sessions(read_stream(spark, root, "login_bursts", max_files_per_trigger=1), users, f"{work}/sessions",
+                                 f"{work}/checkpoint")
+    return streams.login_sessions(spark, f"{work}/sessions")
+
+
 def stream_ingest_expenses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the add-expense feed into the ledger under ``work`` and a quarantine; return the outcomes."""
     work = work or new_work_dir(spark, "stream-ingest")

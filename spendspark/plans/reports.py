@@ -27,9 +27,13 @@ def dashboard_summary(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
     category, date) feeds the lifetime totals, the month total and the
     category ranking.
     """
+    return dashboard_rows(agg.group_leads(expenses, "category", "category", agg.LEDGER), users, budgets, as_of)
+
+
+def dashboard_rows(base: DataFrame, users: DataFrame, budgets: DataFrame, as_of) -> DataFrame:
+    """The dashboard of ``users`` from spending per user, category and day (see :func:`aggregates.group_leads`)."""
     d = to_date(as_of)
     m = month_of(d)
-    base = agg.group_leads(expenses, "category", "category", agg.LEDGER)
     first, last = month_bounds(m)
     in_m = F.col("_sub").between(F.lit(first), F.lit(last))
     per_user = base.groupBy("user_id").agg(

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spendspark.config import LIMITS
 from spendspark.functions.dates import month_key
 from spendspark.operators.budgets import first_alerts
+from spendspark.operators.logins import RESOLVE_LOGINS_SQL, resolve_logins
 from spendspark.operators.maintenance import accept_posts, id_offset
-from spendspark.plans.reports import dashboard_summary
+from spendspark.plans.dashboard import DASHBOARD_SCHEMA, Dashboard, changed_figures
 from spendspark.sources import sinks
 from spendspark.sources.tables import (additions_path, load_ledger, published_path, read_if_written, read_table,
                                        table_folder)
@@ -76,6 +77,68 @@ def login_breaches(spark: SparkSession, sink: str, limit: int = LIMITS.login_lim
     return totals.withColumn("blocked", F.greatest(F.lit(0), F.col("attempts") - F.lit(limit)).cast("bigint"))
 
 
+# ---------------------------------------------------------------- login sessions
+
+SESSION_COUNTS = {"successes": "success", "wrong_passwords": "wrong_password", "unknown_users": "unknown_user"}
+SESSION_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("client_key", T.StringType()), T.StructField("slot", T.LongType()), T.StructField("user_id", T.LongType()),
+    T.StructField("session_start", T.TimestampType()), T.StructField("session_end", T.TimestampType()),
+    T.StructField("attempts", T.LongType()), *(T.StructField(name, T.LongType()) for name in SESSION_COUNTS)])
+
+
+def start_login_sessions(attempts: DataFrame, users: DataFrame, sink: str, checkpoint: str, quiet_minutes: int = 15,
+                         available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Count login posts per client address, account and time slot as long as the quiet gap between sessions.
+
+    Posts of an address in one slot are always of one session, so a flood of them is combined
+    before it is shuffled. Each micro-batch appends its counts, and :func:`login_sessions` puts slots together.
+    """
+    slot = F.floor(F.unix_micros("attempted_at") / (quiet_minutes * 60_000_000)).alias("slot")
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        posts = df.join(resolve_logins(df, users).select("seq", "user_id", "outcome"), "seq")
+        counts = posts.groupBy("client_key", slot, "user_id").agg(
+            F.min("attempted_at").alias("session_start"), F.max("attempted_at").alias("session_end"), F.count("*").alias("attempts"),
+            *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in SESSION_COUNTS.items()))
+        write_batch(counts, sink, batch_id)
+
+    writer = attempts.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return _run(writer.start(), wait and available_now)
+
+
+def login_sessions(spark: SparkSession, sink: str, quiet_minutes: int = 15) -> DataFrame:
+    """Sessions of each client address over all committed batches; one ends when nothing comes for ``quiet_minutes``.
+
+    A late post counts at its own time, so it can extend a session or join two.
+    """
+    parts = read_batches(spark, sink, SESSION_PARTIAL_SCHEMA)
+    slots = parts.groupBy("client_key", "slot").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+    order = Window.partitionBy("client_key").orderBy("slot")
+    gap = F.unix_micros("first") - F.lag(F.unix_micros("last")).over(order)
+    starts = F.coalesce(gap > quiet_minutes * 60_000_000, F.lit(True)).cast("int")
+    numbered = slots.withColumn("starts", starts).select("client_key", "slot", F.sum("starts").over(order).alias("session"))
+    counts = ["attempts", *SESSION_COUNTS]
+    totals = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                           *(F.sum(c).alias(c) for c in counts)]
+    accounts = parts.join(numbered, ["client_key", "slot"]).groupBy("client_key", "session", "user_id").agg(*totals)
+    return accounts.groupBy("client_key", "session").agg(*totals, F.count("user_id").alias("accounts_tried")).drop("session")
+
+
+# DuckDB reference for login_sessions over the table login_bursts.
+LOGIN_SESSIONS_SQL = f"""
+WITH r AS ({RESOLVE_LOGINS_SQL.replace("login_attempts", "login_bursts")}),
+a AS (SELECT b.client_key, b.attempted_at, b.seq, r.user_id, r.outcome,
+             coalesce(epoch_us(attempted_at) - lag(epoch_us(attempted_at)) OVER w > 900000000, true) AS fresh
+      FROM login_bursts b JOIN r USING (seq) WINDOW w AS (PARTITION BY b.client_key ORDER BY attempted_at, b.seq)),
+s AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY client_key ORDER BY attempted_at, seq) AS session FROM a)
+SELECT client_key, min(attempted_at) AS session_start, max(attempted_at) AS session_end, count(*) AS attempts,
+       count(*) FILTER (outcome = 'success') AS successes, count(*) FILTER (outcome = 'wrong_password') AS wrong_passwords,
+       count(*) FILTER (outcome = 'unknown_user') AS unknown_users, count(DISTINCT user_id) AS accounts_tried
+FROM s GROUP BY client_key, session
+"""
+
+
 # ---------------------------------------------------------------- ingestion
 
 INGEST_OUTCOME_SCHEMA = T.StructType([
@@ -173,24 +236,30 @@ def start_dashboard(spark: SparkSession, root: str, target: str, as_of, raw: Dat
                     available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Ingest expense posts into the ledger under ``target`` and keep every user's dashboard row current.
 
-    Each start writes all rows once; after that, a micro-batch computes only those of the users it added
-    expenses for. Use one ``as_of`` per ``target``. :func:`dashboard_table` reads the rows.
+    The first start sums the ledger up once per published version; after that, a micro-batch adds its
+    expenses to those figures and computes only the rows of the users they belong to. Use one ``as_of`` per
+    ``target``. :func:`dashboard_table` reads the rows.
     """
     ledger, offset = open_ledger(spark, root, target)
-    sink = f"{target}/dashboard"
-    write_batch(dashboard_summary(*load_ledger(spark, target), as_of), sink, BEFORE_ALL)
+    expenses, users, budgets = load_ledger(spark, target)
+    board = Dashboard(spark, dashboard_path(spark, target), users, budgets, as_of)
+    if read_if_written(spark, f"{board.folder}/rows", DASHBOARD_SCHEMA) is None:
+        board.start(expenses, BEFORE_ALL)
 
     def refresh(new_rows: DataFrame, batch_id: int) -> None:
-        touched = new_rows.select("user_id").distinct()
-        tables = [table.join(touched, "user_id", "left_semi") for table in load_ledger(spark, target)]
-        write_batch(dashboard_summary(*tables, as_of), sink, batch_id)
+        board.add(changed_figures(new_rows), batch_id, lambda: load_ledger(spark, target)[0])
 
     return start_ingest(raw, offset, target, f"{target}/checkpoint", ledger, refresh, available_now, wait)
 
 
+def dashboard_path(spark: SparkSession, target: str) -> str:
+    """Folder of the dashboard that follows the ledger version published last under ``target``."""
+    return f"{published_path(spark, target, 'expenses')}-dashboard"
+
+
 def dashboard_table(spark: SparkSession, target: str) -> DataFrame:
     """Every user's dashboard row as last written."""
-    return latest_per_key(spark.read.parquet(f"{target}/dashboard"), ["user_id"])
+    return latest_per_key(read_batches(spark, f"{dashboard_path(spark, target)}/rows", DASHBOARD_SCHEMA), ["user_id"])
 
 
 # ---------------------------------------------------------------- monthly totals
