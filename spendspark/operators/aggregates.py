@@ -8,10 +8,11 @@ group whose first row comes first in a given row order:
 * amount order (``amount`` descending, ``expense_id`` ascending) for a
   month's figures, so the group holding the largest single expense wins.
 
-That first row is found with two hash aggregations: per (group, date) or
-(group, amount) the sum and smallest id, then per group the largest date or
-amount and, with ``max_by``, the smallest id at it. No struct ordering is
-needed, so both stay hash aggregates with map-side partial aggregation.
+For ledger order, that first row is found with two hash aggregations: per (group, date)
+the sum and smallest id, then per group the largest date and, with ``max_by``, the
+smallest id at it. Dates repeat, amounts hardly do, so for amount order a row's place is one
+number (:func:`amount_place`) whose maximum is taken along with the sum. Neither
+orders structs, so all stay hash aggregates with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -33,18 +34,23 @@ def month_rows(expenses: DataFrame, m: str) -> DataFrame:
     return rows_in_months(expenses, [m])
 
 
-def group_leads(expenses: DataFrame, group: Column | str, name: str, tie: str) -> DataFrame:
-    """First aggregation step of :func:`ranked_totals`, per (user, group, date or amount).
+def amount_place() -> Column:
+    """A row's place in amount order as one number: larger for a larger amount, then for a smaller id."""
+    ids = F.lit(str(10 ** 19)).cast("decimal(20,0)")  # above every id
+    cents = (F.col("amount") * 100).cast("decimal(18,0)")
+    return (cents * ids + (ids - F.col("expense_id"))).cast("decimal(38,0)")
 
-    Columns: user_id, ``name``, _sub (the date or amount), _t (sum), _id
-    (smallest id), _n (rows).
+
+def group_leads(expenses: DataFrame, group: Column | str, name: str) -> DataFrame:
+    """First aggregation step of :func:`ranked_totals` in ledger order, per (user, group, date).
+
+    Columns: user_id, ``name``, _sub (the date), _t (sum), _id (smallest id), _n (rows).
     """
     group = F.col(group) if isinstance(group, str) else group
-    sub = "expense_date" if tie == LEDGER else "amount"
-    level1 = (expenses.groupBy("user_id", group.alias(name), F.col(sub).alias("_sub"))
+    level1 = (expenses.groupBy("user_id", group.alias(name), F.col("expense_date").alias("_sub"))
                       .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id"),
                            F.count(F.lit(1)).alias("_n")))
-    return by_user(level1) if tie == LEDGER else level1
+    return by_user(level1)
 
 
 def by_user(per_user_days: DataFrame) -> DataFrame:
@@ -72,7 +78,13 @@ def ranked_totals(expenses: DataFrame, group: Column | str, name: str, tie: str)
 
     Columns: user_id, ``name``, total, rank.
     """
-    return rank_leads(group_leads(expenses, group, name, tie), name)
+    if tie == LEDGER:
+        return rank_leads(group_leads(expenses, group, name), name)
+    group = F.col(group) if isinstance(group, str) else group
+    sums = expenses.groupBy("user_id", group.alias(name)).agg(F.sum("amount").cast(TOTAL).alias("total"),
+                                                              F.max(amount_place()).alias("_lead"))
+    w = Window.partitionBy("user_id").orderBy(F.desc("total"), F.desc("_lead"))
+    return sums.withColumn("rank", F.row_number().over(w)).drop("_lead")
 
 
 def with_share(ranked: DataFrame) -> DataFrame:

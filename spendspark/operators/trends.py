@@ -15,7 +15,7 @@ from spendspark.functions.dates import (in_month, month_bounds, month_key, month
                                         rows_in_months, shift_month)
 from spendspark.functions.orders import LEDGER_SPEC, ledger_order
 from spendspark.functions.money import MONEY, TOTAL, round_half_even
-from spendspark.operators.aggregates import AMOUNT, days_in, month_rows, ranked_totals, users_left
+from spendspark.operators.aggregates import AMOUNT, amount_place, days_in, month_rows, ranked_totals, users_left
 from spendspark.operators.budgets import effective_budget, last_months, spending_by_month
 from spendspark.operators.ordered import rank_within
 
@@ -47,29 +47,21 @@ def month_over_month(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame
 def category_deltas(expenses: DataFrame, m: str, with_lead: bool = False) -> DataFrame:
     """Per (user, category) spent on in ``m``: total, prev_total and delta.
 
-    With ``with_lead`` the first row of the category in amount order is
-    described by ``_lead`` (its amount) and ``_lead_id``.
+    With ``with_lead``, ``_lead`` is the place of its first row in amount order.
     """
-    level1 = (_two_months(expenses, m)
-              .groupBy("user_id", "category", "_cur", "amount")
-              .agg(F.sum("amount").alias("_t"), F.min("expense_id").alias("_id")))
-    cur_amount = F.when(F.col("_cur"), F.col("amount"))
-    agg = (level1.groupBy("user_id", "category")
-           .agg(F.sum(F.when(F.col("_cur"), F.col("_t"))).alias("t"),
-                F.sum(F.when(~F.col("_cur"), F.col("_t"))).alias("p"),
-                F.max(cur_amount).alias("_lead"),
-                F.max_by(F.when(F.col("_cur"), F.col("_id")), cur_amount).alias("_lead_id"))
+    lead = [F.max(F.when(F.col("_cur"), amount_place())).alias("_lead")] if with_lead else []
+    agg = (_two_months(expenses, m).groupBy("user_id", "category")
+           .agg(_cond_sum(F.col("_cur")).alias("t"), _cond_sum(~F.col("_cur")).alias("p"), *lead)
            .where(F.col("t").isNotNull()))
     out = agg.select("user_id", "category", F.col("t").cast(TOTAL).alias("total"),
-                     F.coalesce("p", F.lit(0)).cast(TOTAL).alias("prev_total"), "_lead", "_lead_id")
-    out = out.withColumn("delta", (F.col("total") - F.col("prev_total")).cast(TOTAL))
-    return out if with_lead else out.drop("_lead", "_lead_id")
+                     F.coalesce("p", F.lit(0)).cast(TOTAL).alias("prev_total"), *(["_lead"] if with_lead else []))
+    return out.withColumn("delta", (F.col("total") - F.col("prev_total")).cast(TOTAL))
 
 
 def biggest_category_increase(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
     """Category with the largest change from the previous month, one row per user."""
     deltas = category_deltas(expenses, m, with_lead=True)
-    w = Window.partitionBy("user_id").orderBy(F.desc("delta"), F.desc("_lead"), F.asc("_lead_id"))
+    w = Window.partitionBy("user_id").orderBy(F.desc("delta"), F.desc("_lead"))
     top = deltas.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("user_id", "category", "delta")
     return users_left(users, top).select(
         "user_id", "category", F.coalesce("delta", F.lit(0)).cast(TOTAL).alias("delta"),
@@ -136,7 +128,9 @@ def calendar_heatmap(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame
 
 def available_months(expenses: DataFrame, users: DataFrame, m: str) -> DataFrame:
     """Months a user can pick, newest first; ``m`` first when the user has no rows in it."""
-    have = expenses.join(users.select("user_id"), "user_id", "left_semi").select("user_id", month_key(F.col("expense_date")).alias("year_month"), F.lit(0).alias("_added"))
+    # Rows are reduced to months before they meet the users, so a very active one is a few rows by then.
+    months = expenses.select("user_id", month_key(F.col("expense_date")).alias("year_month")).distinct()
+    have = months.join(users.select("user_id"), "user_id", "left_semi").withColumn("_added", F.lit(0))
     chosen = users.select("user_id", F.lit(m).alias("year_month"), F.lit(1).alias("_added"))
     months = have.unionByName(chosen).groupBy("user_id", "year_month").agg(F.min("_added").alias("_added"))
     w = Window.partitionBy("user_id").orderBy(F.desc("_added"), F.desc("year_month"))

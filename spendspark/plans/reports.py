@@ -27,7 +27,7 @@ def dashboard_summary(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
     category, date) feeds the lifetime totals, the month total and the
     category ranking.
     """
-    return dashboard_rows(agg.group_leads(expenses, "category", "category", agg.LEDGER), users, budgets, as_of)
+    return dashboard_rows(agg.group_leads(expenses, "category", "category"), users, budgets, as_of)
 
 
 def dashboard_rows(base: DataFrame, users: DataFrame, budgets: DataFrame, as_of) -> DataFrame:
