@@ -22,8 +22,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     2.5 times that which 99 % of the labelled documents of the predicted language reach. That
     leaves room for short texts with names or keys, which no language explains.
     """
-    found = language.identify(docs, train=F.lit(True)).where(F.col("lang_pred") != language.UNKNOWN)
-    found = stored(found, "languages")
+    # Stored before it is filtered, or Spark would predict every language twice.
+    found = stored(language.identify(docs, train=F.lit(True)), "languages").where(F.col("lang_pred") != language.UNKNOWN)
     bounds = found.where("lang is not null").groupBy(F.col("lang").alias("lang_pred")).agg(
         (2.5 * F.percentile_approx("lang_fit", 0.01)).alias("_least"))
     return found.join(F.broadcast(bounds), "lang_pred", "left").where("lang is not null or lang_fit >= _least").select(docs.columns)
