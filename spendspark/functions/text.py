@@ -33,6 +33,11 @@ def first_chars(c: Column, n: int) -> Column:
     return F.substring(c, 1, n)
 
 
+def fold_case(c: Column) -> Column:
+    """Lower and then upper case, so that letters whose cases differ in length or form are equal."""
+    return F.upper(F.lower(c))
+
+
 def contains_literal(c: Column, needle: Column) -> Column:
     """Literal substring test; ``%`` and ``_`` carry no meaning here."""
     return F.instr(c, needle) > 0

@@ -22,7 +22,7 @@ from spendspark.config import LIMITS
 from spendspark.functions.dates import in_month, normalise_month
 from spendspark.functions.orders import LEDGER_SPEC, amount_order, ledger_order, sort_order, sort_spec
 from spendspark.functions.money import TOTAL
-from spendspark.functions.text import contains_literal
+from spendspark.functions.text import contains_literal, fold_case
 from spendspark.operators.aggregates import month_rows, users_left
 from spendspark.operators.lookups import rows_named_by
 from spendspark.operators.ordered import rank_within
@@ -69,9 +69,8 @@ def search_predicate(q: str) -> Column:
     """
     if not q.strip():
         return F.lit(True)
-    fold = lambda text: F.upper(F.lower(text))
-    return (contains_literal(fold(F.coalesce(F.col("description"), F.lit(""))), fold(F.lit(q.strip())))
-            | contains_literal(fold(F.col("category")), fold(F.lit(q.strip()))))
+    return (contains_literal(fold_case(F.coalesce(F.col("description"), F.lit(""))), fold_case(F.lit(q.strip())))
+            | contains_literal(fold_case(F.col("category")), fold_case(F.lit(q.strip()))))
 
 
 def facets_predicate(category: str | None, month: str | None, method: str | None) -> Column:

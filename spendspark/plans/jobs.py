@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendspark.functions.dates import month_of, to_date
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
-from spendspark.operators import display, habits, logins
+from spendspark.operators import display, habits, logins, search
 from spendspark.operators import maintenance as mnt
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
@@ -230,6 +230,17 @@ def search_expenses(spark: SparkSession, root: str, q: str = "food") -> DataFram
     return tx.search_expenses(expenses, q)
 
 
+def indexed_search(spark: SparkSession, root: str, q: str = "cylinder", target: str | None = None) -> DataFrame:
+    """Index the ledger's text under ``target``, and find there the expenses that contain ``q``.
+
+    Further searches of that index take :func:`spendspark.operators.search.search_index` alone.
+    """
+    expenses, _, _ = load_ledger(spark, root)
+    target = f"{target or new_work_dir(spark, 'search')}/search"
+    search.index_expenses(expenses, target)
+    return search.search_index(spark, target, q)
+
+
 def filter_facets(spark: SparkSession, root: str, category=None, month=None, method=None) -> DataFrame:
     """Expenses matching the given category, month and payment method."""
     expenses, _, _ = load_ledger(spark, root)
