@@ -154,6 +154,36 @@ def budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFrame,
 IDS_PER_PIECE = 1_000_000
 
 
+USER_MONTH = ["user_id", "year_month"]
+
+
+def with_pieces(rows: DataFrame) -> DataFrame:
+    """The rows with ``piece``, the number of the range of consecutive ids that an expense falls in."""
+    return rows.select(*USER_MONTH, "expense_id", "amount", F.floor(F.col("expense_id") / IDS_PER_PIECE).alias("piece"))
+
+
+def spending_of_pieces(rows: DataFrame) -> DataFrame:
+    """What each user's month spent in every piece; such sums can be added up over batches of rows."""
+    return rows.groupBy(*USER_MONTH, "piece").agg(F.sum("amount").cast(TOTAL).alias("spending"))
+
+
+def alerting_pieces(spending: DataFrame, users: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The pieces, two at most for each user's month, in which spending reaches another alert level.
+
+    Returns them with ``before``, the month's spending in earlier pieces, and its ``budget``.
+    Amounts are above 0, so a level once reached stays.
+    """
+    earlier = Window.partitionBy(*USER_MONTH).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    budget = F.coalesce("explicit_amount", "recurring_budget", F.lit(LIMITS.default_budget)).cast(MONEY)
+    level = lambda spent: alert_level(spent.cast(TOTAL), F.col("budget"))
+    return (spending.withColumn("before", F.coalesce(F.sum("spending").over(earlier), F.lit(0)).cast(TOTAL))
+                    .join(explicit_budgets(budgets), USER_MONTH, "left")
+                    .join(users.select("user_id", "recurring_budget"), "user_id", "left")
+                    .withColumn("budget", budget)
+                    .where((F.col("budget") > 0) & (level(F.col("before")) != level(F.col("before") + F.col("spending"))))
+                    .select(*USER_MONTH, "piece", "before", "budget"))
+
+
 def first_alerts(rows: DataFrame, users: DataFrame, budgets: DataFrame) -> DataFrame:
     """The expense that first took each user's month to 'warning' or 'danger', in ``expense_id`` order.
 
@@ -161,24 +191,18 @@ def first_alerts(rows: DataFrame, users: DataFrame, budgets: DataFrame) -> DataF
     year_month, level, expense_id and ``spent``, the running total after that
     expense; a jump straight to danger gives no warning, and a budget of 0 or
     less no alert.
-
-    Running totals are kept per piece of consecutive ids. Budgets meet only the
-    totals of the pieces, and pieces after the danger line are left out.
     """
-    month = ["user_id", "year_month"]
-    pieces = rows.select(*month, "expense_id", "amount", F.floor(F.col("expense_id") / IDS_PER_PIECE).alias("_piece"))
-    earlier = Window.partitionBy(*month).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    budget = F.coalesce("explicit_amount", "recurring_budget", F.lit(LIMITS.default_budget)).cast(MONEY)
-    starts = (pieces.groupBy(*month, "_piece").agg(F.sum("amount").alias("_sum"))
-                    .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).cast(TOTAL))
-                    .join(explicit_budgets(budgets), month, "left")
-                    .join(users.select("user_id", "recurring_budget"), "user_id", "left")
-                    .select(*month, "_piece", "_before", budget.alias("budget"))
-                    .where((F.col("budget") > 0) & (F.col("_before") < F.col("budget"))))
-    so_far = (Window.partitionBy(*month, "_piece").orderBy("expense_id")
+    rows = with_pieces(rows)
+    return alerts_in_pieces(rows, alerting_pieces(spending_of_pieces(rows), users, budgets))
+
+
+def alerts_in_pieces(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The alerts of :func:`first_alerts`, from the rows of the pieces that :func:`alerting_pieces` returned."""
+    month = USER_MONTH
+    so_far = (Window.partitionBy(*month, "piece").orderBy("expense_id")
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    spent = (F.col("_before") + F.sum("amount").over(so_far)).cast(TOTAL)
-    totals = pieces.join(starts, [*month, "_piece"]).withColumn("spent", spent)
+    spent = (F.col("before") + F.sum("amount").over(so_far)).cast(TOTAL)
+    totals = rows.join(starts, [*month, "piece"]).withColumn("spent", spent)
     level = alert_level(F.col("spent"), F.col("budget"))
     at = F.struct("expense_id", "spent")
     firsts = totals.groupBy(*month).agg(F.min(F.when(level != "none", at)).alias("_first"),

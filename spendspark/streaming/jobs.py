@@ -9,7 +9,8 @@ counts. Instead:
   are counted per micro-batch and summed when read;
 * ingestion de-duplicates redelivered posts against the outcomes already
   committed, not against state;
-* budget alerts decide the user months that a micro-batch touches anew.
+* budget alerts keep sums over ranges of ids, and look again only at the ranges
+  in which a user month that a micro-batch touches reaches an alert level.
 
 Every micro-batch output goes to a folder named by its batch id and is
 written with overwrite, so a retried batch never doubles rows; each query
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendspark.config import LIMITS
 from spendspark.functions.dates import month_key
-from spendspark.operators.budgets import first_alerts
+from spendspark.operators import budgets as bud
 from spendspark.operators.logins import RESOLVE_LOGINS_SQL, resolve_logins
 from spendspark.operators.maintenance import accept_posts, id_offset
 from spendspark.plans.dashboard import DASHBOARD_SCHEMA, Dashboard, changed_figures
@@ -294,6 +295,9 @@ def monthly_totals_table(spark: SparkSession, sink: str) -> DataFrame:
 SPENDING_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("expense_id", T.LongType()),
     T.StructField("amount", T.DecimalType(18, 2)), T.StructField("year_month", T.StringType())])
+PIECE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("piece", T.LongType()),
+    T.StructField("spending", T.DecimalType(28, 2)), T.StructField("year_month", T.StringType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("year_month", T.StringType()),
     T.StructField("level", T.StringType()), T.StructField("expense_id", T.LongType()),
@@ -305,27 +309,50 @@ def start_budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFram
     """Find the expense that first takes each user's month to warning or danger, in id order.
 
     Files may arrive in any order, so an expense with a lower id can come after
-    an alert was raised. Each micro-batch therefore stores its rows by month and
-    decides the user months it touches anew over all rows seen so far; months
-    without a new row aren't read. :func:`budget_alerts_table` gives the alerts
-    that stand.
+    an alert was raised, and moves it. Each micro-batch adds its spending to stored
+    sums per user, month and range of ids. They show in which ranges the user months
+    that it touches reach a level, and only rows of these are read
+    again. :func:`budget_alerts_table` gives the alerts that stand.
     """
     spark = expenses.sparkSession
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         rows = df.select("user_id", "expense_id", "amount", month_key(F.col("expense_date")).alias("year_month"))
-        write_batch(rows, f"{target}/seen", batch_id, ["year_month"])
+        write_batch(rows.sortWithinPartitions("year_month", "expense_id"), f"{target}/seen", batch_id, ["year_month"])
         seen = read_batches(spark, f"{target}/seen", SPENDING_SCHEMA, before=batch_id + 1)
-        touched = seen.where(F.col(BATCH) == batch_id).select("user_id", "year_month").distinct()
-        months = [r[0] for r in touched.select("year_month").distinct().collect()]
-        again = seen.where(F.col("year_month").isin(months)).join(touched, ["user_id", "year_month"], "left_semi")
-        write_batch(first_alerts(again, users, budgets), f"{target}/alerts", batch_id)
+        new = bud.spending_of_pieces(bud.with_pieces(seen.where(F.col(BATCH) == batch_id)))
+        write_batch(new, f"{target}/sums", batch_id, ["year_month"])
+        starts = alerting_ranges(spark, target, batch_id, users, budgets).persist()
+        try:
+            write_batch(bud.alerts_in_pieces(bud.with_pieces(rows_in_ranges(seen, starts)), starts), f"{target}/alerts", batch_id)
+        finally:
+            starts.unpersist()
 
     writer = expenses.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait and available_now)
 
 
+def alerting_ranges(spark: SparkSession, target: str, batch_id: int, users: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Where the user months that a micro-batch touched reach an alert level, by the stored sums alone."""
+    sums = read_batches(spark, f"{target}/sums", PIECE_SCHEMA, before=batch_id + 1)
+    touched = sums.where(F.col(BATCH) == batch_id).select(*bud.USER_MONTH).distinct()
+    months = [r[0] for r in touched.select("year_month").distinct().collect()]  # one for each month of the calendar
+    spending = (sums.where(F.col("year_month").isin(months)).join(touched, bud.USER_MONTH, "left_semi")
+                    .groupBy(*bud.USER_MONTH, "piece").agg(F.sum("spending").cast("decimal(28,2)").alias("spending")))
+    return bud.alerting_pieces(spending, users, budgets)
+
+
+def rows_in_ranges(seen: DataFrame, starts: DataFrame) -> DataFrame:
+    """Stored rows between the first and the last range to look at in each month; file statistics skip the others."""
+    spans = starts.groupBy("year_month").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).collect()
+    wanted = F.lit(False)
+    for month, low, high in spans:
+        wanted = wanted | ((F.col("year_month") == month) & (F.col("expense_id") >= low * bud.IDS_PER_PIECE)
+                           & (F.col("expense_id") < (high + 1) * bud.IDS_PER_PIECE))
+    return seen.where(wanted)
+
+
 def budget_alerts_table(spark: SparkSession, target: str) -> DataFrame:
     """The alerts of every user's month as its last micro-batch left them."""
     return latest_per_key(read_batches(spark, f"{target}/alerts", ALERT_SCHEMA), ["user_id", "year_month"])

@@ -105,6 +105,26 @@ def test_budget_alerts_follow_ids_whatever_file_comes_first(spark, monkeypatch):
     assert _rows(got, ["user_id", "year_month", "level", "expense_id", "spent"]) == _alerts_one_by_one(expenses, users, budgets)
 
 
+def test_a_late_low_id_looks_at_one_range_again(spark, monkeypatch):
+    monkeypatch.setattr("spendspark.operators.budgets.IDS_PER_PIECE", 10)
+    _, users, budgets = load_ledger(spark, data_root("odd"))
+    # Made-up expenses of one user without a budget: 30 in every range of ten ids; the budget is 2000.
+    expense = lambda ids, amount: spark.range(*ids).selectExpr(
+        "-5L AS user_id", "id AS expense_id", f"CAST({amount} AS decimal(18,2)) AS amount", "DATE '2026-06-09' AS expense_date")
+    work = tempfile.mkdtemp(prefix="late-")
+    schema = expense((0, 1), 3).schema
+    found = []
+    for batch in (expense((10, 1000), 3), expense((4, 5), 500)):
+        batch.coalesce(1).write.mode("append").parquet(f"{work}/src")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/src")
+        streams.start_budget_alerts(stream, users, budgets, f"{work}/out", f"{work}/ckpt")
+        ranges = streams.alerting_ranges(spark, f"{work}/out", len(found), users, budgets)
+        alerts = _rows(streams.budget_alerts_table(spark, f"{work}/out"), ["level", "expense_id", "spent"])
+        found.append((_rows(ranges, ["piece", "before"]), alerts))
+    assert found == [([(60, 1770), (67, 1980)], [("danger", 676, 2001), ("warning", 609, 1800)]),
+                     ([(44, 1790), (50, 1970)], [("danger", 509, 2000), ("warning", 443, 1802)])]
+
+
 def test_monthly_totals_stream_equals_batch(spark):
     root = data_root("odd")
     expenses, _, _ = load_ledger(spark, root)
