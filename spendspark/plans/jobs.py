@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendspark.functions.dates import month_of, to_date
 from spendspark.operators import aggregates as agg
 from spendspark.operators import budgets as bud
-from spendspark.operators import display, habits, logins, search
+from spendspark.operators import activity, display, habits, logins, search
 from spendspark.operators import maintenance as mnt
 from spendspark.operators import transactions as tx
 from spendspark.operators import trends
@@ -116,6 +116,14 @@ def active_days(spark: SparkSession, root: str, m: str = DEFAULT_MONTH) -> DataF
     return agg.active_days(expenses, users, m)
 
 
+def active_days_between(spark: SparkSession, root: str, start="2026-04-10", end="2026-06-20", target: str | None = None) -> DataFrame:
+    """Store every user's days with expenses as bitmaps in ``target/days``, and count those of a period from them."""
+    expenses, users, _ = load_ledger(spark, root)
+    days = f"{target or new_work_dir(spark, 'days')}/days"
+    sinks.publish_table(activity.day_bitmaps(expenses), days)
+    return activity.active_days_between(sinks.read_table_version(spark, days), users, start, end)
+
+
 def burn_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Spending so far in the month of ``as_of`` divided by the day of the month reached."""
     expenses, users, _ = load_ledger(spark, root)
