@@ -18,6 +18,17 @@ LEAF = 256
 CUT = re.compile(rf"(?<=[^{WHITE}])(?=[{WHITE}])")
 
 
+def segments(text: str) -> list[str]:
+    """The text cut into segments of at least :data:`LEAF` characters, the last one aside."""
+    parts, at = [], 0
+    while at < len(text):
+        cut = CUT.search(text, at + LEAF)
+        end = cut.start() if cut else len(text)
+        parts.append(text[at:end])
+        at = end
+    return parts
+
+
 class CountTree:
     """Characters and tokens of a text's segments, with their sums in a binary tree.
 
@@ -28,19 +39,8 @@ class CountTree:
     def __init__(self, text: str, encoder: Encoder, chars: list[int] | None = None, tokens: list[int] | None = None) -> None:
         self.encoder, self.encoded = encoder, 0
         if chars is None:
-            self.parts, at = [], 0
-            while at < len(text):
-                cut = CUT.search(text, at + LEAF)
-                end = cut.start() if cut else len(text)
-                self.parts.append(text[at:end])
-                at = end
-            self.leaves = 1 << max(0, len(self.parts) - 1).bit_length()
-            self.parts += [""] * (self.leaves - len(self.parts))
-            self.chars, self.tokens = [0] * self.leaves, [0] * self.leaves
-            self.chars += map(len, self.parts)
-            self.tokens += map(self.count, self.parts)
-            for node in range(self.leaves - 1, 0, -1):
-                self.add_up(node)
+            parts = segments(text)
+            self.build(parts, [self.count(part) for part in parts])
         else:
             self.chars, self.tokens, self.leaves, at = list(chars), list(tokens), len(chars) // 2, 0
             self.parts = []
@@ -48,6 +48,16 @@ class CountTree:
                 self.parts.append(text[at:at + size])
                 at += size
 
+    def build(self, parts: list[str], tokens: list[int]) -> None:
+        """Lay the tree over segments whose tokens are counted."""
+        self.leaves = 1 << max(0, len(parts) - 1).bit_length()
+        free = self.leaves - len(parts)
+        self.parts = parts + [""] * free
+        self.chars = [0] * self.leaves + [len(part) for part in self.parts]
+        self.tokens = [0] * self.leaves + tokens + [0] * free
+        for node in range(self.leaves - 1, 0, -1):
+            self.add_up(node)
+
     def count(self, part: str) -> int:
         self.encoded += len(part)
         return len(self.encoder.encode(part)) // 4
@@ -87,9 +97,17 @@ class CountTree:
         while high < self.leaves - 1 and (not text or not CUT.match(text[-1] + (self.parts[high + 1] or "x")[0], 1)):
             high += 1
             text += self.parts[high]
-        for leaf in range(low, high + 1):
-            if leaf == low or self.parts[leaf]:
-                self.put(leaf, text if leaf == low else "")
+        # A segment that has grown to twice its size is cut, so that later edits encode little.
+        new = segments(text) if len(text) > 2 * LEAF else [text]
+        if len(new) <= high - low + 1:
+            for leaf, part in enumerate(new + [""] * (high - low + 1 - len(new)), low):
+                if part != self.parts[leaf]:
+                    self.put(leaf, part)
+            return
+        # Only segments with text move to the new tree, with the counts they have.
+        kept = list(zip(self.parts, self.tokens[self.leaves:]))
+        leaves = [x for x in kept[:low] + [(part, self.count(part)) for part in new] + kept[high + 1:] if x[0]]
+        self.build([part for part, _ in leaves], [n for _, n in leaves])
 
 
 def count_tokens(docs: DataFrame, edits: Column | None = None, ranks_file: str | None = None,

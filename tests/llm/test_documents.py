@@ -113,6 +113,15 @@ def test_edited_counts_equal_a_new_count(ranks, text, edits):
         counts.LEAF = leaf
 
 
+def test_appended_text_is_not_encoded_again_and_again(ranks):
+    encoder = bpe.Encoder(ranks)
+    tree, more = counts.CountTree("", encoder), "twenty more letters added "
+    for n in range(800):
+        tree.replace(n * len(more), 0, more)
+    assert tree.tokens[1] == len(encoder.encode(more * 800)) // 4
+    assert tree.encoded < 500_000 and max(map(len, tree.parts)) <= 2 * counts.LEAF
+
+
 def test_counts_go_on_from_a_kept_tree(spark, odd_docs, ranks):
     kept = counts.count_tokens(odd_docs)
     edits = spark.createDataFrame([(200, 2, 5000, 3000, "new "), (200, 1, 0, 0, "Start "), (1, 1, 9, 9, "text"), (4, 1, None, 1, "x")],
