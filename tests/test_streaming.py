@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from spendspark.operators import maintenance as mnt
+from spendspark.operators.budgets import first_alerts
 from spendspark.plans.reports import dashboard_summary
 from spendspark.sources.tables import load_ledger, read_table, table_path
 from spendspark.streaming import jobs as streams
@@ -101,8 +102,9 @@ def test_budget_alerts_follow_ids_whatever_file_comes_first(spark, monkeypatch):
     for days in ("day(expense_date) > 20", "day(expense_date) <= 10", "day(expense_date) between 11 and 20"):
         expenses.where(days).coalesce(1).write.mode("append").parquet(table_path(src, "expenses"))
         streams.start_budget_alerts(read_stream(spark, src, "expenses", 1), users, budgets, f"{work}/out", f"{work}/ckpt")
-    got = streams.budget_alerts_table(spark, f"{work}/out")
-    assert _rows(got, ["user_id", "year_month", "level", "expense_id", "spent"]) == _alerts_one_by_one(expenses, users, budgets)
+    want = _alerts_one_by_one(expenses, users, budgets)
+    for got in (streams.budget_alerts_table(spark, f"{work}/out"), first_alerts(expenses, users, budgets)):
+        assert _rows(got, ["user_id", "year_month", "level", "expense_id", "spent"]) == want
 
 
 def test_a_late_low_id_looks_at_one_range_again(spark, monkeypatch):
