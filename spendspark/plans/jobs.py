@@ -31,7 +31,7 @@ from spendspark.session import new_work_dir
 from spendspark.sources import imports, sinks
 from spendspark.sources.tables import EXPENSE_COLUMNS, SCHEMAS, load_ledger, read_if_written, read_table
 from spendspark.streaming import jobs as streams
-from spendspark.streaming.sources import BATCH, read_batches, read_stream, write_batch
+from spendspark.streaming.sources import BATCH, read_backlog, read_batches, read_stream, write_batch
 
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
 DEFAULT_MONTH = "2026-06"
@@ -647,8 +647,7 @@ def stream_budget_alerts(spark: SparkSession, root: str, work: str | None = None
 def stream_monthly_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the ledger's inserts into running (user, month) totals; return the latest totals."""
     work = work or new_work_dir(spark, "totals")
-    streams.start_monthly_totals(read_stream(spark, root, "expenses", max_files_per_trigger=1), f"{work}/totals",
-                                 f"{work}/checkpoint")
+    streams.start_monthly_totals(read_backlog(spark, root, "expenses"), f"{work}/totals", f"{work}/checkpoint")
     return streams.monthly_totals_table(spark, f"{work}/totals")
 
 

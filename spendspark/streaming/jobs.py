@@ -277,7 +277,7 @@ def start_monthly_totals(expenses: DataFrame, sink: str, checkpoint: str,
                       .agg(F.sum("amount").cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("n")))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, sink, batch_id)
+        write_batch(df.hint("rebalance"), sink, batch_id)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(per_batch)
                     .option("checkpointLocation", checkpoint))

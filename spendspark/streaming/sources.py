@@ -42,6 +42,16 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.parquet(stream_path(table_path(root, name)))
 
 
+def read_backlog(spark: SparkSession, root: str, name: str, batches: int = 3) -> DataFrame:
+    """Table ``name`` under ``root`` as a stream that takes the files there are now in at most ``batches`` micro-batches.
+
+    Each micro-batch starts jobs, reads state and writes files of its own, however few rows it has. With
+    one file at a time, that work would grow with the number of files.
+    """
+    files = len(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).inputFiles())
+    return read_stream(spark, root, name, max_files_per_trigger=max(1, -(-files // batches)))
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to ``root/batch_id=<id>``.
 
