@@ -623,8 +623,7 @@ def stream_ingest_expenses(spark: SparkSession, root: str, work: str | None = No
     """Stream the add-expense feed into the ledger under ``work`` and a quarantine; return the outcomes."""
     work = work or new_work_dir(spark, "stream-ingest")
     ledger, offset = streams.open_ledger(spark, root, work)
-    streams.start_ingest(read_stream(spark, root, "raw_expenses", max_files_per_trigger=1), offset, work,
-                         f"{work}/checkpoint", ledger)
+    streams.start_ingest(read_backlog(spark, root, "raw_expenses"), offset, work, f"{work}/checkpoint", ledger)
     return streams.ingest_outcomes(spark, work)
 
 

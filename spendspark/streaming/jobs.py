@@ -206,7 +206,7 @@ def ingest_batch(raw: DataFrame, batch_id: int, base_id: int, target: str, ledge
     fresh = posts.join(seen, "seq", "left_anti").persist()
     try:
         outcomes, new_rows, rejects = accept_posts(fresh, base_id)
-        write_batch(new_rows, ledger, batch_id, ["year_month"])
+        write_batch(new_rows.hint("rebalance", "year_month"), ledger, batch_id, ["year_month"])
         write_batch(rejects, f"{target}/quarantine", batch_id)
         if after_batch:
             after_batch(new_rows, batch_id)
