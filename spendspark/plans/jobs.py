@@ -630,7 +630,7 @@ def stream_ingest_expenses(spark: SparkSession, root: str, work: str | None = No
 def live_dashboard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work: str | None = None) -> DataFrame:
     """Stream the add-expense feed into the ledger under ``work``; return the dashboard rows it keeps current."""
     work = work or new_work_dir(spark, "live")
-    streams.start_dashboard(spark, root, work, as_of, read_stream(spark, root, "raw_expenses", max_files_per_trigger=1))
+    streams.start_dashboard(spark, root, work, as_of, read_backlog(spark, root, "raw_expenses"))
     return streams.dashboard_table(spark, work)
 
 

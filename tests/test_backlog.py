@@ -12,6 +12,7 @@ from spendspark.sources.tables import read_table, table_path
 from .conftest import data_root
 
 STREAMED = {
+    "live_dashboard": "raw_expenses",
     "stream_ingest_expenses": "raw_expenses",
     "stream_monthly_totals": "expenses",
 }
