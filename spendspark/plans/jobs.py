@@ -614,8 +614,7 @@ def login_sessions(spark: SparkSession, root: str, work: str | None = None) -> D
     """Stream login posts into the sessions of each client address, which end after a quiet quarter of an hour."""
     work = work or new_work_dir(spark, "sessions")
     users = load_ledger(spark, root)[1]
-    streams.start_login_sessions(read_stream(spark, root, "login_bursts", max_files_per_trigger=1), users, f"{work}/sessions",
-                                 f"{work}/checkpoint")
+    streams.start_login_sessions(read_backlog(spark, root, "login_bursts"), users, f"{work}/sessions", f"{work}/checkpoint")
     return streams.login_sessions(spark, f"{work}/sessions")
 
 

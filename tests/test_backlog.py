@@ -14,6 +14,7 @@ from .conftest import data_root
 STREAMED = {
     "live_dashboard": "raw_expenses",
     "stream_ingest_expenses": "raw_expenses",
+    "login_sessions": "login_bursts",
     "stream_monthly_totals": "expenses",
 }
 
