@@ -637,8 +637,7 @@ def stream_budget_alerts(spark: SparkSession, root: str, work: str | None = None
     """Stream the ledger's inserts and emit first-time warning and danger alerts per user and month."""
     _, users, budgets = load_ledger(spark, root)
     work = work or new_work_dir(spark, "alerts")
-    streams.start_budget_alerts(read_stream(spark, root, "expenses", max_files_per_trigger=1), users, budgets,
-                                work, f"{work}/checkpoint")
+    streams.start_budget_alerts(read_backlog(spark, root, "expenses"), users, budgets, work, f"{work}/checkpoint")
     return streams.budget_alerts_table(spark, work)
 
 

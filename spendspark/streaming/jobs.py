@@ -318,10 +318,12 @@ def start_budget_alerts(expenses: DataFrame, users: DataFrame, budgets: DataFram
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         rows = df.select("user_id", "expense_id", "amount", month_key(F.col("expense_date")).alias("year_month"))
-        write_batch(rows.sortWithinPartitions("year_month", "expense_id"), f"{target}/seen", batch_id, ["year_month"])
+        # Brought together by month first, or every task would write a file for every month.
+        by_month = rows.hint("rebalance", "year_month").sortWithinPartitions("year_month", "expense_id")
+        write_batch(by_month, f"{target}/seen", batch_id, ["year_month"])
         seen = read_batches(spark, f"{target}/seen", SPENDING_SCHEMA, before=batch_id + 1)
         new = bud.spending_of_pieces(bud.with_pieces(seen.where(F.col(BATCH) == batch_id)))
-        write_batch(new, f"{target}/sums", batch_id, ["year_month"])
+        write_batch(new.hint("rebalance", "year_month"), f"{target}/sums", batch_id, ["year_month"])
         starts = alerting_ranges(spark, target, batch_id, users, budgets).persist()
         try:
             write_batch(bud.alerts_in_pieces(bud.with_pieces(rows_in_ranges(seen, starts)), starts), f"{target}/alerts", batch_id)

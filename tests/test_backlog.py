@@ -15,6 +15,7 @@ STREAMED = {
     "live_dashboard": "raw_expenses",
     "stream_ingest_expenses": "raw_expenses",
     "login_sessions": "login_bursts",
+    "stream_budget_alerts": "expenses",
     "stream_monthly_totals": "expenses",
 }
 
