@@ -67,7 +67,8 @@ def accept_posts(raw: DataFrame, base_id: int) -> tuple[DataFrame, DataFrame, Da
     Accepted posts get ``expense_id = base_id + seq``; redelivered copies of
     a ``seq`` count once.
     """
-    judged = validate_expenses(raw, keep=("submitted_at",))
+    checkpoint_root(raw.sparkSession)
+    judged = validate_expenses(raw, keep=("submitted_at",)).checkpoint()  # read several times, judged once
     accepted = judged.where(F.col("reject_reason").isNull())
     new_id = (F.lit(base_id) + F.col("seq")).cast("bigint")
     outcomes = judged.select("seq", "user_id", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
@@ -158,7 +159,8 @@ def upsert_budgets(budgets: DataFrame, commands: DataFrame) -> Applied:
 
 def set_recurring_budgets(users: DataFrame, commands: DataFrame) -> Applied:
     """Overwrite recurring budgets from valid set posts flagged recurring (highest seq wins)."""
-    judged = validate_budget_sets(commands)
+    checkpoint_root(users.sparkSession)
+    judged = validate_budget_sets(commands).checkpoint()
     latest = (judged.where(F.col("reject_reason").isNull() & F.col("recurring"))
                     .groupBy("user_id").agg(F.max_by("amount", "seq").alias("_new")))
     out = users.join(latest, "user_id", "left")

@@ -89,8 +89,10 @@ def validate_expenses(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Reasons in order: invalid_date, future_date, invalid_category,
     amount_required, invalid_amount, amount_too_large, invalid_method.
     ``keep`` names raw columns to carry through (e.g. ``submitted_at``).
+    Copies are dropped after the checks, so that a filter on the reason reads it from there. Moved
+    below the checks, it would repeat every regular expression for each rule that reads its result.
     """
-    return _typed(_expense_checks(distinct_posts(raw), upper_limit=True), list(keep))
+    return distinct_posts(_typed(_expense_checks(raw, upper_limit=True), list(keep)))
 
 
 def validate_expense_edits(edits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

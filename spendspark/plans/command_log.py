@@ -37,6 +37,7 @@ from spendspark.operators.budgets import explicit_budgets
 from spendspark.operators.lookups import rows_named_by
 from spendspark.operators.ordered import BLOCK, floored_running_total, in_range_blocks
 from spendspark.operators.validation import validate_budget_adjustments, validate_budget_sets, validate_expense_edits
+from spendspark.session import checkpoint_root
 from spendspark.sources.tables import EXPENSE_COLUMNS
 
 
@@ -53,31 +54,39 @@ def _outcomes(df: DataFrame, source: str) -> DataFrame:
 
 def replay_expenses(expenses: DataFrame, raw: DataFrame, edits: DataFrame, deletes: DataFrame,
                     base_id: int) -> tuple[DataFrame, DataFrame]:
-    """Next ledger after adds, deletes and edits interleaved by seq, and the outcome of every post."""
+    """Next ledger after adds, deletes and edits interleaved by seq, and the outcome of every post.
+
+    The ledger is read for the expenses that posts name, and once more for its next version. What the
+    posts do to them is decided on tables as small as the feeds, which are checkpointed where several results use them.
+    """
+    checkpoint_root(expenses.sparkSession)
     added_out, new_rows, _ = mnt.accept_posts(raw, base_id)
-    born = (expenses.select(*EXPENSE_COLUMNS, F.lit(None).cast("bigint").alias("_born"))
-            .unionByName(new_rows.join(added_out.select("expense_id", F.col("seq").alias("_born")), "expense_id")))
-    keys = born.select("expense_id", F.col("user_id").alias("_owner"), "_born")
+    new_rows = new_rows.where("expense_id IS NOT NULL")
+    key = lambda df, born: df.select("expense_id", F.col("user_id").alias("_owner"), born.cast("bigint").alias("_born"))
+    born = key(expenses, F.lit(None)).unionByName(key(new_rows, F.col("expense_id") - F.lit(base_id)))
+    named = edits.select("expense_id").unionByName(deletes.select("expense_id"))
+    keys = rows_named_by(born, named, ["expense_id"]).checkpoint()
     hits = (keys.join(deletes, "expense_id")
-                   .where((F.col("_owner") == F.col("user_id"))
-                          & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))))
-    death = hits.groupBy("expense_id").agg(F.min("seq").alias("_death"))
+                .where((F.col("_owner") == F.col("user_id"))
+                       & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))))
+    death = hits.groupBy("expense_id").agg(F.min("seq").alias("_death")).checkpoint()
     del_out = (deletes.join(death.select(F.col("_death").alias("seq"), F.lit("deleted").alias("_o")), "seq", "left")
                       .select("seq", F.coalesce("_o", F.lit("not_found")).alias("outcome")))
-    life = rows_named_by(keys, edits, ["expense_id"]).join(death, "expense_id", "left")
-    alive = (edits.join(life, "expense_id", "left")
+    alive = (edits.join(keys.join(death, "expense_id", "left"), "expense_id", "left")
                   .withColumn("_ok", (F.col("_owner") == F.col("user_id"))
                               & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))
                               & (F.col("_death").isNull() | (F.col("seq") < F.col("_death")))))
     owned_edits = alive.withColumn("_owned", F.when(F.coalesce("_ok", F.lit(False)), F.lit(True)))
-    judged = validate_expense_edits(owned_edits.drop("_owner", "_born", "_death", "_ok"), keep=("_owned",))
+    judged = validate_expense_edits(owned_edits.drop("_owner", "_born", "_death", "_ok"), keep=("_owned",)).checkpoint()
     edit_out = judged.select("seq", F.when(F.col("_owned").isNull(), "not_found")
                              .when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
                              .otherwise("updated").alias("outcome"))
     valid = judged.where(F.col("_owned").isNotNull() & F.col("reject_reason").isNull())
     fields = ["expense_date", "category", "amount", "description", "payment_method"]
     latest = valid.groupBy("expense_id").agg(F.max_by(F.struct(*fields), "seq").alias("_new"))
-    ledger = born.join(death, "expense_id", "left_anti").join(latest, "expense_id", "left")
+    fates = latest.join(death, "expense_id", "full")
+    ledger = (expenses.select(*EXPENSE_COLUMNS).unionByName(new_rows).join(fates, "expense_id", "left")
+                      .where(F.col("_death").isNull()))
     edited = F.col("_new").isNotNull()
     cols = [F.when(edited, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in fields
             else F.when(edited, month_key(F.col("_new.expense_date"))).otherwise(F.col(c)).alias(c)
@@ -90,8 +99,9 @@ def replay_expenses(expenses: DataFrame, raw: DataFrame, edits: DataFrame, delet
 def replay_budgets(users: DataFrame, budgets: DataFrame, commands: DataFrame,
                    adjustments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Next budgets after set and adjust posts interleaved by seq, and the outcome of every post."""
-    sets = validate_budget_sets(commands)
-    adjs = validate_budget_adjustments(adjustments)
+    checkpoint_root(users.sparkSession)
+    sets = validate_budget_sets(commands).checkpoint()
+    adjs = validate_budget_adjustments(adjustments).checkpoint()
     valid_sets = sets.where(F.col("reject_reason").isNull())
     last_set = valid_sets.groupBy("user_id", "year_month").agg(
         F.max("seq").alias("_set_seq"), F.max_by("amount", "seq").alias("_set_amount"))

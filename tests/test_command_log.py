@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from spendspark.plans.command_log import apply_command_log
+from spendspark.operators.validation import validate_expenses
+from spendspark.plans.command_log import apply_command_log, replay_expenses
 
 TS = _dt.datetime(2026, 6, 20, 12, 0, tzinfo=_dt.timezone.utc)
 USERS = ("user_id long, username string, email string, recurring_budget decimal(18,2), registered_at timestamp, "
@@ -183,3 +184,15 @@ def test_replayed_budgets_equal_sequential_model(spark):
     got, _ = replay_budgets(users, stored, read_table(spark, root, "budget_commands"),
                             read_table(spark, root, "budget_adjustments"))
     assert {(r["user_id"], r["year_month"]): r["amount"] for r in got.collect()} == budgets
+
+
+def test_posts_are_judged_once_however_often_the_verdict_is_read(spark):
+    feeds = _feeds(spark, raw=[(5, 1, TS, "2026-06-01", "Food", "10", "", "Cash")],
+                   edits=[(6, 1, 1, TS, "2026-06-02", "Food", "20", "", "Cash")], deletes=[(7, 1, 5, TS)])
+    expenses = spark.createDataFrame([(1, 1, _dt.date(2026, 6, 1), "Food", Decimal("5.00"), "", "Cash", TS, "2026-06")], EXPENSES)
+    patterns = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace")
+    judged = validate_expenses(feeds["raw_expenses"])
+    assert patterns(judged.where("reject_reason IS NULL")) == patterns(judged) > 0
+    ledger, outcomes = replay_expenses(expenses, feeds["raw_expenses"], feeds["expense_edits"], feeds["expense_deletes"], 0)
+    assert patterns(ledger) == patterns(outcomes) == 0
+    assert [(r["expense_id"], r["amount"]) for r in ledger.collect()] == [(1, Decimal("20.00"))]
