@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
+from spendspark.operators.maintenance import set_recurring_budgets
 from spendspark.operators.validation import validate_expenses
-from spendspark.plans.command_log import apply_command_log, replay_expenses
+from spendspark.plans.command_log import apply_command_log, replay_budgets, replay_expenses
 
 TS = _dt.datetime(2026, 6, 20, 12, 0, tzinfo=_dt.timezone.utc)
 USERS = ("user_id long, username string, email string, recurring_budget decimal(18,2), registered_at timestamp, "
@@ -196,3 +197,15 @@ def test_posts_are_judged_once_however_often_the_verdict_is_read(spark):
     ledger, outcomes = replay_expenses(expenses, feeds["raw_expenses"], feeds["expense_edits"], feeds["expense_deletes"], 0)
     assert patterns(ledger) == patterns(outcomes) == 0
     assert [(r["expense_id"], r["amount"]) for r in ledger.collect()] == [(1, Decimal("20.00"))]
+
+
+def test_budget_posts_are_judged_once_too(spark):
+    feeds = _feeds(spark, sets=[(5, 1, TS, "2026", "6", "100", True)], adjusts=[(6, 1, TS, "2026-06", "add", "5")])
+    users = spark.createDataFrame([(1, "made_up", "m@example.org", None, TS, None, None)], USERS)
+    recurring = set_recurring_budgets(users, feeds["budget_commands"]).table
+    budgets, _ = replay_budgets(users, spark.createDataFrame([], "user_id long, year_month string, amount decimal(18,2)"),
+                                feeds["budget_commands"], feeds["budget_adjustments"])
+    for table in (recurring, budgets):
+        assert "regexp_replace" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["recurring_budget"] for r in recurring.collect()] == [100]
+    assert [r["amount"] for r in budgets.collect()] == [105]
