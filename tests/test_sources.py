@@ -80,3 +80,13 @@ def test_every_file_of_a_table_is_checked(spark, tmp_path, other, first):
         spark.range(3).selectExpr(*re.split(", (?!2)", columns)).coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, f"{tmp_path}/a b", "budgets")
+
+
+def test_each_user_gets_one_csv_file_with_the_header_first(spark, tmp_path):
+    from spendspark.sources import sinks
+
+    lines = spark.createDataFrame([(7, 2, "b"), (7, 1, "a\nmore"), (8, 1, "c"), (7, 3, "d")], "user_id long, rank int, line string")
+    sinks.write_csv_per_user(lines, f"{tmp_path}/csv", "Head")
+    files = {f.parent.name: f.read_text() for f in (tmp_path / "csv").glob("user_id=*/*.txt")}
+    assert files == {"user_id=7": "Head\na\nmore\nb\nd\n", "user_id=8": "Head\nc\n"}
+    assert len(list((tmp_path / "csv").glob("user_id=*/*.txt"))) == 2
