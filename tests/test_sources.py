@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendspark.sources.tables import SchemaMismatch, load_ledger, read_table, table_path
 
@@ -68,6 +69,30 @@ def test_csv_records_keep_every_character_and_bad_ones_are_set_aside(spark, tmp_
     assert sorted(r["rank"] for r in rejects.collect()) == [3, 4, 5, 6]
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    from spendspark.sources import imports
+
+    # Made-up descriptions: most run over several lines, one over several blocks, and some lines look like records.
+    texts = [("x\n2026-06-01,Food,\"\"y\"\",Cash,1.00\n\n" * (i % 4) + "z\n" * (300 if i == 50 else 0)) + str(i) for i in range(100)]
+    folder = tmp_path / "csv" / "user_id=7"
+    folder.mkdir(parents=True)
+    lines = [f'2026-06-01,Food,"{text}",Cash,1.00' for text in texts]
+    (folder / "part.txt").write_text("\n".join(["Date,Category,Description,Payment Method,Amount", *lines, ""]))
+    conf = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        rows = imports.read_transaction_files(spark, f"{tmp_path}/csv").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [r["description"] for r in sorted(rows, key=lambda r: r["position"])] == [t.replace('""', '"') for t in texts]
+    assert [r["position"] for r in sorted(rows, key=lambda r: r["position"])] == list(range(1, 101))
+    assert len({r["task"] for r in rows}) > 1 and all(r["malformed"] is None for r in rows)
+
+
 @pytest.mark.parametrize("other", ["cast(id as int) user_id, '2026-06' year_month, cast(1 as decimal(18,2)) amount",
                                    "id user_id, '2026-06' year_month, cast(1 as decimal(9,2)) amount", "id user_id, '2026-06' year_month"])
 @pytest.mark.parametrize("first", [True, False])
