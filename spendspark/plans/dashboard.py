@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendspark.functions.dates import month_key, rows_in_months
+from spendspark.functions.dates import month_bounds, month_key, month_of, rows_in_months, to_date
 from spendspark.functions.money import TOTAL
 from spendspark.operators.lookups import rows_named_by
 from spendspark.plans.reports import dashboard_rows
+from spendspark.session import checkpoint_root
 from spendspark.streaming.sources import BATCH, latest_per_key, read_batches, write_batch
 
 GROUP = ["user_id", "category", "expense_date"]
@@ -54,12 +55,18 @@ def changed_figures(added: DataFrame, removed: DataFrame | None = None) -> DataF
     return rows.groupBy(*GROUP).agg(F.sum(F.col("amount") * F.col("sign")).cast(TOTAL).alias("total"), F.sum("sign").alias("n"))
 
 
-def leads(figures: DataFrame, expenses: DataFrame) -> DataFrame:
+def leads(figures: DataFrame, expenses: DataFrame, as_of) -> DataFrame:
     """``figures`` in the form that :func:`dashboard_rows` takes, with ids where a tie for the first place needs them.
 
-    ``expenses`` is the current ledger; without such a tie, it isn't read.
+    Days are first summed up per user and category, apart for the month of ``as_of``, each sum under its last
+    day. Only these few rows are used several times. ``expenses`` is the current ledger; without a tie, it isn't read.
     """
-    sums = figures.groupBy(*GROUP).agg(F.sum("total").alias("_t"), F.sum("n").alias("_n")).where("_n > 0")
+    checkpoint_root(figures.sparkSession)
+    first_day, last_day = month_bounds(month_of(to_date(as_of)))
+    days = figures.groupBy(*GROUP).agg(F.sum("total").alias("_t"), F.sum("n").alias("_n")).where("_n > 0")
+    current = F.col("expense_date").between(F.lit(first_day), F.lit(last_day))
+    sums = days.groupBy("user_id", "category", current.alias("_current")).agg(
+        F.sum("_t").alias("_t"), F.sum("_n").alias("_n"), F.max("expense_date").alias("expense_date")).drop("_current").checkpoint()
     categories = sums.groupBy("user_id", "category").agg(F.sum("_t").alias("total"), F.max("expense_date").alias("expense_date"))
     first = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("total"), F.desc("expense_date")))
     ties = (categories.withColumn("_first", first).where("_first = 1")
@@ -83,7 +90,7 @@ class Dashboard:
         """Store the figures of a whole ledger and every user's row as batch number ``batch``, below all others."""
         self.add_figures(changed_figures(expenses), batch)
         figures = read_batches(self.spark, f"{self.folder}/figures", FIGURES_SCHEMA)
-        write_batch(dashboard_rows(leads(figures, expenses), self.users, self.budgets, self.as_of), f"{self.folder}/rows", batch)
+        write_batch(dashboard_rows(leads(figures, expenses, self.as_of), self.users, self.budgets, self.as_of), f"{self.folder}/rows", batch)
 
     def add_figures(self, changes: DataFrame, batch: int) -> None:
         part = F.pmod(F.hash("user_id"), F.lit(PARTS)).alias("part")
@@ -100,7 +107,7 @@ class Dashboard:
         parts = [row[0] for row in touched.select("part").distinct().collect()]
         own = rows_named_by(figures.where(F.col("part").isin(parts)), touched, ["user_id"])
         users, budgets = (rows_named_by(table, touched, ["user_id"]) for table in (self.users, self.budgets))
-        now = dashboard_rows(leads(own, expenses()), users, budgets, self.as_of)
+        now = dashboard_rows(leads(own, expenses(), self.as_of), users, budgets, self.as_of)
         before = rows_named_by(self.rows(before=batch), touched, ["user_id"])
         write_batch(now.subtract(before.select(now.columns)), f"{self.folder}/rows", batch)
 

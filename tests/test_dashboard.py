@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendspark.operators.maintenance import id_offset
 from spendspark.plans import jobs
 from spendspark.plans.command_log import cut_into_runs, replay_expenses
-from spendspark.plans.dashboard import Dashboard, changed_figures
+from spendspark.plans.dashboard import Dashboard, changed_figures, leads
 from spendspark.plans.reports import dashboard_summary
 from spendspark.sources.tables import SCHEMAS, load_ledger, read_table
 
@@ -52,3 +52,11 @@ def test_ties_repeated_batches_and_users_without_a_row(spark, tmp_path):
     for _ in range(2):  # the second time replaces the first
         board.add(changed_figures(new, old), 1, lambda: new)
     assert [(r.user_id, r.total, r.n, r.top_category) for r in board.changes().where("batch_id = 1").collect()] == [(1, 10, 2, "Home")]
+
+
+def test_days_are_summed_up_before_their_figures_are_used(spark):
+    days = [(1, "Food", dt.date(2026, month, day), Decimal(day), 1) for month in (4, 5, 6) for day in range(1, 11)]
+    gone = [(1, "Food", dt.date(2026, 6, 10), Decimal(-10), -1)]
+    figures = spark.createDataFrame(days + gone, "user_id long, category string, expense_date date, total decimal(28,2), n long")
+    rows = leads(figures, spark.createDataFrame([], SCHEMAS["expenses"]), "2026-06-30").collect()
+    assert sorted((r["_sub"], r["_t"], r["_n"]) for r in rows) == [(dt.date(2026, 5, 10), 110, 20), (dt.date(2026, 6, 9), 45, 9)]
